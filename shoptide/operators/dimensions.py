@@ -82,7 +82,7 @@ def routed_cells(changes: DataFrame, rules: DataFrame) -> DataFrame:
         & (F.col("valid_from") <= t_ms)
         & (F.col("valid_to").isNull() | (t_ms < F.col("valid_to")))
     )
-    routed = ch.join(iv, cond, "inner").withColumn("pk", F.col("data").getItem(F.col("sink_pk")))
+    routed = ch.join(iv, cond, "inner").withColumn("pk", F.col("data")[F.col("sink_pk")])
     routed = routed.where(F.col("pk").isNotNull())
     kept = F.map_filter("data", lambda k, v: F.array_contains(F.col("sink_columns"), k))
     return routed.select(

@@ -270,3 +270,33 @@ def registrations(changes: DataFrame) -> DataFrame:
         d("id").alias("user_id"), text_to_ts(d("create_time")).alias("create_time"),
         F.col("ts").alias("register_ts"),
     ).select("user_id", F.to_date("create_time").alias("date_id"), "create_time", "register_ts")
+
+
+ORDER_COLUMNS = [
+    "order_id", "user_id", "province_id", "order_status", "total_amount", "activity_reduce_amount",
+    "coupon_reduce_amount", "original_total_amount", "create_time", "operate_time",
+]
+
+
+def order_versions(changes: DataFrame) -> DataFrame:
+    """Typed order header images with their version ``(ts, msg_offset)``."""
+    rows = table_changes(change_facts(changes), "order_info", ["insert", "update", "delete"])
+    return rows.select(
+        d("id").alias("order_id"), d("user_id").alias("user_id"), d("province_id").alias("province_id"),
+        d("order_status").alias("order_status"),
+        *[to_money(d(c)).alias(c) for c in (
+            "total_amount", "activity_reduce_amount", "coupon_reduce_amount", "original_total_amount")],
+        text_to_ts(d("create_time")).alias("create_time"),
+        text_to_ts(d("operate_time")).alias("operate_time"),
+        F.col("ts").alias("last_change_ts"),
+        F.struct("ts", "msg_offset").alias("version"),
+        (F.col("type") == "delete").alias("deleted"),
+    )
+
+
+def current_orders(changes: DataFrame) -> DataFrame:
+    """Latest image per order id; an order whose latest change is a delete is gone."""
+    v = order_versions(changes)
+    last = F.max_by(F.struct(*ORDER_COLUMNS[1:], "last_change_ts", "deleted"), F.col("version"))
+    cur = v.groupBy("order_id").agg(last.alias("o"))
+    return cur.where(~F.col("o.deleted")).select("order_id", *[f"o.{c}" for c in ORDER_COLUMNS[1:]], "o.last_change_ts")

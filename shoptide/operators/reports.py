@@ -1,14 +1,15 @@
 """Daily reports over the window summaries.
 
-Every report takes the summaries and a day ``D`` and filters ``dt = D``
+Every report takes its summaries and a day.  ``day`` is a date, an ISO text
+date, ``None`` for the latest day present in the report's main summary (the
+"today" of a replayed export, found by a scalar subquery in the same plan),
+or :data:`ALL_DAYS`, which returns the report for every day at once with a
+leading ``dt`` column (used by the backfill).  The day filter is applied
 first, so a summary stored partitioned by ``dt`` is pruned to one partition.
-When no day is given, the latest day present in the report's main summary is
-used (the "today" of a replayed export), as a scalar subquery in the same
-plan.
 
-Reports without ``GROUP BY`` in their definition (funnel, user change, new
-trade users, trade stats, GMV) always return their fixed rows, with zeros on
-an empty day; grouped reports return no row for an empty day.
+Reports whose definition has no grouping (funnel, user change, new trade
+users, trade stats, GMV, the visitor pivot) always return their fixed rows,
+zeros on an empty day; grouped reports return no row for an empty day.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from shoptide.operators.dimensions import union_all
 from shoptide.operators.joins import full_outer_on
 
+ALL_DAYS = "*"
+# Keyword weights by keyword source; any other source weighs 0.
 KEYWORD_WEIGHTS = {"SEARCH": 10, "ORDER": 5, "CART": 2, "CLICK": 1}
 
 
@@ -33,8 +36,15 @@ def day_value(summary: DataFrame, day) -> Column:
     return F.lit(day)
 
 
-def on_day(summary: DataFrame, day) -> DataFrame:
-    return summary.where(F.col("dt") == day_value(summary, day))
+def _scope(summary: DataFrame, day, main: DataFrame | None = None) -> tuple[DataFrame, list[str]]:
+    """Rows of the report day and the extra grouping (``dt`` for all days)."""
+    if day == ALL_DAYS:
+        return summary, ["dt"]
+    return summary.where(F.col("dt") == day_value(main if main is not None else summary, day)), []
+
+
+def _sorted(df: DataFrame, by: list[str], *order: Column) -> DataFrame:
+    return df if by else df.orderBy(*order)
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -45,28 +55,28 @@ def _sum0(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
 
-# Traffic by channel ---------------------------------------------------------
+def _days(*frames: DataFrame) -> DataFrame:
+    return union_all([f.select("dt") for f in frames]).distinct()
 
-def _by_channel(channel: DataFrame, day) -> DataFrame:
-    return on_day(channel, day).groupBy("ch")
 
+# Traffic by channel ---------------------------------------------------------
 
 def channel_uv(channel: DataFrame, day=None) -> DataFrame:
-    return _by_channel(channel, day).agg(F.sum("uv_ct").cast("bigint").alias("uv_ct")).orderBy(
-        F.desc("uv_ct"), F.asc_nulls_first("ch")
-    )
+    rows, by = _scope(channel, day)
+    out = rows.groupBy(*by, "ch").agg(F.sum("uv_ct").cast("bigint").alias("uv_ct"))
+    return _sorted(out, by, F.desc("uv_ct"), F.asc_nulls_first("ch"))
 
 
 def channel_sessions(channel: DataFrame, day=None) -> DataFrame:
-    return _by_channel(channel, day).agg(F.sum("sv_ct").cast("bigint").alias("sv_ct")).orderBy(
-        F.desc("sv_ct"), F.asc_nulls_first("ch")
-    )
+    rows, by = _scope(channel, day)
+    out = rows.groupBy(*by, "ch").agg(F.sum("sv_ct").cast("bigint").alias("sv_ct"))
+    return _sorted(out, by, F.desc("sv_ct"), F.asc_nulls_first("ch"))
 
 
 def _channel_ratio(channel: DataFrame, day, num: str, name: str) -> DataFrame:
-    return _by_channel(channel, day).agg(_ratio(F.sum(num), F.sum("sv_ct")).alias(name)).orderBy(
-        F.desc_nulls_last(name), F.asc_nulls_first("ch")
-    )
+    rows, by = _scope(channel, day)
+    out = rows.groupBy(*by, "ch").agg(_ratio(F.sum(num), F.sum("sv_ct")).alias(name))
+    return _sorted(out, by, F.desc_nulls_last(name), F.asc_nulls_first("ch"))
 
 
 def channel_pv_per_session(channel: DataFrame, day=None) -> DataFrame:
@@ -84,7 +94,8 @@ def channel_bounce_rate(channel: DataFrame, day=None) -> DataFrame:
 
 
 def channel_uv_bounces(channel: DataFrame, day=None) -> DataFrame:
-    return _by_channel(channel, day).agg(
+    rows, by = _scope(channel, day)
+    return rows.groupBy(*by, "ch").agg(
         F.sum("uv_ct").cast("bigint").alias("uv"), F.sum("uj_ct").cast("bigint").alias("uj")
     )
 
@@ -95,16 +106,17 @@ def keyword_score(keywords: DataFrame, day=None) -> DataFrame:
     weight = F.lit(0)
     for source, w in reversed(list(KEYWORD_WEIGHTS.items())):
         weight = F.when(F.col("source") == source, F.lit(w)).otherwise(weight)
-    return (
-        on_day(keywords, day).groupBy("keyword")
-        .agg(F.sum(F.col("keyword_count") * weight).cast("bigint").alias("keyword_score"))
-        .orderBy(F.desc("keyword_score"), F.asc("keyword"))
+    rows, by = _scope(keywords, day)
+    out = rows.groupBy(*by, "keyword").agg(
+        F.sum(F.col("keyword_count") * weight).cast("bigint").alias("keyword_score")
     )
+    return _sorted(out, by, F.desc("keyword_score"), F.asc("keyword"))
 
 
 # Visitors -------------------------------------------------------------------
 
 _VISITOR_SUMS = ["uv_ct", "pv_ct", "sv_ct", "uj_ct", "dur_sum"]
+_PIVOT_MEASURES = ["uv_ct", "pv_ct", "uj_rate", "avg_dur_sum", "avg_pv_ct"]
 
 
 def _visitor_ratios(df: DataFrame) -> DataFrame:
@@ -119,101 +131,114 @@ def _visitor_ratios(df: DataFrame) -> DataFrame:
 
 
 def visitor_type_stats(channel: DataFrame, day=None) -> DataFrame:
-    sums = on_day(channel, day).groupBy("is_new").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in _VISITOR_SUMS]
-    )
+    """Totals and per-session ratios per visitor type (ratios 0.0 without sessions)."""
+    rows, by = _scope(channel, day)
+    sums = rows.groupBy(*by, "is_new").agg(*[F.sum(c).cast("bigint").alias(c) for c in _VISITOR_SUMS])
     return _visitor_ratios(sums)
 
 
 def visitor_type_pivot(channel: DataFrame, day=None) -> DataFrame:
-    """Five measures as rows, new ('1') and returning (anything else) as columns."""
-    rows = on_day(channel, day).withColumn(
-        "cls", F.when(F.col("is_new") == "1", "new").otherwise("old")
-    )
-    classes = rows.sparkSession.createDataFrame([("new",), ("old",)], "cls string")
-    sums = rows.groupBy("cls").agg(*[F.sum(c).cast("bigint").alias(c) for c in _VISITOR_SUMS])
-    full = classes.join(sums, "cls", "left").fillna(0, subset=_VISITOR_SUMS)
-    stats = _visitor_ratios(full)
-    measures = ["uv_ct", "pv_ct", "uj_rate", "avg_dur_sum", "avg_pv_ct"]
+    """Five measures as rows; new ('1') and returning (anything else) as columns."""
+    rows, by = _scope(channel, day)
+    rows = rows.withColumn("cls", F.when(F.col("is_new") == "1", "new").otherwise("old"))
+    sums = rows.groupBy(*by, "cls").agg(*[F.sum(c).cast("bigint").alias(c) for c in _VISITOR_SUMS])
+    stats = _visitor_ratios(sums)
     long = stats.select(
-        "cls",
+        *by, "cls",
         F.explode(F.array(*[
-            F.struct(F.lit(m).alias("type"), F.col(m).cast("double").alias("v")) for m in measures
+            F.struct(F.lit(m).alias("type"), F.col(m).cast("double").alias("v")) for m in _PIVOT_MEASURES
         ])).alias("m"),
-    ).select("cls", "m.type", "m.v")
-    order = F.array_position(F.array(*[F.lit(m) for m in measures]), F.col("type"))
-    return (
-        long.groupBy("type").agg(
-            F.coalesce(F.max(F.when(F.col("cls") == "new", F.col("v"))), F.lit(0.0)).alias("new"),
-            F.coalesce(F.max(F.when(F.col("cls") == "old", F.col("v"))), F.lit(0.0)).alias("old"),
-        )
-        .withColumn("_o", order).orderBy("_o").drop("_o")
+    ).select(*by, "cls", "m.type", "m.v")
+    per_type = long.groupBy(*by, "type").agg(
+        F.max(F.when(F.col("cls") == "new", F.col("v"))).alias("new"),
+        F.max(F.when(F.col("cls") == "old", F.col("v"))).alias("old"),
     )
+    labels = F.explode(F.array(*[F.lit(m) for m in _PIVOT_MEASURES])).alias("type")
+    spine = (_days(channel).select("dt", labels) if by else channel.sparkSession.range(1).select(labels))
+    out = spine.join(per_type, [*by, "type"], "left").select(
+        *by, "type",
+        F.coalesce("new", F.lit(0.0)).alias("new"), F.coalesce("old", F.lit(0.0)).alias("old"),
+    )
+    order = F.array_position(F.array(*[F.lit(m) for m in _PIVOT_MEASURES]), F.col("type"))
+    return out if by else out.orderBy(order)
+
+
+def _sum_when(c: str, cond: Column) -> Column:
+    return F.coalesce(F.sum(F.when(cond, F.col(c)).otherwise(F.lit(0))), F.lit(0)).cast("bigint")
 
 
 def visitor_hourly(channel: DataFrame, day=None) -> DataFrame:
-    return on_day(channel, day).groupBy(F.hour("stt").alias("hr")).agg(
+    rows, by = _scope(channel, day)
+    out = rows.groupBy(*by, F.hour("stt").alias("hr")).agg(
         F.sum("uv_ct").cast("bigint").alias("uv_ct"),
         F.sum("pv_ct").cast("bigint").alias("pv_ct"),
-        _sum0_when("uv_ct", F.col("is_new") == "1").alias("new_uv_ct"),
-    ).orderBy("hr")
-
-
-def _sum0_when(c: str, cond: Column) -> Column:
-    return F.coalesce(F.sum(F.when(cond, F.col(c)).otherwise(F.lit(0))), F.lit(0)).cast("bigint")
+        _sum_when("uv_ct", F.col("is_new") == "1").alias("new_uv_ct"),
+    )
+    return _sorted(out, by, F.col("hr"))
 
 
 def visitor_hourly_filled(channel: DataFrame, day=None) -> DataFrame:
     """All 24 hours (``'00'``–``'23'``) when the day has any data, gaps as 0."""
     hourly = visitor_hourly(channel, day)
-    spark = channel.sparkSession
-    hours = spark.range(24).select(F.col("id").cast("int").alias("hr"))
-    has_data = hourly.select(F.count(F.lit(1))).scalar() > 0
-    return (
-        hours.where(has_data)
-        .join(hourly, "hr", "left")
-        .select(
-            F.lpad(F.col("hr").cast("string"), 2, "0").alias("hr"),
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("uv_ct", "pv_ct", "new_uv_ct")],
-        )
-        .orderBy("hr")
+    by = ["dt"] if day == ALL_DAYS else []
+    hours = F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hr")
+    if by:
+        grid = _days(channel).select("dt", hours)
+    else:
+        present = hourly.agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 0)
+        grid = present.select(hours)
+    out = grid.join(hourly, [*by, "hr"], "left").select(
+        *by,
+        F.lpad(F.col("hr").cast("string"), 2, "0").alias("hr"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("uv_ct", "pv_ct", "new_uv_ct")],
     )
+    return _sorted(out, by, F.col("hr"))
 
 
 # Users and trade funnel -----------------------------------------------------
 
-def _labelled_sums(parts: list[tuple[str, DataFrame, str]], day_col: Column, label: str, value: str) -> DataFrame:
+def _labelled_sums(parts: list[tuple[str, DataFrame, str]], day, label: str, value: str) -> DataFrame:
+    """Fixed labelled rows, each the sum of one summary column for the day."""
+    main = parts[0][1]
+    if day == ALL_DAYS:
+        spine = _days(*[df for _, df, _ in parts])
+        frames = [
+            spine.join(df.groupBy("dt").agg(F.sum(col).alias("_s")), "dt", "left").select(
+                "dt", F.lit(name).alias(label), F.coalesce("_s", F.lit(0)).cast("bigint").alias(value)
+            )
+            for name, df, col in parts
+        ]
+        return union_all(frames)
+    d = day_value(main, day)
     frames = [
-        df.where(F.col("dt") == day_col).agg(_sum0(col).alias(value)).select(F.lit(name).alias(label), value)
+        df.where(F.col("dt") == d).agg(_sum0(col).alias(value)).select(F.lit(name).alias(label), value)
         for name, df, col in parts
     ]
     return union_all(frames)
 
 
 def funnel_uv(home_detail: DataFrame, cart: DataFrame, orders: DataFrame, payments: DataFrame, day=None) -> DataFrame:
-    d = day_value(home_detail, day)
+    """Daily uniques at home, product detail, cart, order and payment."""
     return _labelled_sums(
         [("home", home_detail, "home_uv_ct"), ("good_detail", home_detail, "good_detail_uv_ct"),
          ("cart", cart, "cart_add_uu_ct"), ("trade", orders, "order_unique_user_count"),
          ("payment", payments, "payment_suc_unique_user_count")],
-        d, "page_id", "uv_ct",
+        day, "page_id", "uv_ct",
     )
 
 
 def user_change(logins: DataFrame, registers: DataFrame, day=None) -> DataFrame:
-    d = day_value(logins, day)
     return _labelled_sums(
         [("backCt", logins, "back_ct"), ("activeUserCt", logins, "uu_ct"),
          ("newUserCt", registers, "register_ct")],
-        d, "type", "user_ct",
+        day, "type", "user_ct",
     )
 
 
 def new_trade_users(orders: DataFrame, payments: DataFrame, day=None) -> DataFrame:
-    d = day_value(orders, day)
     return _labelled_sums(
         [("order", orders, "order_new_user_count"), ("payment", payments, "payment_new_user_count")],
-        d, "type", "user_ct",
+        day, "type", "user_ct",
     )
 
 
@@ -221,37 +246,57 @@ def new_trade_users(orders: DataFrame, payments: DataFrame, day=None) -> DataFra
 
 def trade_total(province: DataFrame, day=None) -> DataFrame:
     """Total order amount; no row for a day without data."""
-    return on_day(province, day).groupBy("dt").agg(
+    rows, by = _scope(province, day)
+    return rows.groupBy("dt").agg(
         F.sum("order_amount").cast("decimal(38,2)").alias("order_total_amount")
-    ).select("order_total_amount")
+    ).select(*by, "order_total_amount")
 
 
 def gmv(province: DataFrame, day=None) -> DataFrame:
-    """Gross merchandise value of placed orders; always one row."""
-    return on_day(province, day).agg(
-        F.coalesce(F.sum("order_amount"), F.lit(0)).cast("decimal(38,2)").alias("gmv")
-    )
+    """Gross merchandise value of placed orders, paid or not; always one row."""
+    if day == ALL_DAYS:
+        return province.groupBy("dt").agg(F.sum("order_amount").cast("decimal(38,2)").alias("gmv"))
+    rows, _ = _scope(province, day)
+    return rows.agg(F.coalesce(F.sum("order_amount"), F.lit(0)).cast("decimal(38,2)").alias("gmv"))
 
 
 def trade_stats(spu: DataFrame, refund: DataFrame, day=None) -> DataFrame:
     """Orders (summed per product, so an order of two products counts twice),
     buyers, refunds and refunders."""
-    d = day_value(spu, day)
-    s = spu.where(F.col("dt") == d)
-    r = refund.where(F.col("dt") == d)
-    frames = [
-        s.agg(_sum0("order_count").alias("value")).select(F.lit("order_count").alias("type"), "value"),
-        s.agg(F.count_distinct("user_id").alias("value")).select(F.lit("order_users").alias("type"), "value"),
-        r.agg(_sum0("refund_count").alias("value")).select(F.lit("refund_count").alias("type"), "value"),
-        r.agg(F.count_distinct("user_id").alias("value")).select(F.lit("refund_users").alias("type"), "value"),
+    labels = ["order_count", "order_users", "refund_count", "refund_users"]
+    if day == ALL_DAYS:
+        s, r, by = spu, refund, ["dt"]
+        spine = _days(spu, refund)
+    else:
+        d = day_value(spu, day)
+        s, r, by = spu.where(F.col("dt") == d), refund.where(F.col("dt") == d), []
+        spine = None
+    sides = [
+        s.groupBy(*by).agg(_sum0("order_count").alias("order_count"),
+                           F.count_distinct("user_id").alias("order_users")),
+        r.groupBy(*by).agg(_sum0("refund_count").alias("refund_count"),
+                           F.count_distinct("user_id").alias("refund_users")),
     ]
-    return union_all([f.select("type", F.col("value").cast("bigint").alias("value")) for f in frames])
+    if by:
+        wide = spine.join(sides[0], by, "left").join(sides[1], by, "left")
+    else:
+        wide = _attach(sides[0], sides[1])
+    values = F.explode(F.array(*[
+        F.struct(F.lit(n).alias("type"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("value"))
+        for n in labels
+    ])).alias("kv")
+    return wide.select(*by, values).select(*by, "kv.type", "kv.value")
+
+
+def _attach(one_row: DataFrame, side: DataFrame) -> DataFrame:
+    """Join two single-row frames side by side (both are global aggregates)."""
+    k = F.lit(1).alias("_k")
+    return one_row.select("*", k).join(side.select("*", k), "_k").drop("_k")
 
 
 def _province(province: DataFrame, day, measure: str, cast: str) -> DataFrame:
-    return on_day(province, day).groupBy("province_id", "province_name").agg(
-        F.sum(measure).cast(cast).alias(measure)
-    )
+    rows, by = _scope(province, day)
+    return rows.groupBy(*by, "province_id", "province_name").agg(F.sum(measure).cast(cast).alias(measure))
 
 
 def province_order_count(province: DataFrame, day=None) -> DataFrame:
@@ -263,12 +308,12 @@ def province_order_amount(province: DataFrame, day=None) -> DataFrame:
 
 
 def _subsidy(orders: DataFrame, day, reduce_col: str, out: str, rate: str) -> DataFrame:
-    rows = on_day(orders, day)
+    rows, by = _scope(orders, day)
     return rows.groupBy("dt").agg(
         F.sum(reduce_col).cast("double").alias(out),
         F.sum("order_origin_total_amount").cast("double").alias("origin_total_amount"),
     ).select(
-        out, "origin_total_amount",
+        *by, out, "origin_total_amount",
         F.when(F.col("origin_total_amount") != 0, F.col(out) / F.col("origin_total_amount")).alias(rate),
     )
 
@@ -290,24 +335,27 @@ def _latest_names(rows: DataFrame, keys: list[str], names: list[str]) -> DataFra
 
 
 def _aligned(spu: DataFrame, refund: DataFrame, day, keys: list[str], names: list[str]) -> DataFrame:
-    d = day_value(spu, day)
-    s = spu.where(F.col("dt") == d)
-    r = refund.where(F.col("dt") == d)
-    orders = s.groupBy(*keys).agg(
+    """Order and refund measures aligned on ``keys``, null keys matching."""
+    if day == ALL_DAYS:
+        s, r, by = spu, refund, ["dt"]
+    else:
+        d = day_value(spu, day)
+        s, r, by = spu.where(F.col("dt") == d), refund.where(F.col("dt") == d), []
+    gk = [*by, *keys]
+    orders = s.groupBy(*gk).agg(
         F.sum("order_count").cast("bigint").alias("order_count"),
         F.count_distinct("user_id").alias("uu_count"),
         F.sum("order_amount").cast("decimal(38,2)").alias("order_amount"),
     )
-    refunds = r.groupBy(*keys).agg(
+    refunds = r.groupBy(*gk).agg(
         F.sum("refund_count").cast("bigint").alias("refund_count"),
         F.count_distinct("user_id").alias("refund_uu_count"),
     )
-    name_rows = s.select("stt", *keys, *names).unionByName(r.select("stt", *keys, *names))
-    named = _latest_names(name_rows, keys, names)
-    measures = full_outer_on(orders, refunds, keys)
-    out = full_outer_on(measures, named, keys)
+    name_rows = s.select("stt", *gk, *names).unionByName(r.select("stt", *gk, *names))
+    named = _latest_names(name_rows, gk, names)
+    out = full_outer_on(full_outer_on(orders, refunds, gk), named, gk)
     return out.select(
-        *keys, *names,
+        *gk, *names,
         F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
         F.coalesce("uu_count", F.lit(0)).cast("bigint").alias("uu_count"),
         F.coalesce("order_amount", F.lit(0)).cast("decimal(38,2)").alias("order_amount"),
@@ -328,13 +376,15 @@ def category_stats(spu: DataFrame, refund: DataFrame, day=None) -> DataFrame:
 
 
 def brand_order_amount(spu: DataFrame, day=None) -> DataFrame:
-    return on_day(spu, day).groupBy("trademark_id", "trademark_name").agg(
+    rows, by = _scope(spu, day)
+    return rows.groupBy(*by, "trademark_id", "trademark_name").agg(
         F.sum("order_amount").cast("decimal(38,2)").alias("order_amount")
     )
 
 
 def spu_stats(spu: DataFrame, day=None) -> DataFrame:
-    return on_day(spu, day).groupBy("spu_id", "spu_name").agg(
+    rows, by = _scope(spu, day)
+    return rows.groupBy(*by, "spu_id", "spu_name").agg(
         F.sum("order_count").cast("bigint").alias("order_count"),
         F.count_distinct("user_id").alias("uu_count"),
         F.sum("order_amount").cast("decimal(38,2)").alias("order_amount"),

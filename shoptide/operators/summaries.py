@@ -17,6 +17,10 @@ from shoptide.operators.dimensions import union_all
 from shoptide.operators.stateful import day_and_ever_firsts
 
 KEYWORD_SOURCE = "SEARCH"
+CHANNEL_SCHEMA = (
+    "stt timestamp, edt timestamp, dt date, vc string, ch string, ar string, is_new string, "
+    "uv_ct bigint, sv_ct bigint, pv_ct bigint, dur_sum bigint, uj_ct bigint"
+)
 CHANNEL_KEYS = ["vc", "ch", "ar", "is_new"]
 SKU_ATTRS = [
     ("tm_id", "trademark_id"), ("tm_name", "trademark_name"),

@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.functions.time import window_end, window_start
+from shoptide.operators import analytics, graph, logsplit, reports, stateful, summaries
 from shoptide.operators import facts as fx
-from shoptide.operators import logsplit, reports
 from shoptide.plans.warehouse import Warehouse
-from shoptide.sources import changes as chg
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -281,3 +281,160 @@ def category_stats(spark: SparkSession, root: str, day=None) -> DataFrame:
 
 def spu_stats(spark: SparkSession, root: str, day=None) -> DataFrame:
     return reports.spu_stats(_wh(spark, root).spu_windows, day)
+
+
+# -- analytics ------------------------------------------------------------------
+
+def action_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.action_daily(_wh(spark, root).actions)
+
+
+def display_item_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.display_item_daily(_wh(spark, root).displays)
+
+
+def app_start_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.app_start_daily(_wh(spark, root).starts)
+
+
+def error_rate_by_version(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.error_rate_by_version(_wh(spark, root).records)
+
+
+def session_summary(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.sessions(_wh(spark, root).pages)
+
+
+def page_transition_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.page_transition_daily(_wh(spark, root).pages)
+
+
+def top_keywords_daily(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.top_keywords_daily(_wh(spark, root).tokens)
+
+
+def dirty_message_report(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return analytics.dirty_message_report(w.app_log, w.db_changes)
+
+
+def order_payment_conversion(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.order_payment_conversion(_wh(spark, root).changes)
+
+
+def coupon_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return analytics.coupon_lifecycle(w.coupon_gets, w.coupon_orders, w.coupon_pays)
+
+
+def sku_interaction_summary(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    from shoptide.operators.summaries import first_refunds
+
+    return analytics.sku_interaction_summary(
+        w.cart_adds, w.favors, w.placed, first_refunds(w.refunds), w.comments
+    )
+
+
+def registration_to_first_order(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return analytics.registration_to_first_order(w.registrations, w.placed)
+
+
+def retention_cohort(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.retention_cohort(_wh(spark, root).logins)
+
+
+def page_cart_interval_match(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return analytics.page_cart_interval_match(w.pages, w.cart_adds)
+
+
+def late_log_audit(spark: SparkSession, root: str, delay_ms: int = 2_000) -> DataFrame:
+    return analytics.late_records(_wh(spark, root).records, delay_ms)
+
+
+def channel_uv_approx(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.channel_uv_approx(_wh(spark, root).records)
+
+
+def order_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.order_amount_quantiles(_wh(spark, root).changes)
+
+
+def device_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    w = _wh(spark, root)
+    return graph.identity_groups(w.records, w.cut)
+
+
+def refund_reason_daily(spark: SparkSession, root: str) -> DataFrame:
+    from shoptide.operators.summaries import first_refunds
+
+    return analytics.refund_reason_daily(first_refunds(_wh(spark, root).refunds))
+
+
+def payment_type_daily(spark: SparkSession, root: str) -> DataFrame:
+    from shoptide.operators.summaries import first_payment_lines
+
+    return analytics.payment_type_daily(first_payment_lines(_wh(spark, root).payments))
+
+
+def channel_window_replay(spark: SparkSession, root: str, delay_ms: int = 13_000) -> DataFrame:
+    """The channel summary a stream with a ``delay_ms`` watermark ends with.
+
+    Page records that a stream reading the topic in offset order would drop
+    as late are removed first; visitors and bounces are decided on the
+    records that remain.
+    """
+    w = _wh(spark, root)
+    marked = analytics.watermark_before(w.records, delay_ms)
+    edt_ms = F.unix_millis(window_end(window_start("ts")))
+    on_time = marked.where(F.col("wm_ms").isNull() | (edt_ms > F.col("wm_ms"))).drop("wm_ms")
+    pages = logsplit.page_records(on_time)
+    return summaries.channel_windows(pages, stateful.unique_visitors(pages), stateful.bounces(pages))
+
+
+def order_info_current(spark: SparkSession, root: str) -> DataFrame:
+    """Current state of every order from its header changes (deletes remove it)."""
+    return fx.current_orders(_wh(spark, root).changes)
+
+
+def daily_report_backfill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every daily report for every day, partitioned by day; returns
+    the rows written per report and day."""
+    from shoptide.plans.backfill import backfill
+    from shoptide.session import work_path
+
+    return backfill(_wh(spark, root), out or work_path(spark, "shoptide-reports"))
+
+
+# -- streams ----------------------------------------------------------------------
+
+def channel_window_stream(spark: SparkSession, root: str, delay_ms: int = 13_000) -> DataFrame:
+    """Run the channel summary as a stream over the log topic (in offset
+    order) to the end of the topic, then close every window; returns the
+    appended windows."""
+    from shoptide.session import work_path
+    from shoptide.streaming.channel import ChannelWindowStream
+    from shoptide.streaming.topics import exported_topic, file_topic_stream
+
+    stream = ChannelWindowStream(spark, work_path(spark, "shoptide-channel-stream"), delay_ms)
+    stream.run(file_topic_stream(spark, exported_topic(_wh(spark, root).path("app_log")), files_per_trigger=1))
+    return stream.result()
+
+
+def province_order_stream(spark: SparkSession, root: str, delay: str = "2 seconds") -> DataFrame:
+    """Run the province order summary as a stream over the change topic with
+    a ``delay`` watermark; returns the windows appended once closed."""
+    from shoptide.session import work_path
+    from shoptide.streaming import province
+    from shoptide.streaming.topics import exported_topic, file_topic_stream
+
+    w = _wh(spark, root)
+    base = work_path(spark, "shoptide-province-stream")
+    lines = province.placed_line_stream(file_topic_stream(spark, exported_topic(w.path("db_changes"))), w.dic, delay)
+    q = province.run_to_table(province.province_window_stream(lines, w.provinces), f"{base}/out", f"{base}/checkpoint")
+    q.awaitTermination()
+    if q.exception() is not None:
+        raise q.exception()
+    return spark.read.parquet(f"{base}/out")

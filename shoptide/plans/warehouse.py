@@ -27,7 +27,7 @@ from shoptide.operators import facts as fx
 from shoptide.operators import logsplit, stateful, summaries
 from shoptide.operators.dimensions import current_rules, dimension_cells, province_names, sku_flat
 from shoptide.operators.keywords import dictionary_words, search_tokens
-from shoptide.session import ensure_utc, scratch_path
+from shoptide.session import ensure_utc, has_checkpoint_root, scratch_path, work_path
 from shoptide.sources import changes as chg
 from shoptide.sources import logs
 from shoptide.sources.topics import read_topic
@@ -45,7 +45,7 @@ class Warehouse:
         self.spark = ensure_utc(spark)
         self.root = root.rstrip("/")
         if materialize is None:
-            materialize = bool(spark.conf.get("spark.checkpoint.dir", None))
+            materialize = has_checkpoint_root(spark)
         self.materialize = materialize
 
     # -- plumbing ---------------------------------------------------------
@@ -66,6 +66,12 @@ class Warehouse:
             _LAYERS[key] = path
         return self.spark.read.parquet(path)
 
+    def cut(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate table of an iterative job and read it back."""
+        path = work_path(self.spark, f"shoptide-{name}")
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.parquet(path)
+
     # -- raw inputs -------------------------------------------------------
     @cached_property
     def app_log(self) -> DataFrame:
@@ -113,6 +119,18 @@ class Warehouse:
     def pages(self) -> DataFrame:
         return logsplit.page_records(self.records)
 
+    @cached_property
+    def displays(self) -> DataFrame:
+        return logsplit.display_records(self.records)
+
+    @cached_property
+    def actions(self) -> DataFrame:
+        return logsplit.action_records(self.records)
+
+    @cached_property
+    def errors(self) -> DataFrame:
+        return logsplit.error_records(self.records)
+
     @cached_property
     def starts(self) -> DataFrame:
         return logsplit.start_records(self.records)
@@ -190,6 +208,26 @@ class Warehouse:
     def registrations(self) -> DataFrame:
         return fx.registrations(self.changes)
 
+    @cached_property
+    def favors(self) -> DataFrame:
+        return fx.favor_adds(self.changes)
+
+    @cached_property
+    def comments(self) -> DataFrame:
+        return fx.comments(self.changes, self.dic)
+
+    @cached_property
+    def coupon_gets(self) -> DataFrame:
+        return fx.coupon_gets(self.changes)
+
+    @cached_property
+    def coupon_orders(self) -> DataFrame:
+        return fx.coupon_orders(self.changes)
+
+    @cached_property
+    def coupon_pays(self) -> DataFrame:
+        return fx.coupon_pays(self.changes)
+
     # -- summaries --------------------------------------------------------
     @cached_property
     def keyword_windows(self) -> DataFrame:

@@ -45,6 +45,22 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def has_checkpoint_root(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def work_path(spark: SparkSession, name: str) -> str:
+    """A fresh folder for an iterative job's intermediate tables.
+
+    The checkpoint folder when one is configured, else the session's
+    warehouse folder, which is shared storage on a cluster.
+    """
+    if has_checkpoint_root(spark):
+        return scratch_path(spark, name)
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return f"{root}/_shoptide_work/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def local_session(app: str = "shoptide", cores: int = 8, checkpoint_dir: str | None = None,
                   shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and single-machine runs.

@@ -36,7 +36,7 @@ def _keep(c: Column) -> Column:
     return F.when(F.col("ok"), c)
 
 
-def parse_changes(messages: DataFrame, source: str) -> DataFrame:
+def parse_changes(messages: DataFrame, source: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse change messages of one source ('changes' or 'snapshot').
 
     Columns: ``source``, ``msg_offset``, ``ok``, ``database``,
@@ -44,7 +44,7 @@ def parse_changes(messages: DataFrame, source: str) -> DataFrame:
     raw ``value`` (for the quarantine table).  Unusable rows keep only
     ``source``, ``msg_offset``, ``ok = false`` and ``value``.
     """
-    p = messages.select("msg_offset", "value", F.expr("try_parse_json(value)").alias("_v"))
+    p = messages.select("msg_offset", "value", *keep, F.expr("try_parse_json(value)").alias("_v"))
     data = F.expr(f"try_variant_get(_v, '$.data', '{MAP_TYPE}')")
     ok = (
         F.col("_v").isNotNull()
@@ -55,7 +55,7 @@ def parse_changes(messages: DataFrame, source: str) -> DataFrame:
         & F.coalesce(_kind_of("$.data").startswith("OBJECT"), F.lit(False))
         & data.isNotNull()
     )
-    p = p.select("msg_offset", "value", "_v", ok.alias("ok"))
+    p = p.select("msg_offset", "value", *keep, "_v", ok.alias("ok"))
     return p.select(
         F.lit(source).alias("source"),
         "msg_offset",
@@ -67,6 +67,7 @@ def parse_changes(messages: DataFrame, source: str) -> DataFrame:
         _keep(data).alias("data"),
         _keep(F.expr(f"try_variant_get(_v, '$.old', '{MAP_TYPE}')")).alias("old"),
         "value",
+        *keep,
     )
 
 

@@ -54,17 +54,18 @@ def _struct(prefix: str, fields) -> Column:
     return F.struct(*[_get(f"$.{prefix}.{name}", typ).alias(name) for name, typ in fields])
 
 
-def parse_log(messages: DataFrame) -> DataFrame:
+def parse_log(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse log messages into typed records.
 
     Output columns: ``msg_offset``, ``value`` (raw text), ``valid``,
     ``kind`` ('start', 'page' or 'dirty'), ``ts`` (timestamp, ms),
     ``ts_ms``, ``common`` struct (``mid``, ``uid``, ``is_new`` as sent...),
     ``page``, ``start`` and ``err`` structs (null when absent),
-    ``has_err``, ``displays`` and ``actions`` arrays.
+    ``has_err``, ``displays`` and ``actions`` arrays.  Columns named in
+    ``keep`` are passed through unchanged.
     """
     parsed = messages.select(
-        "msg_offset", "value", F.expr("try_parse_json(value)").alias("_v")
+        "msg_offset", "value", *keep, F.expr("try_parse_json(value)").alias("_v")
     )
     mid_is_text = F.coalesce(_kind_of("$.common.mid") == "STRING", F.lit(False))
     ts_is_int = F.coalesce(_kind_of("$.ts").isin(*INTEGRAL), F.lit(False))
@@ -75,6 +76,7 @@ def parse_log(messages: DataFrame) -> DataFrame:
     out = parsed.select(
         "msg_offset",
         "value",
+        *keep,
         valid.alias("valid"),
         has_start.alias("_has_start"),
         has_page.alias("_has_page"),
@@ -93,6 +95,7 @@ def parse_log(messages: DataFrame) -> DataFrame:
     return out.select(
         "msg_offset",
         "value",
+        *keep,
         "valid",
         F.when(~valid_col, "dirty").when(F.col("_has_start"), "start").otherwise("page").alias("kind"),
         F.when(valid_col, F.timestamp_millis("ts_ms")).alias("ts"),
