@@ -131,49 +131,43 @@ def top_keywords_daily(tokens: DataFrame, k: int = 10) -> DataFrame:
 # -- data quality ------------------------------------------------------------
 
 
-def _quality(messages: DataFrame, topic: str, is_bad) -> DataFrame:
+def _quality(raw: DataFrame, kept: DataFrame, topic: str, good: str) -> DataFrame:
     """Per arrival day: messages, null values, invalid ones and repeats.
 
-    Copies are counted per (value, day) first — partial aggregation collapses
-    a value sent many times — and validity is decided once per distinct
-    value.  The lowest offset of a value is found over its (few) day groups.
+    ``raw`` is the topic with a per-message ``good`` flag (decided map-side,
+    no shuffle); ``kept`` is the de-duplicated topic, one row per distinct
+    value with the arrival time of its lowest-offset copy and ``present``
+    (the value was not null), as the ingest layer already stores it.  A day's repeats are its non-null messages
+    minus the distinct values first seen that day, so no second shuffle of
+    the raw values is needed.
     """
-    day = F.to_date("arrival_ts")
-    nulls = messages.where(F.col("value").isNull()).groupBy(day.alias("dt")).agg(
+    day = F.to_date("arrival_ts").alias("dt")
+    per_day = raw.groupBy(day).agg(
         F.count(F.lit(1)).alias("messages"),
-    ).select("dt", "messages", F.col("messages").alias("null_values"),
-             F.col("messages").alias("invalid"), F.lit(0).cast("bigint").alias("repeats"))
-    groups = messages.where(F.col("value").isNotNull()).groupBy("value", day.alias("dt")).agg(
-        F.count(F.lit(1)).alias("n"), F.min("msg_offset").alias("first_in_day")
+        F.count_if(F.col("value").isNull()).alias("null_values"),
+        F.count_if(~F.col(good)).alias("invalid"),
     )
-    first = F.min("first_in_day").over(Window.partitionBy("value"))
-    groups = groups.withColumn("repeats", F.col("n") - F.when(F.col("first_in_day") == first, 1).otherwise(0))
-    judged = is_bad(groups)
-    values = judged.groupBy("dt").agg(
-        F.sum("n").alias("messages"),
-        F.lit(0).cast("bigint").alias("null_values"),
-        F.sum(F.when(F.col("bad"), F.col("n")).otherwise(0)).alias("invalid"),
-        F.sum("repeats").alias("repeats"),
-    )
-    out = union_all([nulls, values]).groupBy("dt").agg(
-        *[F.sum(c).cast("bigint").alias(c) for c in ("messages", "null_values", "invalid", "repeats")]
+    firsts = kept.where(F.col("present")).groupBy(day).agg(F.count(F.lit(1)).alias("firsts"))
+    out = per_day.join(firsts, "dt", "left")
+    repeats = F.col("messages") - F.col("null_values") - F.coalesce("firsts", F.lit(0))
+    return out.select(
+        F.lit(topic).alias("topic"), "dt", "messages", "null_values", "invalid",
+        repeats.cast("bigint").alias("repeats"),
     )
-    return out.select(F.lit(topic).alias("topic"), "dt", "messages", "null_values", "invalid", "repeats")
-
 
-def dirty_message_report(app_log: DataFrame, db_changes: DataFrame) -> DataFrame:
-    """Quarantined and repeated messages per topic and UTC day of arrival."""
-    keep = ("dt", "n", "repeats")
 
-    def log_judge(groups: DataFrame) -> DataFrame:
-        g = groups.withColumn("msg_offset", F.col("first_in_day"))
-        return parse_log(g, keep).select(*keep, (~F.col("valid")).alias("bad"))
+def dirty_message_report(app_log: DataFrame, log_kept: DataFrame, db_changes: DataFrame,
+                         changes_kept: DataFrame) -> DataFrame:
+    """Quarantined and repeated messages per topic and UTC day of arrival.
 
-    def change_judge(groups: DataFrame) -> DataFrame:
-        g = groups.withColumn("msg_offset", F.col("first_in_day"))
-        return chg.parse_changes(g, chg.CHANGES, keep).select(*keep, (~F.col("ok")).alias("bad"))
-
-    return _quality(app_log, "log", log_judge).unionByName(_quality(db_changes, "changes", change_judge))
+    ``log_kept`` and ``changes_kept`` are the de-duplicated topics with
+    ``arrival_ts`` and ``present`` per kept message.
+    """
+    log_raw = parse_log(app_log, ("arrival_ts",)).select("arrival_ts", "value", F.col("valid").alias("good"))
+    change_raw = chg.parse_changes(db_changes, chg.CHANGES, ("arrival_ts",)).select(
+        "arrival_ts", "value", F.col("ok").alias("good"))
+    return _quality(log_raw, log_kept, "log", "good").unionByName(
+        _quality(change_raw, changes_kept, "changes", "good"))
 
 
 # -- orders, coupons, products, users ---------------------------------------

@@ -47,18 +47,25 @@ def repaired_is_new(raw: str = "is_new_raw", anchor: str = "anchor_day", ts: str
 def repair_is_new(records: DataFrame) -> DataFrame:
     """Valid records with ``common.is_new`` repaired and ``is_new_raw`` kept.
 
-    Adds top-level ``mid``, ``uid``, ``is_new`` and ``is_new_raw``.
+    Adds top-level ``mid``, ``uid``, ``is_new`` and ``is_new_raw``.  Only
+    records that claim '1' can change, so only they are joined to the
+    device anchors; every other record passes through without a shuffle.
     """
     anchors = device_anchors(records)
-    joined = records.withColumn("mid", F.col("common.mid")).join(anchors, "mid", "left")
-    fixed = repaired_is_new("is_new_raw", "anchor_day")
-    return (
-        joined.withColumn("is_new_raw", F.col("common.is_new"))
-        .withColumn("is_new", fixed)
-        .withColumn("common", F.col("common").withField("is_new", F.col("is_new")))
+    base = (
+        records.withColumn("mid", F.col("common.mid"))
         .withColumn("uid", F.col("common.uid"))
+        .withColumn("is_new_raw", F.col("common.is_new"))
+    )
+    claims = F.coalesce(F.col("is_new_raw") == "1", F.lit(False))
+    fixed = (
+        base.where(claims).join(anchors, "mid", "left")
+        .withColumn("is_new", repaired_is_new("is_new_raw", "anchor_day"))
         .drop("anchor_day")
     )
+    kept = base.where(~claims).withColumn("is_new", F.col("is_new_raw"))
+    both = fixed.unionByName(kept)
+    return both.withColumn("common", F.col("common").withField("is_new", F.col("is_new")))
 
 
 def start_records(records: DataFrame) -> DataFrame:

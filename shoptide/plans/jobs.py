@@ -315,7 +315,10 @@ def top_keywords_daily(spark: SparkSession, root: str) -> DataFrame:
 
 def dirty_message_report(spark: SparkSession, root: str) -> DataFrame:
     w = _wh(spark, root)
-    return analytics.dirty_message_report(w.app_log, w.db_changes)
+    log_kept = w.log.select("arrival_ts", (F.col("valid") | F.col("value").isNotNull()).alias("present"))
+    changes_kept = w.change_log.where(F.col("source") == "changes").select(
+        "arrival_ts", (F.col("ok") | F.col("value").isNotNull()).alias("present"))
+    return analytics.dirty_message_report(w.app_log, log_kept, w.db_changes, changes_kept)
 
 
 def order_payment_conversion(spark: SparkSession, root: str) -> DataFrame:

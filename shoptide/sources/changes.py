@@ -76,9 +76,9 @@ def change_messages(changes_raw: DataFrame | None, snapshot_raw: DataFrame | Non
     once within a source."""
     parts = []
     if snapshot_raw is not None:
-        parts.append(parse_changes(distinct_messages(snapshot_raw), SNAPSHOT))
+        parts.append(parse_changes(distinct_messages(snapshot_raw), SNAPSHOT, ("arrival_ts",)))
     if changes_raw is not None:
-        parts.append(parse_changes(distinct_messages(changes_raw), CHANGES))
+        parts.append(parse_changes(distinct_messages(changes_raw), CHANGES, ("arrival_ts",)))
     out = parts[0]
     for other in parts[1:]:
         out = out.unionByName(other)
@@ -93,7 +93,7 @@ def read_changes(spark: SparkSession, changes_path: str | None, snapshot_path: s
 
 
 def usable(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("ok")).drop("ok", "value")
+    return parsed.where(F.col("ok")).drop("ok", "value", "arrival_ts")
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:

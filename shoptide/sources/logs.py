@@ -4,8 +4,9 @@ A message is a valid record when its value parses as one JSON object
 without repeated keys (``try_parse_json`` rejects those), with text
 ``common.mid``, an integer ``ts`` in epoch milliseconds and an object
 ``start`` or ``page``.  Everything else is dirty and goes to quarantine
-with its raw text.  Fields are read one by one from the parsed variant
-with explicit types, so one mistyped optional field never voids a record.
+with its raw text.  The parsed variant is cast once to an explicit record
+type; the cast is lenient per field, so one mistyped optional field never
+voids a record.
 """
 
 from __future__ import annotations
@@ -38,10 +39,6 @@ DISPLAY_TYPE = "array<struct<display_type:string,item:string,item_type:string,or
 ACTION_TYPE = "array<struct<action_id:string,item:string,item_type:string,ts:bigint>>"
 
 
-def _get(path: str, typ: str) -> Column:
-    return F.expr(f"try_variant_get(_v, '{path}', '{typ}')")
-
-
 def _kind_of(path: str) -> Column:
     return F.expr(f"schema_of_variant(variant_get(_v, '{path}'))")
 
@@ -50,8 +47,23 @@ def _is_object(path: str) -> Column:
     return F.coalesce(_kind_of(path).startswith("OBJECT"), F.lit(False))
 
 
-def _struct(prefix: str, fields) -> Column:
-    return F.struct(*[_get(f"$.{prefix}.{name}", typ).alias(name) for name, typ in fields])
+def _struct_type(fields) -> str:
+    return "struct<" + ",".join(f"{name}:{typ}" for name, typ in fields) + ">"
+
+
+# The typed record: one cast of the parsed document.  Casting a variant to a
+# struct is lenient field by field — a mistyped field is null, the rest of
+# the record stays — and walks the document once.
+RECORD_TYPE = (
+    "struct<"
+    f"common:{_struct_type([(f, 'string') for f in COMMON_FIELDS])},"
+    f"page:{_struct_type(PAGE_FIELDS)},"
+    f"start:{_struct_type(START_FIELDS)},"
+    f"err:{_struct_type(ERR_FIELDS)},"
+    f"displays:{DISPLAY_TYPE},"
+    f"actions:{ACTION_TYPE},"
+    "ts:bigint>"
+)
 
 
 def parse_log(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -72,22 +84,14 @@ def parse_log(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     has_start = _is_object("$.start")
     has_page = _is_object("$.page")
     valid = F.col("_v").isNotNull() & mid_is_text & ts_is_int & (has_start | has_page)
-    ts_ms = _get("$.ts", "bigint")
     out = parsed.select(
         "msg_offset",
         "value",
         *keep,
         valid.alias("valid"),
         has_start.alias("_has_start"),
-        has_page.alias("_has_page"),
         _is_object("$.err").alias("_has_err"),
-        ts_ms.alias("ts_ms"),
-        F.struct(*[_get(f"$.common.{f}", "string").alias(f) for f in COMMON_FIELDS]).alias("common"),
-        _struct("page", PAGE_FIELDS).alias("_page"),
-        _struct("start", START_FIELDS).alias("_start"),
-        _struct("err", ERR_FIELDS).alias("_err"),
-        _get("$.displays", DISPLAY_TYPE).alias("_displays"),
-        _get("$.actions", ACTION_TYPE).alias("_actions"),
+        F.expr(f"try_variant_get(_v, '$', '{RECORD_TYPE}')").alias("_r"),
     )
     valid_col = F.col("valid")
     is_start = valid_col & F.col("_has_start")
@@ -98,26 +102,27 @@ def parse_log(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *keep,
         "valid",
         F.when(~valid_col, "dirty").when(F.col("_has_start"), "start").otherwise("page").alias("kind"),
-        F.when(valid_col, F.timestamp_millis("ts_ms")).alias("ts"),
-        F.when(valid_col, F.col("ts_ms")).alias("ts_ms"),
-        F.when(valid_col, F.col("common")).alias("common"),
-        F.when(is_page, F.col("_page")).alias("page"),
-        F.when(is_start, F.col("_start")).alias("start"),
-        F.when(valid_col & F.col("_has_err"), F.col("_err")).alias("err"),
+        F.when(valid_col, F.timestamp_millis("_r.ts")).alias("ts"),
+        F.when(valid_col, F.col("_r.ts")).alias("ts_ms"),
+        F.when(valid_col, F.col("_r.common")).alias("common"),
+        F.when(is_page, F.col("_r.page")).alias("page"),
+        F.when(is_start, F.col("_r.start")).alias("start"),
+        F.when(valid_col & F.col("_has_err"), F.col("_r.err")).alias("err"),
         (valid_col & F.col("_has_err")).alias("has_err"),
-        F.when(is_page, F.col("_displays")).alias("displays"),
-        F.when(is_page, F.col("_actions")).alias("actions"),
+        F.when(is_page, F.col("_r.displays")).alias("displays"),
+        F.when(is_page, F.col("_r.actions")).alias("actions"),
     )
 
 
 def log_messages(raw: DataFrame) -> DataFrame:
-    """Distinct log messages, parsed (valid and dirty alike)."""
-    return parse_log(distinct_messages(raw))
+    """Distinct log messages, parsed (valid and dirty alike), with the
+    arrival time of the kept copy."""
+    return parse_log(distinct_messages(raw), keep=("arrival_ts",))
 
 
 def valid_records(parsed: DataFrame) -> DataFrame:
     """Valid records only, with the raw text dropped."""
-    return parsed.where(F.col("valid")).drop("value", "valid")
+    return parsed.where(F.col("valid")).drop("value", "valid", "arrival_ts")
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:

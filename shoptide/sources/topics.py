@@ -24,10 +24,15 @@ def read_topic(spark: SparkSession, path: str) -> DataFrame:
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per distinct value (lowest offset wins); nulls all kept."""
     null_key = F.when(F.col("value").isNull(), F.col("msg_offset"))
-    first = F.min_by(F.struct("msg_offset", "msg_partition", "arrival_ts"), F.col("msg_offset"))
+    # Fixed-width aggregation buffers only, so this runs as a hash aggregate
+    # (a struct-valued buffer would force a sort of every message by text).
     return (
         messages.groupBy(F.col("value"), null_key.alias("_null_key"))
-        .agg(first.alias("m"))
-        .select("m.msg_offset", "m.msg_partition", "m.arrival_ts", "value")
+        .agg(
+            F.min("msg_offset").alias("msg_offset"),
+            F.min_by("msg_partition", "msg_offset").alias("msg_partition"),
+            F.min_by("arrival_ts", "msg_offset").alias("arrival_ts"),
+        )
+        .select("msg_offset", "msg_partition", "arrival_ts", "value")
     )
 
