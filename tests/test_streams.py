@@ -73,3 +73,48 @@ def test_province_stream_appends_closed_windows(spark, data_root):
     want = {(r["stt"], r["province_id"]): r["order_count"] for r in batch.collect()}
     assert got and set(got) <= set(want)
     assert all(got[k] == want[k] for k in got)
+
+
+def test_ingest_streams_match_batch_split(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from shoptide.streaming.ingest import ChangeIngestStream, LogIngestStream
+
+    root = os.path.join(data_root, "sf0.001")
+    split_topic(f"{root}/app_log.parquet", f"{scratch}/log", 3)
+    logs = LogIngestStream(spark, f"{scratch}/log-state")
+    logs.run(file_topic_stream(spark, f"{scratch}/log", files_per_trigger=1))
+    kinds = {r["kind"]: r["count"] for r in jobs.log_ingest_split(spark, root).groupBy("kind").count().collect()}
+    assert logs.table("start").count() == kinds.get("start", 0)
+    assert logs.table("page").count() == kinds.get("page", 0)
+    assert logs.table("quarantine").count() == kinds.get("dirty", 0)
+    streamed_new = {(r["msg_offset"], r["is_new"]) for r in logs.table("page").select("msg_offset", "is_new").collect()}
+    batch_new = {(r["msg_offset"], r["is_new"]) for r in jobs.is_new_repair(spark, root).collect()}
+    assert streamed_new <= batch_new
+    split_topic(f"{root}/db_changes.parquet", f"{scratch}/chg", 3)
+    ch = ChangeIngestStream(spark, f"{scratch}/chg-state")
+    ch.run(file_topic_stream(spark, f"{scratch}/chg", files_per_trigger=1))
+    batch = jobs.change_ingest(spark, root).where(F.col("source") == "changes")
+    assert ch.table("changes").count() == batch.where("ok").count()
+    assert ch.table("quarantine").count() == batch.where("not ok").count()
+
+
+def test_dimension_and_order_streams_match_batch(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    from shoptide.streaming.dimensions import DimensionSyncStream
+    from shoptide.streaming.orders import OrderStateStream
+
+    root = os.path.join(data_root, "sf0.001")
+    split_topic(f"{root}/db_snapshot.parquet", f"{scratch}/snap", 1)
+    split_topic(f"{root}/db_changes.parquet", f"{scratch}/chg", 3)
+    snap = file_topic_stream(spark, f"{scratch}/snap").withColumn("source", F.lit("snapshot"))
+    chg_stream = file_topic_stream(spark, f"{scratch}/chg", files_per_trigger=1).withColumn("source", F.lit("changes"))
+    dims = DimensionSyncStream(spark, f"{scratch}/dims", f"{root}/table_rules.parquet")
+    dims.run(snap.unionByName(chg_stream))
+    assert not diff(dims.cells().collect(), jobs.dim_sync(spark, root).collect())
+    sku = dims.dimension("dim_sku_info")
+    assert {"pk", "spu_id", "tm_id", "category3_id"} <= set(sku.columns)
+    orders = OrderStateStream(spark, f"{scratch}/orders")
+    orders.run(file_topic_stream(spark, f"{scratch}/chg", files_per_trigger=1))
+    assert not diff(orders.current().collect(), jobs.order_info_current(spark, root).collect())
