@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.time import text_to_ts, window_end, window_start
 from shoptide.operators.dimensions import union_all
+from shoptide.operators.joins import interval_join
 from shoptide.sources import changes as chg
 from shoptide.sources.logs import parse_log
 
@@ -271,35 +272,18 @@ def retention_cohort(logins: DataFrame, days: int = 14) -> DataFrame:
 
 def page_cart_interval_match(pages: DataFrame, cart_adds: DataFrame, within_ms: int = 5_000) -> DataFrame:
     """Product-detail views and cart additions of the same user within
-    ``within_ms`` either side, bounds included.
-
-    The join key is the user *and* a time bucket as wide as the window, with
-    each cart row copied to the (at most two) buckets its range touches, so
-    a very active user is paired only with nearby rows, never all-to-all.
-    """
-    size = 2 * within_ms
+    ``within_ms`` either side, bounds included (a bucketed interval join)."""
     left = pages.where((F.col("page.page_id") == "good_detail") & F.col("uid").isNotNull()).select(
-        F.col("msg_offset").alias("page_offset"), "uid", "ts",
-        F.col("page.item").alias("page_sku"),
-        F.floor(F.col("ts_ms") / F.lit(size)).alias("bucket"),
+        F.col("msg_offset").alias("page_offset"), "uid", "ts", F.col("page.item").alias("page_sku"),
     )
-    add_ms = F.unix_millis("add_time")
     right = cart_adds.where(F.col("add_time").isNotNull() & F.col("user_id").isNotNull()).select(
         F.col("msg_offset").alias("cart_offset"), F.col("user_id").cast("string").alias("user_id"),
         "add_time", F.col("sku_id").alias("cart_sku"),
-        F.explode(F.array_distinct(F.array(
-            F.floor((add_ms - F.lit(within_ms)) / F.lit(size)),
-            F.floor((add_ms + F.lit(within_ms)) / F.lit(size)),
-        ))).alias("r_bucket"),
-    )
-    lt = F.unix_millis("ts")
-    cond = (
-        (F.col("uid") == F.col("user_id")) & (F.col("bucket") == F.col("r_bucket"))
-        & (add_ms >= lt - F.lit(within_ms)) & (add_ms <= lt + F.lit(within_ms))
     )
-    pairs = left.join(right, cond, "inner")
+    pairs = interval_join(left, right, "uid", "user_id", "ts", "add_time", -within_ms, within_ms)
     return pairs.select(
-        "page_offset", "cart_offset", "uid", "page_sku", "cart_sku", (add_ms - lt).alias("gap_ms"),
+        "page_offset", "cart_offset", "uid", "page_sku", "cart_sku",
+        (F.unix_millis("add_time") - F.unix_millis("ts")).alias("gap_ms"),
     )
 
 

@@ -10,8 +10,8 @@
 * Full outer alignment matches null keys to each other (``eqNullSafe``),
   which a plain equi-join would split into two rows.
 * The interval join pairs rows of the same key whose times lie within a
-  bound; the key equality drives a hash or sort-merge join and the time
-  bound is a post-join filter, so no pair outside the key is ever built.
+  bound; it joins on the key and a time bucket, so no pair farther apart
+  than one bucket is ever built.
 """
 
 from __future__ import annotations
@@ -50,8 +50,26 @@ def full_outer_on(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFra
 
 def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                   left_ts: str, right_ts: str, lower_ms: int, upper_ms: int) -> DataFrame:
-    """Pairs with equal keys and ``left_ts + lower <= right_ts <= left_ts + upper``."""
+    """Pairs with equal keys and ``left_ts + lower <= right_ts <= left_ts + upper``.
+
+    The join key is the key *and* a time bucket as wide as the interval;
+    each right row is copied to the (at most two) buckets its reach touches,
+    so one very busy key is paired only with nearby rows, never all-to-all,
+    and each pair is produced exactly once (a left row has one bucket).
+    """
+    size = max(upper_ms - lower_ms, 1)
     lt = F.unix_millis(F.col(left_ts))
     rt = F.unix_millis(F.col(right_ts))
-    cond = (F.col(left_key) == F.col(right_key)) & (rt >= lt + F.lit(lower_ms)) & (rt <= lt + F.lit(upper_ms))
-    return left.join(right, cond, "inner")
+    l = left.withColumn("_bucket", F.floor(lt / F.lit(size)))
+    r = right.withColumn(
+        "_rbucket",
+        F.explode(F.array_distinct(F.array(
+            F.floor((rt - F.lit(upper_ms)) / F.lit(size)),
+            F.floor((rt - F.lit(lower_ms)) / F.lit(size)),
+        ))),
+    )
+    cond = (
+        (F.col(left_key) == F.col(right_key)) & (F.col("_bucket") == F.col("_rbucket"))
+        & (rt >= lt + F.lit(lower_ms)) & (rt <= lt + F.lit(upper_ms))
+    )
+    return l.join(r, cond, "inner").drop("_bucket", "_rbucket")

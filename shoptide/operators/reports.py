@@ -263,35 +263,26 @@ def gmv(province: DataFrame, day=None) -> DataFrame:
 def trade_stats(spu: DataFrame, refund: DataFrame, day=None) -> DataFrame:
     """Orders (summed per product, so an order of two products counts twice),
     buyers, refunds and refunders."""
-    labels = ["order_count", "order_users", "refund_count", "refund_users"]
     if day == ALL_DAYS:
         s, r, by = spu, refund, ["dt"]
         spine = _days(spu, refund)
     else:
         d = day_value(spu, day)
         s, r, by = spu.where(F.col("dt") == d), refund.where(F.col("dt") == d), []
-        spine = None
-    sides = [
-        s.groupBy(*by).agg(_sum0("order_count").alias("order_count"),
-                           F.count_distinct("user_id").alias("order_users")),
-        r.groupBy(*by).agg(_sum0("refund_count").alias("refund_count"),
-                           F.count_distinct("user_id").alias("refund_users")),
+    measures = [
+        ("order_count", s, _sum0("order_count")),
+        ("order_users", s, F.count_distinct("user_id")),
+        ("refund_count", r, _sum0("refund_count")),
+        ("refund_users", r, F.count_distinct("user_id")),
     ]
-    if by:
-        wide = spine.join(sides[0], by, "left").join(sides[1], by, "left")
-    else:
-        wide = _attach(sides[0], sides[1])
-    values = F.explode(F.array(*[
-        F.struct(F.lit(n).alias("type"), F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias("value"))
-        for n in labels
-    ])).alias("kv")
-    return wide.select(*by, values).select(*by, "kv.type", "kv.value")
-
-
-def _attach(one_row: DataFrame, side: DataFrame) -> DataFrame:
-    """Join two single-row frames side by side (both are global aggregates)."""
-    k = F.lit(1).alias("_k")
-    return one_row.select("*", k).join(side.select("*", k), "_k").drop("_k")
+    frames = []
+    for label, rows, agg in measures:
+        one = rows.groupBy(*by).agg(agg.alias("value"))
+        if by:
+            one = spine.join(one, by, "left")
+        frames.append(one.select(*by, F.lit(label).alias("type"),
+                                 F.coalesce("value", F.lit(0)).cast("bigint").alias("value")))
+    return union_all(frames)
 
 
 def _province(province: DataFrame, day, measure: str, cast: str) -> DataFrame:

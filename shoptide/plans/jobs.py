@@ -441,3 +441,11 @@ def province_order_stream(spark: SparkSession, root: str, delay: str = "2 second
     if q.exception() is not None:
         raise q.exception()
     return spark.read.parquet(f"{base}/out")
+
+
+def publish_warehouse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write every fact topic (JSON) and summary table (by day); returns row counts."""
+    from shoptide.plans.publish import publish
+    from shoptide.session import work_path
+
+    return publish(_wh(spark, root), out or work_path(spark, "shoptide-published"))

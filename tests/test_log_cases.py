@@ -176,3 +176,14 @@ def test_identity_groups_against_union_find(spark, scratch):
         for n in members:
             expected[n] = (gid, sum(m.startswith("d:") for m in members), sum(m.startswith("u:") for m in members))
     assert got == expected
+
+
+def test_interval_join_bounds_inclusive(spark):
+    from shoptide.operators.joins import interval_join
+
+    left = spark.createDataFrame([("k", 10_000, "L")], "k string, t long, l string").selectExpr(
+        "k", "timestamp_millis(t) AS lt", "l")
+    right = spark.createDataFrame([("k", s * 1000, f"R{s}") for s in (4, 5, 15, 16)] + [("x", 10_000, "X")],
+                                  "k2 string, t long, r string").selectExpr("k2", "timestamp_millis(t) AS rt", "r")
+    got = sorted(r["r"] for r in interval_join(left, right, "k", "k2", "lt", "rt", -5_000, 5_000).collect())
+    assert got == ["R15", "R5"]
