@@ -8,6 +8,7 @@ of days; writes replace only the days present.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from shoptide.operators import reports as rp
 from shoptide.plans.warehouse import Warehouse
 from shoptide.sources.sinks import summary_sink
 
+PARALLEL_WRITES = 4
+
 # Report name → (report function, warehouse summaries it reads).
 REPORTS = {
     "channel_uv": (rp.channel_uv, ("channel_windows",)),
@@ -57,8 +60,12 @@ def backfill(warehouse: Warehouse, out: str, names=None) -> DataFrame:
     """Write every report under ``out/<report>/dt=.../`` and return
     ``(report, dt, rows)`` read back from what was written."""
     names = list(names or REPORTS)
-    for name in names:
-        summary_sink(all_days(warehouse, name), f"{out}/{name}")
+    # Build each summary once, then write the (independent, small) reports
+    # as concurrent Spark jobs.
+    for summary in sorted({i for n in names for i in REPORTS[n][1]}):
+        getattr(warehouse, summary)
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        list(pool.map(lambda n: summary_sink(all_days(warehouse, n), f"{out}/{n}", one_file_per_day=True), names))
     spark = warehouse.spark
     counts = [
         spark.read.parquet(f"{out}/{name}").groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))

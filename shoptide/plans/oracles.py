@@ -1,11 +1,12 @@
-"""Reference SQL for the jobs, as DuckDB queries over the raw tables.
+"""Oracle SQL for the jobs: DuckDB queries over the raw tables stating what
+each job returns.
 
 Each ``sql/<job>.sql`` file states what one job returns, over views named
 after the input tables (``app_log``, ``db_changes``, ``db_snapshot``,
 ``table_rules``, ``base_dic``, ``search_words``).  ``warehouse_layers.sql``
 holds the shared parsing layers, and a file may use another job's result as
 ``<job>_rows`` (files named ``layer_*`` are such shared steps, not jobs);
-:func:`reference_sql` assembles one self-contained statement.
+:func:`expected_sql` assembles one self-contained statement.
 The test suite runs these statements and compares them with the jobs.
 """
 
@@ -38,7 +39,7 @@ def _deps(name: str, seen: list[str]) -> None:
             seen.append(dep)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """One DuckDB statement computing job ``name`` from the raw tables."""
     deps: list[str] = []
     _deps(name, deps)
@@ -47,5 +48,5 @@ def reference_sql(name: str) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    """Reference SQL per job name."""
-    return {name: reference_sql(name) for name in available() if not name.startswith("layer_")}
+    """Oracle SQL per job name."""
+    return {name: expected_sql(name) for name in available() if not name.startswith("layer_")}

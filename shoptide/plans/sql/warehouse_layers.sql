@@ -1,6 +1,6 @@
--- Shared layers of the reference SQL: parsed, de-duplicated log records and
+-- Shared layers of the oracle SQL: parsed, de-duplicated log records and
 -- change records over the raw topic tables (DuckDB dialect).  Each query's
--- reference SQL is appended to this WITH list.
+-- oracle SQL is appended to this WITH list.
 log_distinct AS (
     SELECT min(msg_offset) AS msg_offset, value FROM app_log WHERE value IS NOT NULL GROUP BY value
     UNION ALL

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with reference rows."""
+"""Order-insensitive comparison of a Spark result with expected rows."""
 
 from __future__ import annotations
 
@@ -40,4 +40,4 @@ def diff(spark_rows, ref_rows, limit: int = 5) -> str:
         return ""
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return f"spark-only {sum((a - b).values())}: {only_a}\nreference-only {sum((b - a).values())}: {only_b}"
+    return f"spark-only {sum((a - b).values())}: {only_a}\nexpected-only {sum((b - a).values())}: {only_b}"
