@@ -8,6 +8,7 @@ cluster names for that purpose.
 
 from __future__ import annotations
 
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -66,8 +67,13 @@ def local_session(app: str = "shoptide", cores: int = 8, checkpoint_dir: str | N
     """A local session for tests and single-machine runs.
 
     Sets ``spark.checkpoint.dir`` only when the caller supplies one and the
-    session has none yet.
+    session has none yet.  Python workers get this package on their path, so
+    pandas-based stream state runs without installing it.
     """
+    here = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    paths = [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if here not in paths:
+        os.environ["PYTHONPATH"] = os.pathsep.join([here, *paths])
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)

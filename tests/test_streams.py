@@ -118,3 +118,39 @@ def test_dimension_and_order_streams_match_batch(spark, data_root, scratch):
     orders = OrderStateStream(spark, f"{scratch}/orders")
     orders.run(file_topic_stream(spark, f"{scratch}/chg", files_per_trigger=1))
     assert not diff(orders.current().collect(), jobs.order_info_current(spark, root).collect())
+
+
+def _closed_part(streamed, batch):
+    """Stream rows must equal the batch rows of every window the stream closed."""
+    last = max(r["stt"] for r in streamed) if streamed else None
+    return [r for r in batch if last is not None and r["stt"] <= last]
+
+
+def test_user_flag_streams_match_batch_windows(spark, data_root, scratch):
+    from shoptide.plans.warehouse import Warehouse
+    from shoptide.streaming import users
+
+    root = os.path.join(data_root, "sf0.01")
+    w = Warehouse(spark, root)
+    w.payments.write.parquet(f"{scratch}/paid")
+    paid = spark.readStream.schema(w.payments.schema).parquet(f"{scratch}/paid")
+    users.run_to_table(users.payment_window_stream(paid), f"{scratch}/pay-out", f"{scratch}/pay-ck")
+    want = jobs.payment_window_summary(spark, root)
+    got = spark.read.parquet(f"{scratch}/pay-out").select(*want.columns).collect()
+    assert got and not diff(got, _closed_part(got, want.collect()))
+
+    w.lines.write.parquet(f"{scratch}/lines")
+    lines = spark.readStream.schema(w.lines.schema).parquet(f"{scratch}/lines")
+    users.run_to_table(users.order_window_users_stream(lines), f"{scratch}/ord-out", f"{scratch}/ord-ck")
+    want = jobs.order_window_summary(spark, root).select("stt", "edt", "dt", "order_unique_user_count",
+                                                         "order_new_user_count")
+    got = spark.read.parquet(f"{scratch}/ord-out").select(*want.columns).collect()
+    flagged = [r for r in want.collect() if r["order_unique_user_count"] or r["order_new_user_count"]]
+    assert got and not diff(got, _closed_part(got, flagged))
+
+    w.pages.select("ts", "msg_offset", "uid", "page").write.parquet(f"{scratch}/pages")
+    pages = spark.readStream.schema(spark.read.parquet(f"{scratch}/pages").schema).parquet(f"{scratch}/pages")
+    users.run_to_table(users.login_window_stream(pages), f"{scratch}/login-out", f"{scratch}/login-ck")
+    want = jobs.user_login_window_summary(spark, root)
+    got = spark.read.parquet(f"{scratch}/login-out").select(*want.columns).collect()
+    assert got and not diff(got, _closed_part(got, want.collect()))
