@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.operators.dimensions import union_all
-from shoptide.operators.joins import full_outer_on
 
 ALL_DAYS = "*"
 # Keyword weights by keyword source; any other source weighs 0.
@@ -262,27 +261,28 @@ def gmv(province: DataFrame, day=None) -> DataFrame:
 
 def trade_stats(spu: DataFrame, refund: DataFrame, day=None) -> DataFrame:
     """Orders (summed per product, so an order of two products counts twice),
-    buyers, refunds and refunders."""
+    buyers, refunds and refunders: four labelled rows from one aggregate."""
     if day == ALL_DAYS:
         s, r, by = spu, refund, ["dt"]
-        spine = _days(spu, refund)
     else:
         d = day_value(spu, day)
         s, r, by = spu.where(F.col("dt") == d), refund.where(F.col("dt") == d), []
-    measures = [
-        ("order_count", s, _sum0("order_count")),
-        ("order_users", s, F.count_distinct("user_id")),
-        ("refund_count", r, _sum0("refund_count")),
-        ("refund_users", r, F.count_distinct("user_id")),
-    ]
-    frames = []
-    for label, rows, agg in measures:
-        one = rows.groupBy(*by).agg(agg.alias("value"))
-        if by:
-            one = spine.join(one, by, "left")
-        frames.append(one.select(*by, F.lit(label).alias("type"),
-                                 F.coalesce("value", F.lit(0)).cast("bigint").alias("value")))
-    return union_all(frames)
+    both = s.select(*by, "user_id", "order_count", F.lit(None).cast("bigint").alias("refund_count"),
+                    F.lit(True).alias("_order")).unionByName(
+        r.select(*by, "user_id", F.lit(None).cast("bigint").alias("order_count"), "refund_count",
+                 F.lit(False).alias("_order")))
+    is_order = F.col("_order")
+    agg = both.groupBy(*by).agg(
+        _sum0("order_count").alias("order_count"),
+        F.count_distinct(F.when(is_order, F.col("user_id"))).alias("order_users"),
+        _sum0("refund_count").alias("refund_count"),
+        F.count_distinct(F.when(~is_order, F.col("user_id"))).alias("refund_users"),
+    )
+    labels = ["order_count", "order_users", "refund_count", "refund_users"]
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(n).alias("type"), F.col(n).cast("bigint").alias("value")) for n in labels
+    ])).alias("kv")
+    return agg.select(*by, rows).select(*by, "kv.type", "kv.value")
 
 
 def _province(province: DataFrame, day, measure: str, cast: str) -> DataFrame:
@@ -319,39 +319,41 @@ def coupon_subsidy(orders: DataFrame, day=None) -> DataFrame:
 
 # Commodity ------------------------------------------------------------------
 
-def _latest_names(rows: DataFrame, keys: list[str], names: list[str]) -> DataFrame:
-    """Names from the row with the latest ``stt``, ties by greater name."""
-    pick = F.max_by(F.struct(*names), F.struct("stt", *names))
-    return rows.groupBy(*keys).agg(pick.alias("_n")).select(*keys, *[F.col(f"_n.{n}").alias(n) for n in names])
-
-
 def _aligned(spu: DataFrame, refund: DataFrame, day, keys: list[str], names: list[str]) -> DataFrame:
-    """Order and refund measures aligned on ``keys``, null keys matching."""
+    """Order and refund measures aligned on ``keys`` (null keys together).
+
+    Both sides are stacked and aggregated once by key, which is the full
+    outer alignment without a join: each side's measures are taken from its
+    own rows, and the names from the row with the latest ``stt`` on either
+    side (ties by greater name).
+    """
     if day == ALL_DAYS:
         s, r, by = spu, refund, ["dt"]
     else:
         d = day_value(spu, day)
         s, r, by = spu.where(F.col("dt") == d), refund.where(F.col("dt") == d), []
     gk = [*by, *keys]
-    orders = s.groupBy(*gk).agg(
-        F.sum("order_count").cast("bigint").alias("order_count"),
-        F.count_distinct("user_id").alias("uu_count"),
-        F.sum("order_amount").cast("decimal(38,2)").alias("order_amount"),
+    orders = s.select(
+        "stt", *gk, *names, F.lit(True).alias("_order"), "user_id", "order_count", "order_amount",
+        F.lit(None).cast("bigint").alias("refund_count"),
+    )
+    refunds = r.select(
+        "stt", *gk, *names, F.lit(False).alias("_order"), "user_id",
+        F.lit(None).cast("bigint").alias("order_count"), F.lit(None).cast("decimal(38,2)").alias("order_amount"),
+        "refund_count",
     )
-    refunds = r.groupBy(*gk).agg(
-        F.sum("refund_count").cast("bigint").alias("refund_count"),
-        F.count_distinct("user_id").alias("refund_uu_count"),
+    is_order = F.col("_order")
+    out = orders.unionByName(refunds).groupBy(*gk).agg(
+        F.max_by(F.struct(*names), F.struct("stt", *names)).alias("_n"),
+        F.coalesce(F.sum("order_count"), F.lit(0)).cast("bigint").alias("order_count"),
+        F.count_distinct(F.when(is_order, F.col("user_id"))).alias("uu_count"),
+        F.coalesce(F.sum("order_amount"), F.lit(0)).cast("decimal(38,2)").alias("order_amount"),
+        F.coalesce(F.sum("refund_count"), F.lit(0)).cast("bigint").alias("refund_count"),
+        F.count_distinct(F.when(~is_order, F.col("user_id"))).alias("refund_uu_count"),
     )
-    name_rows = s.select("stt", *gk, *names).unionByName(r.select("stt", *gk, *names))
-    named = _latest_names(name_rows, gk, names)
-    out = full_outer_on(full_outer_on(orders, refunds, gk), named, gk)
     return out.select(
-        *gk, *names,
-        F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
-        F.coalesce("uu_count", F.lit(0)).cast("bigint").alias("uu_count"),
-        F.coalesce("order_amount", F.lit(0)).cast("decimal(38,2)").alias("order_amount"),
-        F.coalesce("refund_count", F.lit(0)).cast("bigint").alias("refund_count"),
-        F.coalesce("refund_uu_count", F.lit(0)).cast("bigint").alias("refund_uu_count"),
+        *gk, *[F.col(f"_n.{n}").alias(n) for n in names],
+        "order_count", "uu_count", "order_amount", "refund_count", "refund_uu_count",
     )
 
 

@@ -34,8 +34,9 @@ from shoptide.sources.topics import read_topic
 
 TABLES = ("app_log", "db_changes", "db_snapshot", "table_rules", "base_dic", "search_words")
 
-# Materialised layers of this application: (application id, root, layer) → path.
-_LAYERS: dict[tuple[str, str, str], str] = {}
+# Materialised layers of this application:
+# (application id, root, input modification times, layer) → path.
+_LAYERS: dict[tuple, str] = {}
 
 
 class Warehouse:
@@ -55,10 +56,22 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    @cached_property
+    def _signature(self) -> tuple:
+        """Modification times of the input tables (any Hadoop file system)."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        stamps = []
+        for t in TABLES:
+            path = jvm.org.apache.hadoop.fs.Path(self.path(t))
+            fs = path.getFileSystem(conf)
+            stamps.append(fs.getFileStatus(path).getModificationTime() if fs.exists(path) else None)
+        return tuple(stamps)
+
     def _stored(self, layer: str, build) -> DataFrame:
         if not self.materialize:
             return build()
-        key = (self.spark.sparkContext.applicationId, self.root, layer)
+        key = (self.spark.sparkContext.applicationId, self.root, self._signature, layer)
         path = _LAYERS.get(key)
         if path is None:
             path = scratch_path(self.spark, f"shoptide-{layer}")
