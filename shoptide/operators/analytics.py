@@ -73,14 +73,15 @@ def page_transition_daily(pages: DataFrame) -> DataFrame:
 SESSION_BUCKET_MS = 60_000
 
 
-def sessions(pages: DataFrame, bucket_ms: int = SESSION_BUCKET_MS) -> DataFrame:
-    """One row per visit: every entry page starts a visit of its device that
-    runs until the device's next entry; inactivity never splits a visit.
-
-    Each page needs the latest entry at or before it.  That is found within
-    (device, time bucket) windows, and carried into a bucket from earlier
-    buckets through a per-bucket table (one row per active device-bucket),
-    so a device with a huge history is spread over many tasks.
+def session_pages(pages: DataFrame, bucket_ms: int = SESSION_BUCKET_MS) -> DataFrame:
+    """Page records with ``session``: the ``(ts_ms, msg_offset)`` of the latest
+    entry of the device at or before the page (records before a device's
+    first entry are dropped).
+
+    The latest entry is found within (device, time bucket) windows and
+    carried into a bucket from earlier buckets through a per-bucket table
+    (one row per active device-bucket), so a device with a huge history is
+    spread over many tasks.
     """
     key = F.struct("ts_ms", "msg_offset")
     rows = pages.select(
@@ -97,8 +98,14 @@ def sessions(pages: DataFrame, bucket_ms: int = SESSION_BUCKET_MS) -> DataFrame:
         Window.unboundedPreceding, 0
     )
     located = rows.withColumn("cur", F.max(entry_key).over(upto)).join(carry, ["mid", "bucket"], "inner")
-    located = located.withColumn("session", F.coalesce("cur", "carry_in")).where(F.col("session").isNotNull())
-    return located.groupBy("mid", "session").agg(
+    return located.withColumn("session", F.coalesce("cur", "carry_in")).where(F.col("session").isNotNull())
+
+
+def sessions(pages: DataFrame, bucket_ms: int = SESSION_BUCKET_MS) -> DataFrame:
+    """One row per visit: every entry page starts a visit of its device that
+    runs until the device's next entry; inactivity never splits a visit."""
+    key = F.struct("ts_ms", "msg_offset")
+    return session_pages(pages, bucket_ms).groupBy("mid", "session").agg(
         F.count(F.lit(1)).alias("pages"),
         F.sum("dur").cast("bigint").alias("dur_sum"),
         F.max("ts").alias("end_ts"),
@@ -113,6 +120,23 @@ def sessions(pages: DataFrame, bucket_ms: int = SESSION_BUCKET_MS) -> DataFrame:
     )
 
 
+FUNNEL_PAGES = ("good_detail", "cart", "trade", "payment")
+
+
+def session_funnel(pages: DataFrame) -> DataFrame:
+    """Per UTC day of the visit's start: visits, and visits that reached the
+    product-detail, cart, trade and payment pages (in any order)."""
+    per_visit = session_pages(pages).groupBy("mid", "session").agg(
+        *[F.max(F.col("page_id") == p).alias(p) for p in FUNNEL_PAGES]
+    )
+    day = F.to_date(F.timestamp_millis(F.col("session.ts_ms"))).alias("dt")
+    agg = per_visit.groupBy(day).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.count_if(F.coalesce(F.col(p), F.lit(False))).alias(f"{p}_sessions") for p in FUNNEL_PAGES],
+    )
+    return agg.withColumn("payment_rate", F.col("payment_sessions").cast("double") / F.col("sessions").cast("double"))
+
+
 # -- keywords ----------------------------------------------------------------
 
 
@@ -373,3 +397,17 @@ def payment_type_daily(payments: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("users"),
         F.sum("split_payment_amount").cast("decimal(38,2)").alias("amount"),
     ).select("dt", "payment_type_code", "payment_type_name", "lines", "orders", "users", "amount")
+
+
+def province_refund_rate(lines: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Per province and UTC day: order lines placed, refunds requested, and
+    refunds per placed line (null without lines)."""
+    placed = lines.select("province_id", F.to_date("order_create_time").alias("dt"),
+                          F.lit(1).alias("line"), F.lit(0).alias("refund"))
+    asked = refunds.select("province_id", F.col("date_id").alias("dt"), F.lit(0).alias("line"), F.lit(1).alias("refund"))
+    agg = placed.unionByName(asked).where(F.col("dt").isNotNull()).groupBy("dt", "province_id").agg(
+        F.sum("line").cast("bigint").alias("lines"), F.sum("refund").cast("bigint").alias("refunds")
+    )
+    return agg.withColumn(
+        "refund_rate", F.when(F.col("lines") > 0, F.col("refunds").cast("double") / F.col("lines").cast("double"))
+    )

@@ -305,6 +305,19 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
     return analytics.sessions(_wh(spark, root).pages)
 
 
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Visits per day and how many reached product detail, cart, trade and payment."""
+    return analytics.session_funnel(_wh(spark, root).pages)
+
+
+def province_refund_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Placed lines, refunds and refunds per line by province and day."""
+    from shoptide.operators.summaries import first_refunds
+
+    w = _wh(spark, root)
+    return analytics.province_refund_rate(w.lines, first_refunds(w.refunds))
+
+
 def page_transition_daily(spark: SparkSession, root: str) -> DataFrame:
     return analytics.page_transition_daily(_wh(spark, root).pages)
 
