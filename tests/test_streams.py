@@ -154,3 +154,17 @@ def test_user_flag_streams_match_batch_windows(spark, data_root, scratch):
     want = jobs.user_login_window_summary(spark, root)
     got = spark.read.parquet(f"{scratch}/login-out").select(*want.columns).collect()
     assert got and not diff(got, _closed_part(got, want.collect()))
+
+
+def test_order_wide_stream_replaces_padded_rows(spark, data_root, scratch):
+    from shoptide.plans.warehouse import Warehouse
+    from shoptide.streaming.orders import OrderWideStream
+
+    root = os.path.join(data_root, "sf0.01")
+    split_topic(f"{root}/db_changes.parquet", f"{scratch}/chg", 4)
+    wide = OrderWideStream(spark, f"{scratch}/wide", Warehouse(spark, root).dic, retention_seconds=40 * 86_400)
+    wide.run(file_topic_stream(spark, f"{scratch}/chg", files_per_trigger=1))
+    cols = ["order_detail_id", "header_offset", "activity_id", "coupon_id", "split_total_amount", "order_status"]
+    got = wide.current().select(*cols).collect()
+    want = jobs.order_wide_facts(spark, root).select(*cols).collect()
+    assert got and not diff(got, want)
