@@ -20,16 +20,19 @@ MAX_ROUNDS = 64
 
 
 def _relax(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """One round: minimum over own and neighbour labels, then one pointer
+    jump; ``moved`` marks nodes whose label went down."""
     nbr = edges.join(labels.select(F.col("node").alias("dst"), F.col("label").alias("nl")), "dst").select(
-        F.col("src").alias("node"), "nl"
-    )
-    best = labels.select("node", F.col("label").alias("nl")).unionByName(nbr).groupBy("node").agg(
-        F.min("nl").alias("label")
+        F.col("src").alias("node"), "nl", F.lit(None).cast("string").alias("own")
     )
+    own = labels.select("node", F.col("label").alias("nl"), F.col("label").alias("own"))
+    best = own.unionByName(nbr).groupBy("node").agg(F.min("nl").alias("label"), F.min("own").alias("old"))
     hop = best.alias("a").join(best.alias("b"), F.col("a.label") == F.col("b.node"), "left").select(
-        F.col("a.node").alias("node"), F.least(F.col("a.label"), F.col("b.label")).alias("label")
+        F.col("a.node").alias("node"),
+        F.least(F.col("a.label"), F.col("b.label")).alias("label"),
+        F.col("a.old").alias("old"),
     )
-    return hop
+    return hop.withColumn("moved", F.col("label") < F.col("old")).drop("old")
 
 
 def connected_components(edges: DataFrame, cut: Callable[[DataFrame, str], DataFrame],
@@ -46,10 +49,9 @@ def connected_components(edges: DataFrame, cut: Callable[[DataFrame, str], DataF
     labels = cut(labels, "labels-0")
     for i in range(1, max_rounds + 1):
         nxt = cut(_relax(both, labels), f"labels-{i}")
-        moved = nxt.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") < F.col("o.label"))
-        if moved.limit(1).count() == 0:
-            return nxt
-        labels = nxt
+        if nxt.where(F.col("moved")).limit(1).count() == 0:
+            return nxt.drop("moved")
+        labels = nxt.drop("moved")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
