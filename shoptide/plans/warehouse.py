@@ -58,20 +58,24 @@ class Warehouse:
 
     @cached_property
     def _signature(self) -> tuple:
-        """Modification times of the input tables (any Hadoop file system)."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        stamps = []
-        for t in TABLES:
-            path = jvm.org.apache.hadoop.fs.Path(self.path(t))
-            fs = path.getFileSystem(conf)
-            stamps.append(fs.getFileStatus(path).getModificationTime() if fs.exists(path) else None)
-        return tuple(stamps)
+        """Modification times of the input tables (any Hadoop file system);
+        empty where the file system cannot be asked."""
+        try:
+            jvm = self.spark.sparkContext._jvm
+            conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+            stamps = []
+            for t in TABLES:
+                path = jvm.org.apache.hadoop.fs.Path(self.path(t))
+                fs = path.getFileSystem(conf)
+                stamps.append(fs.getFileStatus(path).getModificationTime() if fs.exists(path) else None)
+            return tuple(stamps)
+        except Exception:
+            return ()
 
     def _stored(self, layer: str, build) -> DataFrame:
         if not self.materialize:
             return build()
-        key = (self.spark.sparkContext.applicationId, self.root, self._signature, layer)
+        key = (self.spark.conf.get("spark.app.id", ""), self.root, self._signature, layer)
         path = _LAYERS.get(key)
         if path is None:
             path = scratch_path(self.spark, f"shoptide-{layer}")

@@ -30,9 +30,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     be set by the deployment (``spark.checkpoint.dir``); nothing here falls
     back to a machine-local folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for "
@@ -46,8 +44,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The context's checkpoint folder, where the context is reachable."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def has_checkpoint_root(spark: SparkSession) -> bool:
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or _context_checkpoint_dir(spark))
 
 
 def work_path(spark: SparkSession, name: str) -> str:
