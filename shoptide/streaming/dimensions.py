@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shoptide.operators.dimensions import current_rules, dimension_table, routed_cells
 from shoptide.sources import changes as chg
-from shoptide.streaming.ingest import _unseen
+from shoptide.streaming.ingest import unseen_messages
 from shoptide.streaming.store import ForeachBatchJob
 
 CELL_SCHEMA = "sink_table string, pk string, column_name string, value string, ts timestamp, source_rank int, msg_offset bigint"
@@ -40,13 +40,13 @@ class DimensionSyncStream(ForeachBatchJob):
         st = self.store
         if "source" in batch.columns:
             parts = [
-                chg.parse_changes(_unseen(st, batch.where(F.col("source") == src).drop("source"), batch_id,
+                chg.parse_changes(unseen_messages(st, batch.where(F.col("source") == src).drop("source"), batch_id,
                                           f"seen_{src}"), src)
                 for src in (chg.SNAPSHOT, chg.CHANGES)
             ]
             parsed = parts[0].unionByName(parts[1])
         else:
-            parsed = chg.parse_changes(_unseen(st, batch, batch_id), self.source)
+            parsed = chg.parse_changes(unseen_messages(st, batch, batch_id), self.source)
         cells = routed_cells(chg.usable(parsed), self._rules())
         previous = st.read("state", CELL_SCHEMA, before=batch_id)
         last = previous.agg(F.max("batch")).first()[0]

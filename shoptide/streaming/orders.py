@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shoptide.operators.facts import ORDER_COLUMNS, WIDE_COLUMNS, order_versions, order_wide
 from shoptide.sources import changes as chg
 from shoptide.sources.sinks import UpsertTable
-from shoptide.streaming.ingest import _unseen
+from shoptide.streaming.ingest import unseen_messages
 from shoptide.streaming.store import ForeachBatchJob
 
 
@@ -33,7 +33,7 @@ class OrderStateStream(ForeachBatchJob):
         self.orders = UpsertTable(spark, f"{self.root}/orders", ["order_id"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        changes = chg.usable(chg.parse_changes(_unseen(self.store, batch, batch_id), chg.CHANGES))
+        changes = chg.usable(chg.parse_changes(unseen_messages(self.store, batch, batch_id), chg.CHANGES))
         self.orders.write_batch(order_versions(changes), batch_id, "version", "deleted")
 
     def current(self) -> DataFrame:
@@ -53,7 +53,7 @@ class OrderWideStream(ForeachBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         st = self.store
-        fresh = chg.usable(chg.parse_changes(_unseen(st, batch, batch_id), chg.CHANGES)).where(
+        fresh = chg.usable(chg.parse_changes(unseen_messages(st, batch, batch_id), chg.CHANGES)).where(
             (F.col("database") == chg.SHOP_DATABASE) & F.col("table_name").isin(*ORDER_TABLES)
         )
         st.write("changes", fresh, batch_id, partition_by=("table_name",))
