@@ -3,7 +3,8 @@ partitioned by ``dt``.
 
 Each report is computed once for all days (its grouping gains ``dt``) rather
 than once per day, so the backfill is one job per report whatever the number
-of days; writes replace only the days present.
+of days.  Each run writes a new version of every report table; readers take
+the newest (``read_table``).
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoptide.operators import reports as rp
 from shoptide.plans.warehouse import Warehouse
-from shoptide.sources.sinks import summary_sink
+from shoptide.sources.sinks import read_table, summary_sink
 
 PARALLEL_WRITES = 4
 
@@ -68,7 +69,7 @@ def backfill(warehouse: Warehouse, out: str, names=None) -> DataFrame:
         list(pool.map(lambda n: summary_sink(all_days(warehouse, n), f"{out}/{n}", one_file_per_day=True), names))
     spark = warehouse.spark
     counts = [
-        spark.read.parquet(f"{out}/{name}").groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))
+        read_table(spark, f"{out}/{name}").groupBy("dt").agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("report"), "dt", "rows")
         for name in names
     ]

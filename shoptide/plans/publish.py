@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoptide.operators import facts as fx
 from shoptide.plans.warehouse import Warehouse
-from shoptide.sources.sinks import summary_sink, topic_sink
+from shoptide.sources.sinks import read_table, summary_sink, topic_sink
 
 # Fact topic → warehouse attribute holding it.
 FACT_TOPICS = {
@@ -50,6 +50,6 @@ def publish(warehouse: Warehouse, out: str) -> DataFrame:
                       .select(F.lit(f"topics/{topic}").alias("table"), "rows"))
     for name in SUMMARIES:
         summary_sink(getattr(warehouse, name), f"{out}/summaries/{name}")
-        counts.append(spark.read.parquet(f"{out}/summaries/{name}").agg(F.count(F.lit(1)).alias("rows"))
+        counts.append(read_table(spark, f"{out}/summaries/{name}").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(f"summaries/{name}").alias("table"), "rows"))
     return reduce(DataFrame.unionByName, counts)

@@ -36,4 +36,4 @@ def test_backfill_writes_every_report(spark, data_root, scratch):
     out = f"{scratch}/reports"
     written = jobs.daily_report_backfill(spark, os.path.join(data_root, "sf0.001"), out)
     assert {r["report"] for r in written.collect()} == set(REPORTS)
-    assert os.path.isdir(f"{out}/channel_uv")
+    assert any(n.startswith("version=") for n in os.listdir(f"{out}/channel_uv"))

@@ -51,10 +51,10 @@ def test_change_scan_reads_only_needed_columns(spark, lazy_root):
 
 def test_report_day_filter_prunes_partitions(spark, lazy_root, scratch):
     from shoptide.operators import reports
-    from shoptide.sources.sinks import summary_sink
+    from shoptide.sources.sinks import read_table, summary_sink
 
     w = Warehouse(spark, lazy_root, materialize=False)
     summary_sink(w.province_windows, f"{scratch}/province")
-    stored = spark.read.parquet(f"{scratch}/province")
+    stored = read_table(spark, f"{scratch}/province")
     plan = plan_of(reports.province_order_amount(stored, "2024-05-10"))
     assert "PartitionFilters: [isnotnull(dt" in plan and "2024-05-10" in plan

@@ -168,3 +168,15 @@ def test_order_wide_stream_replaces_padded_rows(spark, data_root, scratch):
     got = wide.current().select(*cols).collect()
     want = jobs.order_wide_facts(spark, root).select(*cols).collect()
     assert got and not diff(got, want)
+
+
+def test_replayed_batch_supersedes_without_overwriting(spark, scratch):
+    from shoptide.streaming.store import BatchStore
+
+    store = BatchStore(spark, f"{scratch}/store")
+    store.write("t", spark.createDataFrame([(1,)], "x int"), 0)
+    store.write("t", spark.createDataFrame([(2,)], "x int"), 1)
+    store.write("t", spark.createDataFrame([(3,)], "x int"), 1)
+    assert sorted(r["x"] for r in store.read("t").collect()) == [1, 3]
+    assert sorted(r["x"] for r in store.read("t", before=1).collect()) == [1]
+    assert len(os.listdir(f"{scratch}/store/t/batch=1")) == 2
