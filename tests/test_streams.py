@@ -180,3 +180,33 @@ def test_replayed_batch_supersedes_without_overwriting(spark, scratch):
     assert sorted(r["x"] for r in store.read("t").collect()) == [1, 3]
     assert sorted(r["x"] for r in store.read("t", before=1).collect()) == [1]
     assert len(os.listdir(f"{scratch}/store/t/batch=1")) == 2
+
+
+def test_more_summary_streams_match_batch_windows(spark, data_root, scratch):
+    from shoptide.plans.warehouse import Warehouse
+    from shoptide.streaming import summaries as ss
+    from shoptide.streaming.users import run_to_table
+
+    root = os.path.join(data_root, "sf0.01")
+    w = Warehouse(spark, root)
+
+    def run(name, df, fn, *extra):
+        df.write.parquet(f"{scratch}/{name}")
+        stream = spark.readStream.schema(df.schema).parquet(f"{scratch}/{name}")
+        run_to_table(fn(stream, *extra), f"{scratch}/{name}-out", f"{scratch}/{name}-ck")
+        return spark.read.parquet(f"{scratch}/{name}-out")
+
+    got = run("tokens", w.tokens, ss.keyword_window_stream)
+    want = jobs.keyword_window_summary(spark, root)
+    rows = got.select(*want.columns).collect()
+    assert rows and not diff(rows, _closed_part(rows, want.collect()))
+
+    got = run("carts", w.cart_adds, ss.cart_add_uu_window_stream)
+    want = jobs.cart_add_uu_window_summary(spark, root)
+    rows = got.select(*want.columns).collect()
+    assert rows and not diff(rows, _closed_part(rows, want.collect()))
+
+    got = run("refunds", w.refunds, ss.refund_window_stream, w.skus)
+    want = jobs.refund_window_summary(spark, root)
+    rows = got.select(*want.columns).collect()
+    assert rows and not diff(rows, _closed_part(rows, want.collect()))
