@@ -210,3 +210,30 @@ def test_more_summary_streams_match_batch_windows(spark, data_root, scratch):
     want = jobs.refund_window_summary(spark, root)
     rows = got.select(*want.columns).collect()
     assert rows and not diff(rows, _closed_part(rows, want.collect()))
+
+
+def test_remaining_summary_streams_match_batch_windows(spark, data_root, scratch):
+    from shoptide.plans.warehouse import Warehouse
+    from shoptide.streaming import summaries as ss
+    from shoptide.streaming.users import run_to_table
+
+    root = os.path.join(data_root, "sf0.01")
+    w = Warehouse(spark, root)
+
+    def run(name, df, fn, *extra):
+        df.write.parquet(f"{scratch}/{name}")
+        stream = spark.readStream.schema(df.schema).parquet(f"{scratch}/{name}")
+        run_to_table(fn(stream, *extra), f"{scratch}/{name}-out", f"{scratch}/{name}-ck")
+        return spark.read.parquet(f"{scratch}/{name}-out")
+
+    cases = [
+        ("regs", w.registrations, ss.register_window_stream, (), jobs.register_window_summary),
+        ("pages", w.pages.select("mid", "ts", "msg_offset", "page"), ss.home_detail_window_stream, (),
+         jobs.home_detail_window_summary),
+        ("lines", w.lines, ss.spu_window_stream, (w.skus,), jobs.spu_order_window_summary),
+    ]
+    for name, df, fn, extra, batch_job in cases:
+        got = run(name, df, fn, *extra)
+        want = batch_job(spark, root)
+        rows = got.select(*want.columns).collect()
+        assert rows and not diff(rows, _closed_part(rows, want.collect())), name
