@@ -198,3 +198,12 @@ def test_brand_alignment_names_and_null_keys(spark, scratch):
     assert jobs.trade_total(spark, root, "2024-05-11").count() == 0
     funnel = rows(jobs.funnel_uv(spark, root, "2024-05-11"), "page_id", "uv_ct")
     assert [v for _, v in funnel] == [0, 0, 0, 0, 0]
+
+
+def test_full_outer_alignment_matches_null_keys(spark):
+    from shoptide.operators.joins import full_outer_on
+
+    orders = spark.createDataFrame([(None, 3), ("a", 1)], "k string, orders int")
+    refunds = spark.createDataFrame([(None, 2), ("b", 5)], "k string, refunds int")
+    got = rows(full_outer_on(orders, refunds, ["k"]), "k", "orders", "refunds")
+    assert got == [("a", 1, None), ("b", None, 5), (None, 3, 2)]
