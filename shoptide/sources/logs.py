@@ -43,10 +43,6 @@ def _kind_of(path: str) -> Column:
     return F.expr(f"schema_of_variant(variant_get(_v, '{path}'))")
 
 
-def _is_object(path: str) -> Column:
-    return F.coalesce(_kind_of(path).startswith("OBJECT"), F.lit(False))
-
-
 def _struct_type(fields) -> str:
     return "struct<" + ",".join(f"{name}:{typ}" for name, typ in fields) + ">"
 
@@ -81,17 +77,24 @@ def parse_log(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
     mid_is_text = F.coalesce(_kind_of("$.common.mid") == "STRING", F.lit(False))
     ts_is_int = F.coalesce(_kind_of("$.ts").isin(*INTEGRAL), F.lit(False))
-    has_start = _is_object("$.start")
-    has_page = _is_object("$.page")
+    # The lenient struct cast yields a struct exactly when the field holds a
+    # JSON object (null for absent, JSON null, arrays and scalars), so it
+    # doubles as the object test for start, page and err.
+    typed = parsed.select(
+        "msg_offset", "value", *keep, "_v",
+        F.expr(f"try_variant_get(_v, '$', '{RECORD_TYPE}')").alias("_r"),
+    )
+    has_start = F.col("_r.start").isNotNull()
+    has_page = F.col("_r.page").isNotNull()
     valid = F.col("_v").isNotNull() & mid_is_text & ts_is_int & (has_start | has_page)
-    out = parsed.select(
+    out = typed.select(
         "msg_offset",
         "value",
         *keep,
         valid.alias("valid"),
         has_start.alias("_has_start"),
-        _is_object("$.err").alias("_has_err"),
-        F.expr(f"try_variant_get(_v, '$', '{RECORD_TYPE}')").alias("_r"),
+        F.col("_r.err").isNotNull().alias("_has_err"),
+        "_r",
     )
     valid_col = F.col("valid")
     is_start = valid_col & F.col("_has_start")
