@@ -39,6 +39,8 @@ def _keep(c: Column) -> Column:
 def parse_changes(messages: DataFrame, source: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Parse change messages of one source ('changes' or 'snapshot').
 
+    ``data`` must be an object: the map cast yields a map for objects only.
+
     Columns: ``source``, ``msg_offset``, ``ok``, ``database``,
     ``table_name``, ``type``, ``ts`` (timestamp), ``data``, ``old`` and the
     raw ``value`` (for the quarantine table).  Unusable rows keep only
@@ -52,7 +54,6 @@ def parse_changes(messages: DataFrame, source: str, keep: tuple[str, ...] = ())
         & _is_text("$.table")
         & _is_text("$.type")
         & F.coalesce(_kind_of("$.ts").isin(*INTEGRAL), F.lit(False))
-        & F.coalesce(_kind_of("$.data").startswith("OBJECT"), F.lit(False))
         & data.isNotNull()
     )
     p = p.select("msg_offset", "value", *keep, "_v", ok.alias("ok"))
