@@ -318,6 +318,16 @@ def province_refund_rate(spark: SparkSession, root: str) -> DataFrame:
     return analytics.province_refund_rate(w.lines, first_refunds(w.refunds))
 
 
+def keyword_order_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Search keywords per day, and how many of those searches were followed
+    by an order of the same user within a day."""
+    from shoptide.operators.keywords import search_pages
+
+    w = _wh(spark, root)
+    orders = w.placed.select("user_id", "order_id", "order_create_time").distinct()
+    return analytics.keyword_order_attribution(w.tokens, search_pages(w.pages), orders)
+
+
 def page_transition_daily(spark: SparkSession, root: str) -> DataFrame:
     return analytics.page_transition_daily(_wh(spark, root).pages)
 

@@ -207,3 +207,18 @@ def test_full_outer_alignment_matches_null_keys(spark):
     refunds = spark.createDataFrame([(None, 2), ("b", 5)], "k string, refunds int")
     got = rows(full_outer_on(orders, refunds, ["k"]), "k", "orders", "refunds")
     assert got == [("a", 1, None), ("b", None, 5), (None, 3, 2)]
+
+
+def test_search_followed_by_order_within_a_day(spark):
+    from shoptide.operators.analytics import searches_followed_by_order
+
+    day = 86_400_000
+    base = 1_714_550_000_000  # a search time; the cases sit around bucket edges
+    searches = spark.createDataFrame(
+        [(1, "u", base), (2, "u", base + 10), (3, "v", base), (4, "w", base), (5, None, base)],
+        "msg_offset long, uid string, ts_ms long")
+    orders = spark.createDataFrame(
+        [("u", base + 10 + day), ("v", base + day + 1), ("w", base - 1), ("w", base)],
+        "user_id string, t long").selectExpr("user_id", "timestamp_millis(t) AS order_create_time")
+    got = rows(searches_followed_by_order(searches, orders), "msg_offset", "ordered")
+    assert got == [(1, False), (2, True), (3, False), (4, True)]
