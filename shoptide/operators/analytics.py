@@ -15,7 +15,7 @@ from shoptide.functions.time import text_to_ts, window_end, window_start
 from shoptide.operators.dimensions import union_all
 from shoptide.operators.joins import interval_join
 from shoptide.sources import changes as chg
-from shoptide.sources.logs import parse_log
+from shoptide.sources.logs import log_validity
 
 # -- log streams per day -----------------------------------------------------
 
@@ -188,7 +188,7 @@ def dirty_message_report(app_log: DataFrame, log_kept: DataFrame, db_changes: Da
     ``log_kept`` and ``changes_kept`` are the de-duplicated topics with
     ``arrival_ts`` and ``present`` per kept message.
     """
-    log_raw = parse_log(app_log, ("arrival_ts",)).select("arrival_ts", "value", F.col("valid").alias("good"))
+    log_raw = log_validity(app_log, ("arrival_ts", "value")).select("arrival_ts", "value", F.col("valid").alias("good"))
     change_raw = chg.parse_changes(db_changes, chg.CHANGES, ("arrival_ts",)).select(
         "arrival_ts", "value", F.col("ok").alias("good"))
     return _quality(log_raw, log_kept, "log", "good").unionByName(

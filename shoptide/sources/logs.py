@@ -117,6 +117,21 @@ def parse_log(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def _is_object(path: str) -> Column:
+    """A cheap object test: a one-field struct cast is non-null for objects only."""
+    return F.expr(f"try_variant_get(_v, '{path}', 'struct<page_id:string>')").isNotNull()
+
+
+def log_validity(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Only the validity of each message (``valid``), without typing the
+    record — for quality counts over raw topics."""
+    parsed = messages.select(*keep, F.expr("try_parse_json(value)").alias("_v"))
+    mid_is_text = F.coalesce(_kind_of("$.common.mid") == "STRING", F.lit(False))
+    ts_is_int = F.coalesce(_kind_of("$.ts").isin(*INTEGRAL), F.lit(False))
+    valid = F.col("_v").isNotNull() & mid_is_text & ts_is_int & (_is_object("$.start") | _is_object("$.page"))
+    return parsed.select(*keep, F.coalesce(valid, F.lit(False)).alias("valid"))
+
+
 def log_messages(raw: DataFrame) -> DataFrame:
     """Distinct log messages, parsed (valid and dirty alike), with the
     arrival time of the kept copy."""
