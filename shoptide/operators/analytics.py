@@ -416,42 +416,62 @@ def province_refund_rate(lines: DataFrame, refunds: DataFrame) -> DataFrame:
 DAY_MS = 86_400_000
 
 
-def searches_followed_by_order(search_pages: DataFrame, orders: DataFrame, within_ms: int = DAY_MS) -> DataFrame:
-    """Per search page view: ``ordered`` when the same user placed an order at
+def searches_followed_by(search_pages: DataFrame, events: DataFrame, user: str, time: str,
+                         within_ms: int) -> DataFrame:
+    """Per search page view: ``followed`` when the same user has an event at
     or after the search and at most ``within_ms`` later.
 
-    Each user's searches and orders are bucketed by ``within_ms``; within a
-    bucket a window finds the first order at or after each search, and the
-    next bucket's first order (one row per user and bucket) covers the rest.
-    No search is paired with every order of its user.
+    Each user's searches and events are bucketed by ``within_ms``; within a
+    bucket a window finds the first event at or after each search, and the
+    next bucket's first event (one row per user and bucket) covers the rest.
+    No search is paired with every event of its user.
     """
     s = search_pages.where(F.col("uid").isNotNull()).select(
         "msg_offset", F.col("uid").alias("user"), "ts_ms", F.lit(0).alias("kind")
     )
-    o = orders.where(F.col("user_id").isNotNull() & F.col("order_create_time").isNotNull()).select(
-        F.lit(None).cast("bigint").alias("msg_offset"), F.col("user_id").alias("user"),
-        F.unix_millis("order_create_time").alias("ts_ms"), F.lit(1).alias("kind"),
+    o = events.where(F.col(user).isNotNull() & F.col(time).isNotNull()).select(
+        F.lit(None).cast("bigint").alias("msg_offset"), F.col(user).cast("string").alias("user"),
+        F.unix_millis(time).alias("ts_ms"), F.lit(1).alias("kind"),
     )
     both = s.unionByName(o).withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(within_ms)))
     after = Window.partitionBy("user", "bucket").orderBy("ts_ms", "kind").rowsBetween(0, Window.unboundedFollowing)
-    located = both.withColumn("next_order", F.min(F.when(F.col("kind") == 1, F.col("ts_ms"))).over(after))
+    located = both.withColumn("next_event", F.min(F.when(F.col("kind") == 1, F.col("ts_ms"))).over(after))
     firsts = o.withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(within_ms)) - 1).groupBy("user", "bucket").agg(
-        F.min("ts_ms").alias("next_bucket_order")
+        F.min("ts_ms").alias("next_bucket_event")
     )
     searches = located.where(F.col("kind") == 0).join(firsts, ["user", "bucket"], "left")
-    nxt = F.coalesce("next_order", "next_bucket_order")
+    nxt = F.coalesce("next_event", "next_bucket_event")
     return searches.select(
-        "msg_offset", (nxt.isNotNull() & (nxt - F.col("ts_ms") <= F.lit(within_ms))).alias("ordered")
+        "msg_offset", (nxt.isNotNull() & (nxt - F.col("ts_ms") <= F.lit(within_ms))).alias("followed")
     )
 
 
-def keyword_order_attribution(tokens: DataFrame, search_pages: DataFrame, orders: DataFrame) -> DataFrame:
-    """Per UTC day and keyword: searches and those followed within a day by
-    an order of the same user, with the conversion rate."""
-    flags = searches_followed_by_order(search_pages, orders)
+def searches_followed_by_order(search_pages: DataFrame, orders: DataFrame, within_ms: int = DAY_MS) -> DataFrame:
+    """Per search page view: ``ordered`` when the same user placed an order at
+    or after the search and at most ``within_ms`` later."""
+    flags = searches_followed_by(search_pages, orders, "user_id", "order_create_time", within_ms)
+    return flags.withColumnRenamed("followed", "ordered")
+
+
+def _attribution(tokens: DataFrame, flags: DataFrame, hits: str, rate: str) -> DataFrame:
     rows = tokens.join(flags, "msg_offset", "left")
     agg = rows.groupBy(F.to_date("ts").alias("dt"), "keyword").agg(
         F.count(F.lit(1)).alias("searches"),
-        F.count_if(F.coalesce(F.col("ordered"), F.lit(False))).alias("ordered_searches"),
+        F.count_if(F.coalesce(F.col("followed"), F.lit(False))).alias(hits),
     )
-    return agg.withColumn("conversion", F.col("ordered_searches").cast("double") / F.col("searches").cast("double"))
+    return agg.withColumn(rate, F.col(hits).cast("double") / F.col("searches").cast("double"))
+
+
+def keyword_cart_attribution(tokens: DataFrame, search_pages: DataFrame, cart_adds: DataFrame,
+                             within_ms: int = 3_600_000) -> DataFrame:
+    """Per UTC day and keyword: searches and those followed within an hour by
+    a cart addition of the same user."""
+    flags = searches_followed_by(search_pages, cart_adds, "user_id", "add_time", within_ms)
+    return _attribution(tokens, flags, "carted_searches", "cart_rate")
+
+
+def keyword_order_attribution(tokens: DataFrame, search_pages: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per UTC day and keyword: searches and those followed within a day by
+    an order of the same user, with the conversion rate."""
+    flags = searches_followed_by(search_pages, orders, "user_id", "order_create_time", DAY_MS)
+    return _attribution(tokens, flags, "ordered_searches", "conversion")

@@ -328,6 +328,15 @@ def keyword_order_attribution(spark: SparkSession, root: str) -> DataFrame:
     return analytics.keyword_order_attribution(w.tokens, search_pages(w.pages), orders)
 
 
+def keyword_cart_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Search keywords per day, and how many of those searches were followed
+    by a cart addition of the same user within an hour."""
+    from shoptide.operators.keywords import search_pages
+
+    w = _wh(spark, root)
+    return analytics.keyword_cart_attribution(w.tokens, search_pages(w.pages), w.cart_adds)
+
+
 def page_transition_daily(spark: SparkSession, root: str) -> DataFrame:
     return analytics.page_transition_daily(_wh(spark, root).pages)
 
