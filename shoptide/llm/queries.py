@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.llm import bpe, chats, neighbours, packing, quality, secrets, toxicity
+from shoptide.llm import bpe, chats, neighbours, packing, personal, quality, secrets, toxicity
 from shoptide.llm.tables import table
 
 
@@ -91,3 +91,9 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation that is not the beginning of another, rendered for training."""
     return chats.format_chats(table(spark, folder, "conversations"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Emails, IP addresses, card and phone numbers in every document."""
+    docs = table(spark, folder, "documents")
+    return _found_spans(personal.find_personal_data(docs, personal.fit(docs)), personal.KINDS)
