@@ -267,3 +267,16 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY, text_col:
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+
+
+def without_near_copies(docs: DataFrame, similarity: float = SIMILARITY, text_col: str = "text",
+                        id_col: str = "doc_id") -> DataFrame:
+    """``docs`` with one document of each class: the one with the smallest id.
+
+    A row repeated in full stays once.  Documents without an id, and documents
+    without words, stay.  All columns pass unchanged.
+    """
+    groups = near_copy_groups(docs, similarity, text_col, id_col)
+    first = groups.filter("doc_id = class_id").select(F.col("doc_id").alias(id_col)).distinct()
+    known = docs.join(first, id_col).select(*docs.columns, F.md5(text_col).alias("_copy"))
+    return known.dropDuplicates([id_col, "_copy"]).drop("_copy").union(docs.filter(F.col(id_col).isNull()))

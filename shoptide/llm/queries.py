@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.llm import bpe, chats, neighbours, packing, personal, quality, secrets, toxicity
+from shoptide.llm import (
+    bpe, chats, near_copies, neighbours, packing, personal, quality, repeats, secrets, toxicity,
+)
 from shoptide.llm.tables import table
 
 
@@ -97,3 +99,16 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Emails, IP addresses, card and phone numbers in every document."""
     docs = table(spark, folder, "documents")
     return _found_spans(personal.find_personal_data(docs, personal.fit(docs)), personal.KINDS)
+
+
+def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-copy class and number of links of every document."""
+    return near_copies.near_copy_groups(table(spark, folder, "documents"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document once passages that occur elsewhere are removed."""
+    report = repeats.repeat_report(table(spark, folder, "documents"))
+    return report.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
