@@ -51,7 +51,7 @@ class Shingles:
         if len(self._known) > KEPT_WORDS:
             self._known.clear()
         known = self._known
-        for word in set(words) - known.keys():
+        for word in set(words).difference(known):
             known[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
         hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
         size = min(self._size, len(words))

@@ -18,7 +18,7 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     key = np.zeros(n, np.uint64)
     for i in range(7):
         key = (key << np.uint64(9)) | padded[i:i + n]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     # A rank is the last place of the group, so a split group keeps its highest rank.
     ends = np.append(np.flatnonzero(np.diff(key[order]) != 0), n - 1)
     rank = np.empty(n, np.int64)
@@ -33,7 +33,7 @@ def suffix_array(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         beyond = suffixes + depth
         following = np.where(beyond < n, rank[np.minimum(beyond, n - 1)], -1)
         group = rank[suffixes]
-        again = np.lexsort((following, group))
+        again = np.argsort(group * (n + 1) + following)
         suffixes, group, following = suffixes[again], group[again], following[again]
         order[open_places] = suffixes
         last = np.append((np.diff(group) != 0) | (np.diff(following) != 0), True)

@@ -73,7 +73,7 @@ class ToxicityModel:
         """Log-odds contribution of each word."""
         if len(self._known) > KEPT_WORDS:
             self._known.clear()
-        new = list(set(words) - self._known.keys())
+        new = list(set(words).difference(self._known))
         if new:
             buckets, owners = gram_buckets(new)
             counts = np.bincount(owners, minlength=len(new))

@@ -43,7 +43,7 @@ class WordEncoder:
         parts = [self._parts(text or "") for text in texts]
         known = self._known
         known.update({i: np.array([i], "<u4").tobytes() for i in self._specials.values()})
-        new = list({word for words in parts for word in words} - known.keys())
+        new = list({word for words in parts for word in words}.difference(known))
         for word, ids in zip(new, self._encode(new), strict=True):
             known[word] = np.array(ids, "<u4").tobytes()
         out = [b"".join(map(known.__getitem__, words)) for words in parts]
