@@ -28,6 +28,8 @@ from shoptide.llm.words import WordEncoder
 
 #: Pairs of tokens whose compatibility is remembered per worker.
 KEPT_PAIRS = 500_000
+#: Pieces of words whose ids are remembered per worker.
+KEPT_PIECES = 200_000
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -140,11 +142,24 @@ def encoder(file: str) -> WordEncoder:
     """The encoder of a tokenizer file's text; its own rules normalise and split words."""
     rules, model = Tokenizer.from_str(file), json.loads(file)["model"]
     merges = Merges(model["vocab"], model["merges"], model.get("end_of_word_suffix") or "")
+    known: dict[str, list[int]] = {}
 
     def encode(words: list[str]) -> Iterator[list[int]]:
+        if len(known) > KEPT_PIECES:
+            known.clear()
         for word in words:
-            pieces = rules.pre_tokenizer.pre_tokenize_str(rules.normalizer.normalize_str(word))
-            yield [i for piece, _ in pieces for i in merges.encode(piece)]
+            # A run of letters is one piece under every word-level rule.
+            if word.isascii() and word.isalpha():
+                pieces = [word.lower()]
+            else:
+                split = rules.pre_tokenizer.pre_tokenize_str(rules.normalizer.normalize_str(word))
+                pieces = [piece for piece, _ in split]
+            ids: list[int] = []
+            for piece in pieces:
+                if piece not in known:
+                    known[piece] = merges.encode(piece)
+                ids += known[piece]
+            yield ids
 
     return WordEncoder(encode, specials(rules))
 
