@@ -20,20 +20,20 @@ from pyspark.sql import functions as F
 OTHER_RUN = r"[\p{L}\p{N}&&[^\p{IsHan}]]+"
 HAN_CHAR = r"\p{IsHan}"
 
-# A word list larger than this is not a dictionary but data; it would make
-# the pattern itself unbounded.
-MAX_DICTIONARY_WORDS = 100_000
-
 
 def _quote(word: str) -> str:
     return r"\Q" + word.replace(r"\E", r"\E\\E\Q") + r"\E"
 
 
 def token_pattern(words: Iterable[str]) -> str:
-    """The tokenising pattern for a word list (longest words tried first)."""
-    uniq = sorted({w.lower() for w in words if w}, key=lambda w: (-len(w), w))
-    if len(uniq) > MAX_DICTIONARY_WORDS:
-        raise ValueError(f"word list of {len(uniq)} entries exceeds {MAX_DICTIONARY_WORDS}")
+    """The tokenising pattern for a word list (longest words tried first).
+
+    Only Han runs are cut by the list, so a word with an ASCII letter or digit is
+    left out: it would cut longer words that contain it.
+    """
+    uniq = sorted(
+        {w.lower() for w in words if w and not any(c.isascii() for c in w)}, key=lambda w: (-len(w), w)
+    )
     parts = [_quote(w) for w in uniq] + [HAN_CHAR, OTHER_RUN]
     return "(?:" + "|".join(parts) + ")"
 

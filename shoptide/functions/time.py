@@ -16,12 +16,28 @@ TEXT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 WINDOW_MS = 10_000
 
 
+#: Epoch seconds of the years 1 to 9999; other numbers are not times.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def is_epoch_ms(col: Column) -> Column:
+    return col.between(F.lit(FIRST_SECOND * 1000), F.lit(LAST_SECOND * 1000 + 999))
+
+
+def is_epoch_s(col: Column) -> Column:
+    return col.between(F.lit(FIRST_SECOND), F.lit(LAST_SECOND))
+
+
 def epoch_ms_to_ts(col: Column | str) -> Column:
-    return F.timestamp_millis(F.col(col) if isinstance(col, str) else col)
+    """The time of epoch milliseconds; null for a number that is no time."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_millis(F.when(is_epoch_ms(c), c))
 
 
 def epoch_s_to_ts(col: Column | str) -> Column:
-    return F.timestamp_seconds(F.col(col) if isinstance(col, str) else col)
+    """The time of epoch seconds; null for a number that is no time."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.timestamp_seconds(F.when(is_epoch_s(c), c))
 
 
 def text_to_ts(col: Column | str) -> Column:

@@ -226,7 +226,7 @@ def coupon_lifecycle(gets: DataFrame, orders: DataFrame, pays: DataFrame) -> Dat
     got = gets.groupBy("coupon_use_id").agg(
         F.min_by(F.struct("coupon_id", "user_id", "get_time"), F.struct("get_time", "coupon_id")).alias("g")
     ).select("coupon_use_id", "g.*")
-    used = orders.groupBy("coupon_use_id").agg(
+    used = orders.where(F.col("order_time").isNotNull()).groupBy("coupon_use_id").agg(
         F.min_by(F.struct("order_time", "order_id"), F.struct("order_time", "msg_offset")).alias("o")
     ).select("coupon_use_id", "o.order_time", "o.order_id")
     paid = pays.groupBy("coupon_use_id").agg(F.min("payment_time").alias("payment_time"))
@@ -434,7 +434,10 @@ def searches_followed_by(search_pages: DataFrame, events: DataFrame, user: str,
         F.unix_millis(time).alias("ts_ms"), F.lit(1).alias("kind"),
     )
     both = s.unionByName(o).withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(within_ms)))
-    after = Window.partitionBy("user", "bucket").orderBy("ts_ms", "kind").rowsBetween(0, Window.unboundedFollowing)
+    # Latest first, so that the minimum runs along instead of being taken anew for each row.
+    after = Window.partitionBy("user", "bucket").orderBy(F.desc("ts_ms"), F.desc("kind")).rowsBetween(
+        Window.unboundedPreceding, 0
+    )
     located = both.withColumn("next_event", F.min(F.when(F.col("kind") == 1, F.col("ts_ms"))).over(after))
     firsts = o.withColumn("bucket", F.floor(F.col("ts_ms") / F.lit(within_ms)) - 1).groupBy("user", "bucket").agg(
         F.min("ts_ms").alias("next_bucket_event")
@@ -454,7 +457,8 @@ def searches_followed_by_order(search_pages: DataFrame, orders: DataFrame, withi
 
 
 def _attribution(tokens: DataFrame, flags: DataFrame, hits: str, rate: str) -> DataFrame:
-    rows = tokens.join(flags, "msg_offset", "left")
+    # A search counts once for a keyword, however often its text repeats it.
+    rows = tokens.select("msg_offset", "ts", "keyword").distinct().join(flags, "msg_offset", "left")
     agg = rows.groupBy(F.to_date("ts").alias("dt"), "keyword").agg(
         F.count(F.lit(1)).alias("searches"),
         F.count_if(F.coalesce(F.col("followed"), F.lit(False))).alias(hits),

@@ -9,7 +9,7 @@ times are UTC timestamps.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.money import to_int, to_money
@@ -157,13 +157,15 @@ def latest_lines(placed: DataFrame) -> DataFrame:
 
 
 def payments(changes: DataFrame, placed: DataFrame, dic: DataFrame) -> DataFrame:
-    """Successful payment changes joined to the placed lines of their order."""
+    """Successful payment changes joined to the placed lines of their order, with
+    the payment message's offset."""
     pay = table_changes(change_facts(changes), "payment_info", ["update"]).where(
         (d("payment_status") == "1602") & changed_from_value("payment_status")
     ).select(
         d("order_id").alias("order_id"),
         d("payment_type").alias("payment_type_code"),
         text_to_ts(d("callback_time")).alias("callback_time"),
+        "msg_offset",
     )
     pay = lookup_inner(pay, dic, "payment_type_code", "payment_type_name")
     lines = placed.select(
@@ -174,12 +176,13 @@ def payments(changes: DataFrame, placed: DataFrame, dic: DataFrame) -> DataFrame
     return lines.join(pay, "order_id", "inner").select(
         "order_detail_id", "order_id", "user_id", "sku_id", "province_id", "payment_type_code",
         "payment_type_name", "callback_time", "sku_num", "split_original_amount",
-        "split_activity_amount", "split_coupon_amount", "split_payment_amount",
+        "split_activity_amount", "split_coupon_amount", "split_payment_amount", "msg_offset",
     )
 
 
 def refunds(changes: DataFrame, dic: DataFrame) -> DataFrame:
-    """Refund inserts with the order's province (from its move to 1005)."""
+    """Refund inserts with the order's province (from its move to 1005) and the
+    message's offset."""
     cf = change_facts(changes)
     ref = table_changes(cf, "order_refund_info", ["insert"]).select(
         d("id").alias("refund_id"),
@@ -192,6 +195,7 @@ def refunds(changes: DataFrame, dic: DataFrame) -> DataFrame:
         d("refund_reason_txt").alias("refund_reason_txt"),
         to_int(d("refund_num")).alias("refund_num"),
         to_money(d("refund_amount")).alias("refund_amount"),
+        "msg_offset",
     )
     refunding = (
         table_changes(cf, "order_info", ["update"])
@@ -206,7 +210,7 @@ def refunds(changes: DataFrame, dic: DataFrame) -> DataFrame:
         "refund_id", "user_id", "order_id", "sku_id", "province_id",
         F.to_date("create_time").alias("date_id"), "create_time", "refund_type_code",
         "refund_type_name", "refund_reason_type_code", "refund_reason_type_name",
-        "refund_reason_txt", "refund_num", "refund_amount",
+        "refund_reason_txt", "refund_num", "refund_amount", "msg_offset",
     )
 
 
@@ -290,13 +294,22 @@ def order_versions(changes: DataFrame) -> DataFrame:
         text_to_ts(d("operate_time")).alias("operate_time"),
         F.col("ts").alias("last_change_ts"),
         F.struct("ts", "msg_offset").alias("version"),
+        "type",
         (F.col("type") == "delete").alias("deleted"),
     )
 
 
 def current_orders(changes: DataFrame) -> DataFrame:
-    """Latest image per order id; an order whose latest change is a delete is gone."""
+    """Latest image per order id.  A delete removes the order until a later insert;
+    updates that arrive in between do not bring it back."""
     v = order_versions(changes)
-    last = F.max_by(F.struct(*ORDER_COLUMNS[1:], "last_change_ts", "deleted"), F.col("version"))
-    cur = v.groupBy("order_id").agg(last.alias("o"))
-    return cur.where(~F.col("o.deleted")).select("order_id", *[f"o.{c}" for c in ORDER_COLUMNS[1:]], "o.last_change_ts")
+    last = F.max_by(F.struct(*ORDER_COLUMNS[1:], "last_change_ts"), F.col("version"))
+
+    def latest(kind: str) -> Column:
+        return F.max(F.when(F.col("type") == kind, F.col("version")))
+
+    cur = v.groupBy("order_id").agg(
+        last.alias("o"), latest("delete").alias("deleted"), latest("insert").alias("inserted")
+    )
+    there = F.col("deleted").isNull() | F.coalesce(F.col("inserted") > F.col("deleted"), F.lit(False))
+    return cur.where(there).select("order_id", *[f"o.{c}" for c in ORDER_COLUMNS[1:]], "o.last_change_ts")

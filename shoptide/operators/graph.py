@@ -12,12 +12,11 @@ the round's labels are written out to cut lineage (see ``cut``).
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 64
-
 
 def _relax(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """One round: minimum over own and neighbour labels, then one pointer
@@ -35,8 +34,7 @@ def _relax(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return hop.withColumn("moved", F.col("label") < F.col("old")).drop("old")
 
 
-def connected_components(edges: DataFrame, cut: Callable[[DataFrame, str], DataFrame],
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame, cut: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """``(node, label)`` for every node of ``edges(src, dst)``; the label is
     the smallest node of its component."""
     both = edges.select("src", "dst").unionByName(
@@ -47,12 +45,11 @@ def connected_components(edges: DataFrame, cut: Callable[[DataFrame, str], DataF
         F.col("src").alias("node"), F.least("src", "m").alias("label")
     )
     labels = cut(labels, "labels-0")
-    for i in range(1, max_rounds + 1):
+    for i in count(1):
         nxt = cut(_relax(both, labels), f"labels-{i}")
         if nxt.where(F.col("moved")).limit(1).count() == 0:
             return nxt.drop("moved")
         labels = nxt.drop("moved")
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def identity_groups(records: DataFrame, cut: Callable[[DataFrame, str], DataFrame]) -> DataFrame:

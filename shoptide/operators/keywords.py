@@ -10,15 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.functions.text import MAX_DICTIONARY_WORDS, token_pattern, tokens
+from shoptide.functions.text import token_pattern, tokens
 
 
 def dictionary_words(words: DataFrame) -> list[str]:
-    """The segmentation words, with their count checked before collecting."""
-    n = words.count()
-    if n > MAX_DICTIONARY_WORDS:
-        raise ValueError(f"segmentation word list has {n} rows; expected a dictionary")
-    return [r[0] for r in words.select("word").where(F.col("word").isNotNull()).collect()]
+    """The distinct segmentation words: a vocabulary, which does not grow with the logs."""
+    return [r[0] for r in words.select("word").where(F.col("word").isNotNull()).distinct().collect()]
 
 
 def search_pages(pages: DataFrame) -> DataFrame:

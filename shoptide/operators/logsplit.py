@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.functions.time import epoch_ms_to_ts
+
 
 def device_anchors(records: DataFrame) -> DataFrame:
     """Per device, the anchor day fixed by its first record.
@@ -113,7 +115,7 @@ def action_records(records: DataFrame) -> DataFrame:
     ).select(
         "msg_offset", "action_pos", "ts", "common", "page_id",
         "action.action_id", "action.item", "action.item_type",
-        F.timestamp_millis("action.ts").alias("action_ts"),
+        epoch_ms_to_ts("action.ts").alias("action_ts"),
     )
 
 

@@ -117,9 +117,9 @@ def cart_add_uu_windows(cart_adds: DataFrame) -> DataFrame:
 
 
 def first_payment_lines(payments: DataFrame) -> DataFrame:
-    """First payment row per order line by ``(callback_time, order_id)``."""
-    pick = F.min_by(F.struct(*payments.columns), F.struct("callback_time", "order_id"))
-    return payments.groupBy("order_detail_id").agg(pick.alias("p")).select("p.*")
+    """First payment row per order line by callback time, then message."""
+    pick = F.min_by(F.struct(*payments.columns), F.struct("callback_time", "msg_offset"))
+    return payments.groupBy("order_detail_id").agg(pick.alias("p")).select("p.*").drop("msg_offset")
 
 
 def payment_windows(payments: DataFrame) -> DataFrame:
@@ -195,8 +195,8 @@ def spu_windows(lines: DataFrame, skus: DataFrame) -> DataFrame:
 
 def first_refunds(refunds: DataFrame) -> DataFrame:
     """First row per refund id (re-sent inserts count once)."""
-    pick = F.min_by(F.struct(*refunds.columns), F.struct("create_time", "refund_id"))
-    return refunds.groupBy("refund_id").agg(pick.alias("r")).select("r.*")
+    pick = F.min_by(F.struct(*refunds.columns), F.struct("create_time", "msg_offset"))
+    return refunds.groupBy("refund_id").agg(pick.alias("r")).select("r.*").drop("msg_offset")
 
 
 def refund_windows(refunds: DataFrame, skus: DataFrame) -> DataFrame:

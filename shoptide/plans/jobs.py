@@ -315,7 +315,7 @@ def province_refund_rate(spark: SparkSession, root: str) -> DataFrame:
     from shoptide.operators.summaries import first_refunds
 
     w = _wh(spark, root)
-    return analytics.province_refund_rate(w.lines, first_refunds(w.refunds))
+    return analytics.province_refund_rate(w.lines, first_refunds(w.refund_messages))
 
 
 def keyword_order_attribution(spark: SparkSession, root: str) -> DataFrame:
@@ -367,7 +367,7 @@ def sku_interaction_summary(spark: SparkSession, root: str) -> DataFrame:
     from shoptide.operators.summaries import first_refunds
 
     return analytics.sku_interaction_summary(
-        w.cart_adds, w.favors, w.placed, first_refunds(w.refunds), w.comments
+        w.cart_adds, w.favors, w.placed, first_refunds(w.refund_messages), w.comments
     )
 
 
@@ -405,13 +405,13 @@ def device_identity_groups(spark: SparkSession, root: str) -> DataFrame:
 def refund_reason_daily(spark: SparkSession, root: str) -> DataFrame:
     from shoptide.operators.summaries import first_refunds
 
-    return analytics.refund_reason_daily(first_refunds(_wh(spark, root).refunds))
+    return analytics.refund_reason_daily(first_refunds(_wh(spark, root).refund_messages))
 
 
 def payment_type_daily(spark: SparkSession, root: str) -> DataFrame:
     from shoptide.operators.summaries import first_payment_lines
 
-    return analytics.payment_type_daily(first_payment_lines(_wh(spark, root).payments))
+    return analytics.payment_type_daily(first_payment_lines(_wh(spark, root).payment_messages))
 
 
 def channel_window_replay(spark: SparkSession, root: str, delay_ms: int = 13_000) -> DataFrame:

@@ -9,5 +9,5 @@ WITH searches AS (
 SELECT CAST(t.ts AS DATE) AS dt, t.keyword, count(*) AS searches,
     count(*) FILTER (WHERE coalesce(s.carted, false)) AS carted_searches,
     (count(*) FILTER (WHERE coalesce(s.carted, false)))::DOUBLE / count(*)::DOUBLE AS cart_rate
-FROM search_keyword_tokens_rows t LEFT JOIN searches s USING (msg_offset)
+FROM (SELECT DISTINCT msg_offset, ts, keyword FROM search_keyword_tokens_rows) t LEFT JOIN searches s USING (msg_offset)
 GROUP BY 1, 2

@@ -11,6 +11,10 @@ FROM (
         TRY_STRPTIME(json_extract_string(data, '$.create_time'), '%Y-%m-%d %H:%M:%S') AS create_time,
         TRY_STRPTIME(json_extract_string(data, '$.operate_time'), '%Y-%m-%d %H:%M:%S') AS operate_time,
         ts AS last_change_ts, type,
+        max(struct_pack(ts := ts, o := msg_offset)) FILTER (WHERE type = 'delete')
+            OVER (PARTITION BY json_extract_string(data, '$.id')) AS deleted,
+        max(struct_pack(ts := ts, o := msg_offset)) FILTER (WHERE type = 'insert')
+            OVER (PARTITION BY json_extract_string(data, '$.id')) AS inserted,
         row_number() OVER (PARTITION BY json_extract_string(data, '$.id') ORDER BY ts DESC, msg_offset DESC) AS rn
     FROM shop_changes WHERE table_name = 'order_info' AND type IN ('insert', 'update', 'delete')
-) WHERE rn = 1 AND type <> 'delete'
+) WHERE rn = 1 AND (deleted IS NULL OR inserted > deleted)

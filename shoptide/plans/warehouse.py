@@ -215,10 +215,18 @@ class Warehouse:
 
     @cached_property
     def payments(self) -> DataFrame:
+        return self.payment_messages.drop("msg_offset")
+
+    @property
+    def payment_messages(self) -> DataFrame:
         return self._stored("payments", lambda: fx.payments(self.changes, self.placed, self.dic))
 
     @cached_property
     def refunds(self) -> DataFrame:
+        return self.refund_messages.drop("msg_offset")
+
+    @property
+    def refund_messages(self) -> DataFrame:
         return fx.refunds(self.changes, self.dic)
 
     @cached_property
@@ -274,7 +282,7 @@ class Warehouse:
 
     @cached_property
     def payment_windows(self) -> DataFrame:
-        return self._stored("w_payment", lambda: summaries.payment_windows(self.payments))
+        return self._stored("w_payment", lambda: summaries.payment_windows(self.payment_messages))
 
     @cached_property
     def order_windows(self) -> DataFrame:
@@ -292,4 +300,4 @@ class Warehouse:
 
     @cached_property
     def refund_windows(self) -> DataFrame:
-        return self._stored("w_refund", lambda: summaries.refund_windows(self.refunds, self.skus))
+        return self._stored("w_refund", lambda: summaries.refund_windows(self.refund_messages, self.skus))

@@ -57,15 +57,9 @@ def has_checkpoint_root(spark: SparkSession) -> bool:
 
 
 def work_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder for an iterative job's intermediate tables.
-
-    The checkpoint folder when one is configured, else the session's
-    warehouse folder, which is shared storage on a cluster.
-    """
-    if has_checkpoint_root(spark):
-        return scratch_path(spark, name)
-    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{root}/_shoptide_work/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for an iterative job's intermediate tables, below the
+    checkpoint folder; an error says so where none is configured."""
+    return scratch_path(spark, name)
 
 
 def local_session(app: str = "shoptide", cores: int = 8, checkpoint_dir: str | None = None,
@@ -93,6 +87,5 @@ def local_session(app: str = "shoptide", cores: int = 8, checkpoint_dir: str | N
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark

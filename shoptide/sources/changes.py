@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptide.functions.json import with_json
+from shoptide.functions.time import epoch_s_to_ts, is_epoch_s
 from shoptide.sources.logs import INTEGRAL
 from shoptide.sources.topics import distinct_messages, read_topic
 
@@ -46,14 +48,15 @@ def parse_changes(messages: DataFrame, source: str, keep: tuple[str, ...] = ())
     raw ``value`` (for the quarantine table).  Unusable rows keep only
     ``source``, ``msg_offset``, ``ok = false`` and ``value``.
     """
-    p = messages.select("msg_offset", "value", *keep, F.expr("try_parse_json(value)").alias("_v"))
+    p = with_json(messages, "msg_offset", "value", *keep)
+    seconds = F.expr("try_variant_get(_v, '$.ts', 'bigint')")
     data = F.expr(f"try_variant_get(_v, '$.data', '{MAP_TYPE}')")
     ok = (
         F.col("_v").isNotNull()
         & _is_text("$.database")
         & _is_text("$.table")
         & _is_text("$.type")
-        & F.coalesce(_kind_of("$.ts").isin(*INTEGRAL), F.lit(False))
+        & F.coalesce(_kind_of("$.ts").isin(*INTEGRAL) & is_epoch_s(seconds), F.lit(False))
         & data.isNotNull()
     )
     p = p.select("msg_offset", "value", *keep, "_v", ok.alias("ok"))
@@ -64,7 +67,7 @@ def parse_changes(messages: DataFrame, source: str, keep: tuple[str, ...] = ())
         _keep(F.expr("try_variant_get(_v, '$.database', 'string')")).alias("database"),
         _keep(F.expr("try_variant_get(_v, '$.table', 'string')")).alias("table_name"),
         _keep(F.expr("try_variant_get(_v, '$.type', 'string')")).alias("type"),
-        _keep(F.timestamp_seconds(F.expr("try_variant_get(_v, '$.ts', 'bigint')"))).alias("ts"),
+        _keep(epoch_s_to_ts(seconds)).alias("ts"),
         _keep(data).alias("data"),
         _keep(F.expr(f"try_variant_get(_v, '$.old', '{MAP_TYPE}')")).alias("old"),
         "value",

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.functions.json import with_json
+from shoptide.functions.time import epoch_ms_to_ts, is_epoch_ms
 from shoptide.sources.topics import distinct_messages
 
 INTEGRAL = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -72,11 +74,9 @@ def parse_log(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``has_err``, ``displays`` and ``actions`` arrays.  Columns named in
     ``keep`` are passed through unchanged.
     """
-    parsed = messages.select(
-        "msg_offset", "value", *keep, F.expr("try_parse_json(value)").alias("_v")
-    )
+    parsed = with_json(messages, "msg_offset", "value", *keep)
     mid_is_text = F.coalesce(_kind_of("$.common.mid") == "STRING", F.lit(False))
-    ts_is_int = F.coalesce(_kind_of("$.ts").isin(*INTEGRAL), F.lit(False))
+    ts_is_int = _ts_is_time()
     # The lenient struct cast yields a struct exactly when the field holds a
     # JSON object (null for absent, JSON null, arrays and scalars), so it
     # doubles as the object test for start, page and err.
@@ -105,7 +105,7 @@ def parse_log(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *keep,
         "valid",
         F.when(~valid_col, "dirty").when(F.col("_has_start"), "start").otherwise("page").alias("kind"),
-        F.when(valid_col, F.timestamp_millis("_r.ts")).alias("ts"),
+        F.when(valid_col, epoch_ms_to_ts("_r.ts")).alias("ts"),
         F.when(valid_col, F.col("_r.ts")).alias("ts_ms"),
         F.when(valid_col, F.col("_r.common")).alias("common"),
         F.when(is_page, F.col("_r.page")).alias("page"),
@@ -117,6 +117,12 @@ def parse_log(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def _ts_is_time() -> Column:
+    """Whether ``ts`` is an integer that names a time; any other number is bad data."""
+    ms = F.expr("try_variant_get(_v, '$.ts', 'bigint')")
+    return F.coalesce(_kind_of("$.ts").isin(*INTEGRAL) & is_epoch_ms(ms), F.lit(False))
+
+
 def _is_object(path: str) -> Column:
     """A cheap object test: a one-field struct cast is non-null for objects only."""
     return F.expr(f"try_variant_get(_v, '{path}', 'struct<page_id:string>')").isNotNull()
@@ -125,9 +131,9 @@ def _is_object(path: str) -> Column:
 def log_validity(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Only the validity of each message (``valid``), without typing the
     record — for quality counts over raw topics."""
-    parsed = messages.select(*keep, F.expr("try_parse_json(value)").alias("_v"))
+    parsed = with_json(messages, *keep)
     mid_is_text = F.coalesce(_kind_of("$.common.mid") == "STRING", F.lit(False))
-    ts_is_int = F.coalesce(_kind_of("$.ts").isin(*INTEGRAL), F.lit(False))
+    ts_is_int = _ts_is_time()
     valid = F.col("_v").isNotNull() & mid_is_text & ts_is_int & (_is_object("$.start") | _is_object("$.page"))
     return parsed.select(*keep, F.coalesce(valid, F.lit(False)).alias("valid"))
 

@@ -34,7 +34,7 @@ class OrderStateStream(ForeachBatchJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         changes = chg.usable(chg.parse_changes(unseen_messages(self.store, batch, batch_id), chg.CHANGES))
-        self.orders.write_batch(order_versions(changes), batch_id, "version", "deleted")
+        self.orders.write_batch(order_versions(changes).drop("type"), batch_id, "version", "deleted")
 
     def current(self) -> DataFrame:
         return self.orders.current().select(*ORDER_COLUMNS, "last_change_ts")
