@@ -41,10 +41,27 @@ def library_encoder(file: str) -> WordEncoder:
     own = specials(rules)
     rules.encode_special_tokens = True  # a word that only looks like one is text
 
+    suffix = getattr(rules.model, "end_of_word_suffix", None)
+    ends_word = np.array([
+        bool(suffix) and (rules.id_to_token(i) or "").endswith(suffix) for i in range(rules.get_vocab_size())
+    ])
+
     def encode(words: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(words), 2000):
-            batch = rules.encode_batch_fast(words[start:start + 2000], add_special_tokens=False)
-            yield from (encoding.ids for encoding in batch)
+        # Runs of letters end where a token ends a word, so many can be encoded as one text.
+        plain = [word for word in words if suffix and word.isascii() and word.isalpha()]
+        known: dict[str, list[int]] = {}
+        for start in range(0, len(plain), 2000):
+            batch = plain[start:start + 2000]
+            ids = np.array(rules.encode(" ".join(batch), add_special_tokens=False).ids)
+            cuts = [0, *(np.flatnonzero(ends_word[ids]) + 1).tolist()]
+            ids = ids.tolist()
+            known.update((word, ids[a:b]) for word, a, b in zip(batch, cuts[:-1], cuts[1:], strict=True))
+        others = [word for word in words if word not in known]
+        for start in range(0, len(others), 2000):
+            batch = others[start:start + 2000]
+            found = rules.encode_batch_fast(batch, add_special_tokens=False)
+            known.update((word, encoding.ids) for word, encoding in zip(batch, found, strict=True))
+        return map(known.__getitem__, words)
 
     return WordEncoder(encode, own)
 
