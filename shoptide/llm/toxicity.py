@@ -56,7 +56,7 @@ def gram_buckets(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         value ^= value >> np.uint64(29)
         buckets.append((value[inside] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(47))
         owners.append(owner[:last][inside])
-    return np.concatenate(buckets).astype(np.int64), np.concatenate(owners)
+    return np.concatenate(buckets).astype(np.int32), np.concatenate(owners).astype(np.int32)
 
 
 @dataclass
@@ -106,18 +106,21 @@ def train(texts: list[str | None], labels: list[int], prior: float, steps: int =
     the share of toxic texts where the scores will be used.
     """
     rng = np.random.default_rng(seed)
-    documents = [words_of(text) or [""] for text in texts]
-    vocabulary = {word: i for i, word in enumerate(dict.fromkeys(w for d in documents for w in d))}
+    vocabulary: dict[str, int] = {}
+    documents = [
+        np.array([vocabulary.setdefault(w, len(vocabulary)) for w in words_of(text) or [""]], np.int32)
+        for text in texts
+    ]
     buckets, owners = gram_buckets(list(vocabulary))
     per_word = np.bincount(owners, minlength=len(vocabulary))
     frequency = np.zeros(len(vocabulary))
     for document in documents:
-        frequency[[vocabulary[w] for w in set(document)]] += 1
+        frequency[np.unique(document)] += 1
     common = np.bincount(buckets, weights=frequency[owners], minlength=BUCKETS) >= RARE_TEXTS
     buckets, owners = buckets[common[buckets]], owners[common[buckets]]
     used, buckets = np.unique(buckets, return_inverse=True)
 
-    words = np.array([vocabulary[w] for d in documents for w in d])
+    words = np.concatenate(documents)
     ends = np.cumsum([0, *map(len, documents)])
     starts = np.concatenate([a + passage_starts(b - a) for a, b in zip(ends, ends[1:], strict=False)])
     passage = np.searchsorted(starts, np.arange(len(words)), side="right") - 1
