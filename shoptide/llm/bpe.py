@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shoptide.llm.tables import slices
-from shoptide.llm.words import WordEncoder
+from shoptide.llm.words import MARK, WordEncoder
 
 #: Pairs of tokens whose compatibility is remembered per worker.
 KEPT_PAIRS = 500_000
@@ -105,35 +106,39 @@ class Merges:
                         return True
 
     def _compatible(self, left: int, right: int) -> bool:
-        answer = self._known.get((left, right))
-        if answer is None:
-            if len(self._known) >= KEPT_PAIRS:
-                self._known.clear()
-            answer = self._known[left, right] = self._kept_apart(left, right, len(self._rank))
+        if len(self._known) >= KEPT_PAIRS:
+            self._known.clear()
+        answer = self._known[left, right] = self._kept_apart(left, right, len(self._rank))
         return answer
 
     def encode(self, word: str) -> list[int]:
         form = self._closed(word) if self._suffix else word
-        longest = [-1] * len(form)
+        size, lengths, known = len(form), self._length, self._known
+        longest = [-1] * size
+        # At one end the automaton gives longer tokens first; later ends are longer still.
         for end, rank in self._automaton.iter(form):
-            start = end + 1 - self._length[rank]
-            if longest[start] < 0 or self._length[longest[start]] < self._length[rank]:
-                longest[start] = rank
+            longest[end + 1 - lengths[rank]] = rank
         tokens: list[int] = []
-        open_at = bytearray(b"\x01") * (len(form) + 1)
-        at, token = 0, longest[0]
-        while at < len(form):
-            end = at + self._length[token]
-            if open_at[end] and (not tokens or self._compatible(tokens[-1], token)):
+        open_at = bytearray(b"\x01") * (size + 1)
+        at, token, before = 0, longest[0], -1
+        while at < size:
+            end = at + lengths[token]
+            fits = open_at[end]
+            if fits and before >= 0:
+                fits = known.get((before, token))
+                if fits is None:
+                    fits = self._compatible(before, token)
+            if fits:
                 tokens.append(token)
-                at = end
-                token = longest[at] if at < len(form) else -1
+                at, before = end, token
+                token = longest[at] if at < size else -1
             elif self._shorter[token] >= 0:
                 token = self._shorter[token]
             else:
                 open_at[at] = 0
                 token = tokens.pop()
-                at -= self._length[token]
+                before = tokens[-1] if tokens else -1
+                at -= lengths[token]
         return [self._ids[token] for token in tokens]
 
 
@@ -142,24 +147,36 @@ def encoder(file: str) -> WordEncoder:
     """The encoder of a tokenizer file's text; its own rules normalise and split words."""
     rules, model = Tokenizer.from_str(file), json.loads(file)["model"]
     merges = Merges(model["vocab"], model["merges"], model.get("end_of_word_suffix") or "")
-    known: dict[str, list[int]] = {}
+    known: dict[str, bytes] = {}
 
-    def encode(words: list[str]) -> Iterator[list[int]]:
+    def pieces_of(text: str) -> list[str]:
+        split = rules.pre_tokenizer.pre_tokenize_str(rules.normalizer.normalize_str(text))
+        return [piece for piece, _ in split]
+
+    def ids_of(piece: str) -> bytes:
+        ids = known.get(piece)
+        if ids is None:
+            ids = known[piece] = array("I", merges.encode(piece)).tobytes()
+        return ids
+
+    mark = pieces_of(MARK)
+
+    def encode(words: list[str]) -> Iterator[bytes]:
         if len(known) > KEPT_PIECES:
             known.clear()
-        for word in words:
+        for start in range(0, len(words), 5000):
+            batch = words[start:start + 5000]
             # A run of letters is one piece under every word-level rule.
-            if word.isascii() and word.isalpha():
-                pieces = [word.lower()]
-            else:
-                split = rules.pre_tokenizer.pre_tokenize_str(rules.normalizer.normalize_str(word))
-                pieces = [piece for piece, _ in split]
-            ids: list[int] = []
-            for piece in pieces:
-                if piece not in known:
-                    known[piece] = merges.encode(piece)
-                ids += known[piece]
-            yield ids
+            plain = [word.isascii() and word.isalpha() for word in batch]
+            others = [word for word, whole in zip(batch, plain, strict=True) if not whole and MARK not in word]
+            pieces = iter(pieces_of("".join([f"{word} {MARK} " for word in others])))
+            for word, whole in zip(batch, plain, strict=True):
+                if whole:
+                    yield ids_of(word.lower())
+                elif MARK in word:
+                    yield b"".join(map(ids_of, pieces_of(word)))
+                else:
+                    yield b"".join(map(ids_of, iter(pieces.__next__, mark[0])))
 
     return WordEncoder(encode, specials(rules))
 

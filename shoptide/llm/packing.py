@@ -21,14 +21,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoptide.llm.bpe import specials
+from shoptide.llm.bpe import KEPT_PIECES, specials
 from shoptide.llm.tables import slices, stored
-from shoptide.llm.words import WordEncoder
+from shoptide.llm.words import MARK, WordEncoder
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 #: Rounds are summed in so many blocks at most, so the list of blocks stays short.
 BLOCKS = 10_000
+#: Signs that often follow a word.
+SIGNS = ".,;:!?"
 
 
 @lru_cache(maxsize=2)
@@ -41,27 +43,45 @@ def library_encoder(file: str) -> WordEncoder:
     own = specials(rules)
     rules.encode_special_tokens = True  # a word that only looks like one is text
 
+    mark = rules.encode(MARK, add_special_tokens=False).ids
+    if len(mark) != 1:
+        raise ValueError("the tokenizer file has no single token for the mark between words")
     suffix = getattr(rules.model, "end_of_word_suffix", None)
     ends_word = np.array([
         bool(suffix) and (rules.id_to_token(i) or "").endswith(suffix) for i in range(rules.get_vocab_size())
     ])
-
-    def encode(words: list[str]) -> Iterator[list[int]]:
-        # Runs of letters end where a token ends a word, so many can be encoded as one text.
-        plain = [word for word in words if suffix and word.isascii() and word.isalpha()]
-        known: dict[str, list[int]] = {}
-        for start in range(0, len(plain), 2000):
-            batch = plain[start:start + 2000]
-            ids = np.array(rules.encode(" ".join(batch), add_special_tokens=False).ids)
-            cuts = [0, *(np.flatnonzero(ends_word[ids]) + 1).tolist()]
-            ids = ids.tolist()
-            known.update((word, ids[a:b]) for word, a, b in zip(batch, cuts[:-1], cuts[1:], strict=True))
-        others = [word for word in words if word not in known]
-        for start in range(0, len(others), 2000):
-            batch = others[start:start + 2000]
-            found = rules.encode_batch_fast(batch, add_special_tokens=False)
-            known.update((word, encoding.ids) for word, encoding in zip(batch, found, strict=True))
-        return map(known.__getitem__, words)
+    known: dict[str, bytes] = {}
+
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(rules.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def cut(ids: np.ndarray, ends: np.ndarray, gap: int) -> list[bytes]:
+        data, ends = ids.tobytes(), (ends * 4).tolist()
+        return [data[a:b] for a, b in zip([0, *(end + 4 * gap for end in ends)], ends, strict=False)]
+
+    def learn(pieces: list[str]) -> None:
+        """Encodes many pieces as one text."""
+        letters = [piece for piece in pieces if piece.isalpha()]
+        ids = ids_of(" ".join(letters))
+        ends = np.flatnonzero(ends_word[ids]) + 1
+        if len(ends) == len(letters):  # every piece ended once, so each is a word of its own
+            known.update(zip(letters, cut(ids, ends, 0), strict=True))
+        alone = [piece for piece in pieces if MARK in piece]
+        known.update((piece, ids_of(piece).tobytes()) for piece in alone)
+        others = [piece for piece in pieces if piece not in known]
+        ids = ids_of("".join([f"{piece} {MARK} " for piece in others]))
+        known.update(zip(others, cut(ids, np.flatnonzero(ids == mark[0]), 1), strict=True))
+
+    def encode(words: list[str]) -> Iterator[bytes]:
+        if len(known) > KEPT_PIECES:
+            known.clear()
+        # Letters and the signs after them never share a token.
+        cores = [core if (core := word.rstrip(SIGNS)).isalpha() else word for word in words]
+        signs = [word[len(core):] for word, core in zip(words, cores, strict=True)]
+        new = list({*cores, *signs}.difference(known))
+        for start in range(0, len(new), 5000):
+            learn(new[start:start + 5000])
+        return (known[core] + known[sign] for core, sign in zip(cores, signs, strict=True))
 
     return WordEncoder(encode, own)
 

@@ -17,6 +17,8 @@ _SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f
 _CONTROLS = re.compile("[\x1c-\x1f]")
 #: Words kept per worker, about 100 MB at most; longer words are not kept.
 KEPT_WORDS, KEPT_LENGTH = 400_000, 64
+#: Stands between words that are handled as one text; words that hold it are handled alone.
+MARK = "\x01"
 
 
 def split_words(text: str) -> list[str]:
@@ -24,13 +26,13 @@ def split_words(text: str) -> list[str]:
 
 
 class WordEncoder:
-    """Encodes texts through ``encode(words) -> id lists``.
+    """Encodes texts through ``encode(words)``, which gives each word's ids as bytes.
 
     ``specials`` maps strings that are tokens of their own wherever they stand
     in the raw text to their ids.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], specials: dict[str, int]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], specials: dict[str, int]):
         self._encode = encode
         self._specials = specials
         self._cut = re.compile("(" + "|".join(map(re.escape, specials)) + ")") if specials else None
@@ -44,8 +46,7 @@ class WordEncoder:
         known = self._known
         known.update({i: np.array([i], "<u4").tobytes() for i in self._specials.values()})
         new = list({word for words in parts for word in words}.difference(known))
-        for word, ids in zip(new, self._encode(new), strict=True):
-            known[word] = np.array(ids, "<u4").tobytes()
+        known.update(zip(new, self._encode(new), strict=True))
         out = [b"".join(map(known.__getitem__, words)) for words in parts]
         for word in new:
             if len(word) > KEPT_LENGTH:
