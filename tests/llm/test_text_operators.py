@@ -38,6 +38,7 @@ def texts() -> list:
         (None, prose(6, 40), None, None, None), (10, "é中🙂 " * 200, "a", None, None),
         (11, "short text", "a", None, None), (12, "ab" * 3000, "d", None, None),
         (13, "<|endoftext|>x <|ENDOFTEXT|> H̱ ΟΔΟΣ\x1c\x85!", "d", None, None),
+        (14, "\x01 a\x01b word\x01, don't. (İstanbul)?! naïve; naïve", "d", None, None),
     ]
 
 
