@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shoptide.llm.bpe import KEPT_PIECES, specials
+from shoptide.llm.bpe import specials
 from shoptide.llm.tables import slices, stored
 from shoptide.llm.words import MARK, WordEncoder
 
@@ -29,6 +29,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 #: Rounds are summed in so many blocks at most, so the list of blocks stays short.
 BLOCKS = 10_000
+#: Words, and words without their signs, whose ids a worker remembers: about 250 MB at most.
+KEPT_WORDS = 1_000_000
 #: Signs that often follow a word.
 SIGNS = ".,;:!?"
 
@@ -73,7 +75,7 @@ def library_encoder(file: str) -> WordEncoder:
         known.update(zip(others, cut(ids, np.flatnonzero(ids == mark[0]), 1), strict=True))
 
     def encode(words: list[str]) -> Iterator[bytes]:
-        if len(known) > KEPT_PIECES:
+        if len(known) > KEPT_WORDS:
             known.clear()
         # Letters and the signs after them never share a token.
         cores = [core if (core := word.rstrip(SIGNS)).isalpha() else word for word in words]
@@ -83,7 +85,7 @@ def library_encoder(file: str) -> WordEncoder:
             learn(new[start:start + 5000])
         return (known[core] + known[sign] for core, sign in zip(cores, signs, strict=True))
 
-    return WordEncoder(encode, own)
+    return WordEncoder(encode, own, KEPT_WORDS)
 
 
 def tokenised(docs: DataFrame, file: str, end_id: int, text_col: str, id_col: str,

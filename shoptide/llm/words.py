@@ -29,18 +29,20 @@ class WordEncoder:
     """Encodes texts through ``encode(words)``, which gives each word's ids as bytes.
 
     ``specials`` maps strings that are tokens of their own wherever they stand
-    in the raw text to their ids.
+    in the raw text to their ids.  ``kept_words`` bounds the words looked up.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], specials: dict[str, int]):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], specials: dict[str, int],
+                 kept_words: int = KEPT_WORDS):
         self._encode = encode
+        self._kept_words = kept_words
         self._specials = specials
         self._cut = re.compile("(" + "|".join(map(re.escape, specials)) + ")") if specials else None
         self._known: dict[str | int, bytes] = {}
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each text; none for null and empty texts."""
-        if len(self._known) > KEPT_WORDS:
+        if len(self._known) > self._kept_words:
             self._known.clear()
         parts = [self._parts(text or "") for text in texts]
         known = self._known
