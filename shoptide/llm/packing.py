@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from shoptide.llm.bpe import specials
 from shoptide.llm.tables import slices, stored
@@ -44,6 +44,9 @@ def library_encoder(file: str) -> WordEncoder:
     rules.no_truncation()
     own = specials(rules)
     rules.encode_special_tokens = True  # a word that only looks like one is text
+    # Lower-case ASCII letters between spaces are words as they stand.
+    merges = Tokenizer(rules.model)
+    merges.normalizer, merges.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.WhitespaceSplit()
 
     mark = rules.encode(MARK, add_special_tokens=False).ids
     if len(mark) != 1:
@@ -54,8 +57,8 @@ def library_encoder(file: str) -> WordEncoder:
     ])
     known: dict[str, bytes] = {}
 
-    def ids_of(text: str) -> np.ndarray:
-        return np.array(rules.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    def ids_of(text: str, by: Tokenizer = rules) -> np.ndarray:
+        return np.array(by.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def cut(ids: np.ndarray, ends: np.ndarray, gap: int) -> list[bytes]:
         data, ends = ids.tobytes(), (ends * 4).tolist()
@@ -64,10 +67,14 @@ def library_encoder(file: str) -> WordEncoder:
     def learn(pieces: list[str]) -> None:
         """Encodes many pieces as one text."""
         letters = [piece for piece in pieces if piece.isalpha()]
-        ids = ids_of(" ".join(letters))
-        ends = np.flatnonzero(ends_word[ids]) + 1
-        if len(ends) == len(letters):  # every piece ended once, so each is a word of its own
-            known.update(zip(letters, cut(ids, ends, 0), strict=True))
+        plain = [piece for piece in letters if piece.isascii()]
+        foreign = [piece for piece in letters if not piece.isascii()]
+        for words, by in ((plain, merges), (foreign, rules)):
+            joined = " ".join(words)
+            ids = ids_of(joined.lower() if by is merges else joined, by)
+            ends = np.flatnonzero(ends_word[ids]) + 1
+            if len(ends) == len(words):  # every piece ended once, so each is a word of its own
+                known.update(zip(words, cut(ids, ends, 0), strict=True))
         alone = [piece for piece in pieces if MARK in piece]
         known.update((piece, ids_of(piece).tobytes()) for piece in alone)
         others = [piece for piece in pieces if piece not in known]

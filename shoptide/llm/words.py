@@ -47,7 +47,7 @@ class WordEncoder:
         parts = [self._parts(text or "") for text in texts]
         known = self._known
         known.update({i: np.array([i], "<u4").tobytes() for i in self._specials.values()})
-        new = list({word for words in parts for word in words}.difference(known))
+        new = list(set().union(*parts).difference(known))
         known.update(zip(new, self._encode(new), strict=True))
         out = [b"".join(map(known.__getitem__, words)) for words in parts]
         for word in new:
