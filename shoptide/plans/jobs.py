@@ -460,18 +460,27 @@ def channel_window_stream(spark: SparkSession, root: str, delay_ms: int = 13_000
 
 def province_order_stream(spark: SparkSession, root: str, delay: str = "2 seconds") -> DataFrame:
     """Run the province order summary as a stream over the change topic with
-    a ``delay`` watermark; returns the windows appended once closed."""
+    a ``delay`` watermark; returns all windows, each appended once when it
+    closed.  The exported topic has ended, so closing messages follow it."""
     from shoptide.session import work_path
     from shoptide.streaming import province
     from shoptide.streaming.topics import exported_topic, file_topic_stream
 
     w = _wh(spark, root)
     base = work_path(spark, "shoptide-province-stream")
-    lines = province.placed_line_stream(file_topic_stream(spark, exported_topic(w.path("db_changes"))), w.dic, delay)
-    q = province.run_to_table(province.province_window_stream(lines, w.provinces), f"{base}/out", f"{base}/checkpoint")
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    closing = province.closing_messages(spark)
+    closing.limit(0).write.parquet(f"{base}/closing")
+    messages = file_topic_stream(spark, exported_topic(w.path("db_changes"))).unionByName(
+        file_topic_stream(spark, f"{base}/closing")
+    )
+    windows = province.province_window_stream(province.placed_line_stream(messages, w.dic, delay), w.provinces)
+    for ended in (False, True):
+        if ended:
+            closing.write.mode("append").parquet(f"{base}/closing")
+        q = province.run_to_table(windows, f"{base}/out", f"{base}/checkpoint")
+        q.awaitTermination()
+        if q.exception() is not None:
+            raise q.exception()
     return spark.read.parquet(f"{base}/out")
 
 

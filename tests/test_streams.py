@@ -65,14 +65,12 @@ def test_upsert_table_replay_is_idempotent(spark, scratch):
     assert sorted(tuple(r) for r in t.current().collect()) == once == [(1, "c")]
 
 
-def test_province_stream_appends_closed_windows(spark, data_root):
+def test_province_stream_appends_every_window(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     streamed = jobs.province_order_stream(spark, root)
     batch = jobs.province_order_window_summary(spark, root)
-    got = {(r["stt"], r["province_id"]): r["order_count"] for r in streamed.collect()}
-    want = {(r["stt"], r["province_id"]): r["order_count"] for r in batch.collect()}
-    assert got and set(got) <= set(want)
-    assert all(got[k] == want[k] for k in got)
+    got = streamed.select(*batch.columns).collect()
+    assert got and not diff(got, batch.collect())
 
 
 def test_ingest_streams_match_batch_split(spark, data_root, scratch):
