@@ -254,7 +254,8 @@ def trade_total(province: DataFrame, day=None) -> DataFrame:
 def gmv(province: DataFrame, day=None) -> DataFrame:
     """Gross merchandise value of placed orders, paid or not; always one row."""
     if day == ALL_DAYS:
-        return province.groupBy("dt").agg(F.sum("order_amount").cast("decimal(38,2)").alias("gmv"))
+        total = F.coalesce(F.sum("order_amount"), F.lit(0)).cast("decimal(38,2)")
+        return province.groupBy("dt").agg(total.alias("gmv"))
     rows, _ = _scope(province, day)
     return rows.agg(F.coalesce(F.sum("order_amount"), F.lit(0)).cast("decimal(38,2)").alias("gmv"))
 

@@ -50,11 +50,24 @@ REPORTS = {
     "spu_stats": (rp.spu_stats, ("spu_windows",)),
 }
 
+# Reports with the same rows every day, zeros on a day without data.
+FIXED_ROWS = ("funnel_uv", "user_change", "new_trade_users", "gmv", "trade_stats", "visitor_type_pivot")
+
+
+def days(warehouse: Warehouse) -> DataFrame:
+    """Every day on which any summary has a row."""
+    summaries = sorted({i for _, inputs in REPORTS.values() for i in inputs})
+    return reduce(DataFrame.union, [getattr(warehouse, s).select("dt").distinct() for s in summaries]).distinct()
+
 
 def all_days(warehouse: Warehouse, name: str) -> DataFrame:
     """One report for every day, with a leading ``dt`` column."""
     fn, inputs = REPORTS[name]
-    return fn(*[getattr(warehouse, i) for i in inputs], day=rp.ALL_DAYS)
+    frames = [getattr(warehouse, i) for i in inputs]
+    if name in FIXED_ROWS:
+        # A row with nothing but its day adds to no sum, and puts the day into the report.
+        frames[0] = frames[0].unionByName(days(warehouse), allowMissingColumns=True)
+    return fn(*frames, day=rp.ALL_DAYS)
 
 
 def backfill(warehouse: Warehouse, out: str, names=None) -> DataFrame:

@@ -1,7 +1,8 @@
 """Run the whole warehouse in batch and publish its tables.
 
-Facts are appended as JSON topics (the form downstream consumers read),
-summaries are written partitioned by day.  This is the batch counterpart of
+Facts, daily visitors and bounces are written as JSON topics (the form
+downstream consumers read), summaries partitioned by day; each run writes new
+versions.  This is the batch counterpart of
 the streaming jobs: one call turns an input folder into every fact topic and
 summary table.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shoptide.operators import facts as fx
 from shoptide.plans.warehouse import Warehouse
-from shoptide.sources.sinks import read_table, summary_sink, topic_sink
+from shoptide.sources.sinks import read_documents, read_table, summary_sink, topic_sink
 
 # Fact topic → warehouse attribute holding it.
 FACT_TOPICS = {
@@ -30,6 +31,8 @@ FACT_TOPICS = {
     "favourites_added": "favors",
     "comments": "comments",
     "registrations": "registrations",
+    "unique_visitors": "visitors",
+    "bounces": "bounces",
 }
 
 SUMMARIES = (
@@ -46,7 +49,7 @@ def publish(warehouse: Warehouse, out: str) -> DataFrame:
     for topic, attr in FACT_TOPICS.items():
         rows = fx.orders_cancelled(warehouse.wide) if attr == "cancelled" else getattr(warehouse, attr)
         topic_sink(rows, f"{out}/topics/{topic}")
-        counts.append(spark.read.text(f"{out}/topics/{topic}").agg(F.count(F.lit(1)).alias("rows"))
+        counts.append(read_documents(spark, f"{out}/topics/{topic}").agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(f"topics/{topic}").alias("table"), "rows"))
     for name in SUMMARIES:
         summary_sink(getattr(warehouse, name), f"{out}/summaries/{name}")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from compare import diff
 from shoptide.plans import jobs
-from shoptide.plans.backfill import REPORTS, all_days
+from shoptide.plans.backfill import FIXED_ROWS, REPORTS, all_days, days
 from shoptide.plans.warehouse import Warehouse
+from shoptide.sources.sinks import read_documents
 
 DAYS = [dt.date(2024, 5, 3), dt.date(2024, 5, 21)]
 
@@ -32,6 +33,13 @@ def test_all_days_form_matches_single_day(warehouse, name):
         assert not problem, f"{name} {day}: {problem}"
 
 
+def test_fixed_rows_are_reported_on_every_day(spark, data_root):
+    small = Warehouse(spark, os.path.join(data_root, "sf0.001"))
+    every = {row.dt for row in days(small).collect()}
+    for name in FIXED_ROWS:
+        assert {row.dt for row in all_days(small, name).select("dt").distinct().collect()} == every, name
+
+
 def test_backfill_writes_every_report(spark, data_root, scratch):
     out = f"{scratch}/reports"
     written = jobs.daily_report_backfill(spark, os.path.join(data_root, "sf0.001"), out)
@@ -47,6 +55,8 @@ def test_publish_writes_topics_and_summaries(spark, data_root, scratch):
     out = f"{scratch}/published"
     counts = {r["table"]: r["rows"] for r in jobs.publish_warehouse(spark, os.path.join(data_root, "sf0.001"), out).collect()}
     assert set(counts) == {f"topics/{t}" for t in FACT_TOPICS} | {f"summaries/{s}" for s in SUMMARIES}
-    line = spark.read.text(f"{out}/topics/order_lines_placed").first()["value"]
+    again = jobs.publish_warehouse(spark, os.path.join(data_root, "sf0.001"), out)
+    assert {r["table"]: r["rows"] for r in again.collect()} == counts
+    line = read_documents(spark, f"{out}/topics/order_lines_placed").first()["value"]
     doc = json.loads(line)
     assert "coupon_id" in doc and "split_total_amount" in doc
