@@ -3,8 +3,8 @@
 Emails, IP addresses, card and phone numbers of the usual shapes are found by
 patterns.  A character tagger finds the same things written in other ways.  It
 learns from passages of the corpus into which invented, labelled items were
-written, and reads overlapping windows around every digit and at sign; scores
-are averaged where windows overlap and one best path is taken over the whole
+written, and reads overlapping windows around every digit, at sign and "dot",
+one of which every item has; scores are averaged where windows overlap and one best path is taken over the whole
 stretch, so an item on a window's edge is found once and in full.
 """
 
@@ -29,10 +29,14 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_SIGN = re.compile(r"[0-9@]")
+_LABEL = re.compile(r"\s*[A-Za-z0-9-]+(?:\s+dot\s+[A-Za-z0-9-]+)*", re.IGNORECASE)
+_SIGN = re.compile(r"[0-9]|(@|dot)", re.IGNORECASE)
 
 #: Characters per window, step between windows, and passages the tagger is trained on.
 WINDOW, STRIDE = 64, 32
+#: Characters read on either side of an at sign or "dot": the longest local part (64) and host
+#: label (63), and what stands between them.
+EMAIL_REACH = 160
 TRAINING_TEXTS, TRAINING_WINDOWS, TRAINING_STEPS = 400, 6_000, 700
 
 
@@ -81,7 +85,7 @@ def _invented(kind: str, rng: np.random.Generator) -> str:
         return options[rng.integers(len(options))]
 
     if kind == "email":
-        at, dot = (("@", "."), ("@", "."), (" @ ", "."), (" at ", " dot "), ("[at]", "[dot]"))[rng.integers(5)]
+        at, dot = (("@", "."), (" at ", " dot "), (" @ ", "."), (" at ", " dot "), ("[at]", "[dot]"))[rng.integers(5)]
         local = name(3, 9) + one_of("", ".", "_") + one_of(name(2, 8), number(2))
         return f"{local}{at}{name(4, 10)}{dot}{one_of('com', 'org', 'net', 'de', 'fr', 'es')}"
     if kind == "ip":
@@ -128,14 +132,15 @@ def fit(docs: DataFrame, text_col: str = "text") -> tagger.Tagger | None:
 
 
 def _stretches(text: str) -> list[tuple[int, int]]:
-    """Parts of the text within half a window of a digit or at sign."""
+    """Parts of the text that can hold an item: around every digit, at sign and "dot"."""
     found: list[tuple[int, int]] = []
     for match in _SIGN.finditer(text):
-        start, end = max(0, match.start() - STRIDE), min(len(text), match.end() + STRIDE)
-        if found and start <= found[-1][1]:
-            found[-1] = (found[-1][0], end)
-        else:
-            found.append((start, end))
+        reach = EMAIL_REACH if match[1] else STRIDE
+        start, end = max(0, match.start() - reach), min(len(text), match.end() + reach)
+        while found and start <= found[-1][1]:
+            before = found.pop()
+            start, end = min(start, before[0]), max(end, before[1])
+        found.append((start, end))
     return found
 
 
@@ -178,6 +183,8 @@ def _runs(text: str, tags: np.ndarray, start: int) -> Iterator[tuple[int, int, s
             item = text[a:b]
             a, b = b - len(item.lstrip()), a + len(item.rstrip())
             kind = (int(tags[run[0]]) - 1) // 2
+            if KINDS[kind] == "email" and text[a:b].lower().endswith(" dot") and (rest := _LABEL.match(text, b)):
+                b = rest.end()  # the tagger takes a last label like "com" for a word of the sentence
             whole = not text[max(0, a - 1):a].isalnum() and not text[b:b + 1].isalnum()
             if whole and _plausible(KINDS[kind], text[a:b]):
                 yield a, b, LEARNED[kind]
@@ -186,7 +193,7 @@ def _runs(text: str, tags: np.ndarray, start: int) -> Iterator[tuple[int, int, s
 def _plausible(kind: str, item: str) -> bool:
     digits = len(_digits(item))
     if kind == "email":
-        return "@" in item.strip("@") or "at" in item and "dot" in item
+        return "@" in item.strip("@") or "at" in item.lower() and "dot" in item.lower()
     if kind == "card":
         return 12 <= digits <= 19 and digits * 2 > len(item) and passes_luhn(_digits(item))
     return digits * 2 > len(item) and (4 <= digits <= 12 if kind == "ip" else 9 <= digits <= 15)

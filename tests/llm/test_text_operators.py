@@ -244,6 +244,24 @@ def test_personal_data_patterns_and_tagger():
     assert 2 * right / ((found > 0).sum() + (tags > 0).sum()) > 0.85
 
 
+def test_spelled_out_emails_are_found_far_from_any_digit(spark):
+    texts = [" ".join(WORDS[(i * j) % len(WORDS)] for j in range(60)) for i in range(1, 40)]
+    model = personal.fit(spark.createDataFrame([(text,) for text in texts], "text string"))
+    rng = np.random.default_rng(12)
+    rows, places = [], {}
+    for i in range(60):
+        # Made-up addresses for the test.
+        user, host = ("".join(chr(97 + c) for c in rng.integers(0, 26, n)) for n in (9, 7))
+        item = f"{user} at {host} dot com" if i % 2 else f"{user}[at]{host}[dot]com"
+        before = texts[i % len(texts)][:150].rsplit(" ", 1)[0] + " "
+        rows.append((i, f"{before}{item} {texts[-i % len(texts)]}"))
+        places[i] = (len(before), len(before) + len(item), "learned_email")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {row.doc_id: [tuple(s) for s in row.spans] for row in personal.find_personal_data(docs, model).collect()}
+    for form in (0, 1):
+        assert sum(places[i] in found[i] for i in range(form, 60, 2)) >= 20
+
+
 def test_chats_keep_only_maximal_conversations(spark):
     # Made-up conversations: 2 begins with 1, 3 copies 2, 4 differs, 5 has odd rows.
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "bot", "hello"), (3, 5, "user", "hi"),
