@@ -4,7 +4,8 @@ A word is the average of the embeddings of its character n-grams, a passage the
 average of its words, and a linear softmax turns that average into a score.
 Embeddings and softmax are trained together, so an unseen misspelling, which
 shares most n-grams with a known word, scores like it.  A document scores as its
-most toxic passage: one insult in a long text is not averaged away.
+most toxic passage: one insult in a long text is not averaged away.  A passage
+starts at every word, so it does not matter where in the text an insult stands.
 """
 
 from __future__ import annotations
@@ -86,15 +87,16 @@ class ToxicityModel:
         words = words_of(text)
         best = 0.0
         if words:
-            scores = self.word_scores(words)
+            sums = np.append(0.0, np.cumsum(self.word_scores(words)))
             starts = passage_starts(len(words))
-            sizes = np.diff(np.append(starts, len(words)))
-            best = float((np.add.reduceat(scores, starts) / np.maximum(sizes, PASSAGE_WORDS)).max())
+            stops = np.minimum(starts + PASSAGE_WORDS, len(words))
+            best = float((sums[stops] - sums[starts]).max() / PASSAGE_WORDS)
         return float(1 / (1 + np.exp(-np.clip(best + self.bias, -50, 50))))
 
 
 def passage_starts(n_words: int) -> np.ndarray:
-    return np.arange(0, n_words, PASSAGE_WORDS)
+    """First words of all whole passages; a shorter text is one passage."""
+    return np.arange(max(1, n_words - PASSAGE_WORDS + 1))
 
 
 def train(texts: list[str | None], labels: list[int], prior: float, steps: int = STEPS,
@@ -123,10 +125,9 @@ def train(texts: list[str | None], labels: list[int], prior: float, steps: int =
     words = np.concatenate(documents)
     ends = np.cumsum([0, *map(len, documents)])
     starts = np.concatenate([a + passage_starts(b - a) for a, b in zip(ends, ends[1:], strict=False)])
-    passage = np.searchsorted(starts, np.arange(len(words)), side="right") - 1
-    sizes = np.maximum(np.bincount(passage), PASSAGE_WORDS)
     first = np.searchsorted(starts, ends[:-1])
     text_of = np.searchsorted(ends, starts, side="right") - 1
+    stops = np.minimum(starts + PASSAGE_WORDS, ends[text_of + 1])
     per_text = np.bincount(text_of)
 
     y = np.array(labels, float)
@@ -141,7 +142,8 @@ def train(texts: list[str | None], labels: list[int], prior: float, steps: int =
         # Both averages are linear, so the softmax can be applied to each n-gram first.
         log_odds = grams @ direction
         of_word = np.bincount(owners, weights=log_odds[buckets], minlength=len(vocabulary)) / per_word
-        margin = np.bincount(passage, weights=of_word[words]) / sizes
+        sums = np.append(0.0, np.cumsum(of_word[words]))
+        margin = (sums[stops] - sums[starts]) / PASSAGE_WORDS
         highest = np.maximum.reduceat(margin, first)
         if step <= steps // 6:
             part = 1 / per_text[text_of]
@@ -153,8 +155,9 @@ def train(texts: list[str | None], labels: list[int], prior: float, steps: int =
         if loss < best_loss or not (~learn).any():
             best_loss, best = loss, (log_odds, float(bias[0]))
         error = (1 / (1 + np.exp(-np.clip(total, -50, 50))) - y) * rate
-        slope = error[text_of] * part / sizes
-        to_word = np.bincount(words, weights=slope[passage], minlength=len(vocabulary)) / per_word
+        slope = error[text_of] * part / PASSAGE_WORDS
+        change = np.bincount(starts, slope, len(words) + 1) - np.bincount(stops, slope, len(words) + 1)
+        to_word = np.bincount(words, weights=np.cumsum(change)[:-1], minlength=len(vocabulary)) / per_word
         to_gram = np.bincount(buckets, weights=to_word[owners], minlength=len(used))
         slopes = [np.outer(to_gram, direction) + DECAY * grams, grams.T @ to_gram, error.sum(keepdims=True)]
         for p, g, (m, v) in zip(parameters, slopes, moments, strict=True):

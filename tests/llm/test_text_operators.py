@@ -205,6 +205,18 @@ def test_toxicity_finds_unseen_misspellings(spark, empty):
     assert toxicity.toxicity_scores(empty, toxicity.fit(empty, labels)).count() == 0
 
 
+def test_toxicity_does_not_depend_on_where_an_insult_stands():
+    # Made-up insults, so that the test holds no real ones.
+    insult = "grumblefax snorkwit blatherskunk grumblefax snorkwit blatherskunk".split()
+    weights = np.full(toxicity.BUCKETS, -1.0)
+    weights[toxicity.gram_buckets(insult)[0]] = 8.0
+    model = toxicity.ToxicityModel(weights, -2.0)
+    words = ["stone"] * 60
+    scores = [model.score(" ".join([*words[:16 + k], *insult, *words[16 + k:]])) for k in range(16)]
+    assert min(scores) > 0.5 and np.ptp(scores) < 1e-9
+    assert model.score(" ".join(words)) < 0.1
+
+
 def test_neighbours_reach_the_wanted_recall(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(1500, 12)).astype("f4")
