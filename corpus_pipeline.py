@@ -13,15 +13,12 @@ from pyspark.sql import functions as F
 from shoptide.llm import bpe, near_copies, packing, repeats, secrets, toxicity
 from shoptide.llm.tables import stored, table
 
-#: Documents that are toxic with this probability or more are left out.
-TOXIC = 0.5
-
 
 def leave_out_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that a model trained on ``labels`` does not find toxic."""
     model = toxicity.fit(docs, table(spark, folder, "labels"))
     scored = toxicity.toxicity_scores(docs, model, score_col="_toxicity")
-    return scored.filter(F.col("_toxicity") < TOXIC).drop("_toxicity")
+    return scored.filter(F.col("_toxicity") < toxicity.TOXIC).drop("_toxicity")
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

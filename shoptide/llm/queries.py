@@ -80,7 +80,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit(docs, table(spark, folder, "labels").filter(~_held_out()))
     return toxicity.toxicity_scores(docs, model).select(
         "doc_id", _held_out().alias("held_out"), "score",
-        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"),
     )
 
 

@@ -32,6 +32,8 @@ LEARNING_RATE, DECAY = 0.3, 1e-6
 #: N-grams in fewer texts than this carry no weight.
 RARE_TEXTS = 3
 KEPT_WORDS = 400_000
+#: Texts that are toxic with this probability or more count as toxic.
+TOXIC = 0.3
 _EDGES = ".,;:!?\"'()[]{}<>#*$%&|-_"
 
 

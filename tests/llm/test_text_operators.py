@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from shoptide.llm import (
-    bpe, chats, near_copies, neighbours, packing, personal, quality, repeats, secrets, toxicity,
+    bpe, chats, near_copies, neighbours, packing, personal, quality, queries, repeats, secrets, toxicity,
 )
 from shoptide.llm.suffixes import common_prefixes, suffix_array
 
@@ -217,6 +218,18 @@ def test_toxicity_does_not_depend_on_where_an_insult_stands():
     assert model.score(" ".join(words)) < 0.1
 
 
+def test_no_text_that_counts_as_toxic_is_kept(spark, scratch, monkeypatch):
+    spark.createDataFrame([(1, "stone"), (2, "river")], "doc_id long, text string").write.parquet(
+        f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, 0)], "doc_id long, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    for score in (0.25, 0.35, 0.45, 0.55):
+        model = toxicity.ToxicityModel(np.zeros(toxicity.BUCKETS), float(np.log(score / (1 - score))))
+        monkeypatch.setattr(toxicity, "fit", lambda *_, model=model: model)
+        clean = queries.document_toxicity(spark, scratch).filter("predicted = 0").count()
+        docs = spark.read.parquet(f"{scratch}/documents.parquet")
+        assert corpus_pipeline.leave_out_toxic(spark, docs, scratch).count() == clean == (2 if score < 0.3 else 0)
+
+
 def test_neighbours_reach_the_wanted_recall(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(1500, 12)).astype("f4")
