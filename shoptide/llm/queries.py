@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.llm import (
-    bpe, chats, near_copies, neighbours, packing, personal, quality, repeats, secrets, toxicity,
+    bpe, chats, decontamination, hard_negatives, manifest, near_copies, neighbours, packing, personal, quality, repeats, secrets, toxicity,
 )
 from shoptide.llm.tables import table
 
@@ -112,3 +112,41 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return report.select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def document_benchmark_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand in a benchmark item too, and which items those are."""
+    found = decontamination.benchmark_overlaps(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A digest for all documents, a proof for each, and whether each still matches.
+
+    To show that the proofs catch changes, one row in seven is checked as if its length
+    had been altered.
+    """
+    altered = [F.col(c) + 1 if c == "n_chars" else F.col(c) for c in MANIFEST_COLUMNS]
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, manifest.row_digest(*altered))
+    found = manifest.merkle_manifest(
+        table(spark, folder, "documents"), list(MANIFEST_COLUMNS), "lang", "doc_id", keep={"changed": changed})
+    folded = found.withColumn("folded_root", manifest.folded(F.coalesce("changed", "leaf"), F.col("path")))
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("path")).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def embedding_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for the positives of every hundredth embedding.
+
+    One label in seven is moved to the next class, as noisy labels would be.
+    """
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, noisy)
