@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from shoptide.llm.tables import stored
 
 FANOUT = 2
+#: Levels that one plan joins on the way down; longer plans fill the driver's memory.
+PLAN_LEVELS = 4
 STEP = "struct<before:string,after:string>"
 
 
@@ -97,7 +99,7 @@ def _paths(levels: list[DataFrame], above: DataFrame, fanout: int) -> DataFrame:
     carried = [c for c in above.columns if c not in ("tree", "path")]
     # A root's path starts in ``above``, any other node's at its parent.
     known = start = above.select("tree", F.lit(-1).cast("long").alias("place"), "path", *carried)
-    for level in reversed(levels):
+    for height, level in reversed(list(enumerate(levels))):
         parent = F.when(F.col("n") == 1, F.lit(-1).cast("long")).otherwise(F.expr(f"place div {fanout}"))
         parents = known.select(F.col("tree").alias("_t"), F.col("place").alias("_p"), F.col("path").alias("_path"),
                                *carried)
@@ -106,6 +108,8 @@ def _paths(levels: list[DataFrame], above: DataFrame, fanout: int) -> DataFrame:
             parents, (F.col("tree") == F.col("_t")) & (F.col("_parent") == F.col("_p"))
         ).select("tree", "place", "digest",
                  F.when(F.col("n") == 1, F.col("_path")).otherwise(F.concat(step, "_path")).alias("path"), *carried)
+        if height and height % PLAN_LEVELS == 0:
+            nodes = stored(nodes, "manifest-paths")
         known = nodes.drop("digest").union(start)
     return nodes
 
