@@ -69,6 +69,7 @@ def order_wide(changes: DataFrame, dic: DataFrame) -> DataFrame:
     """
     cf = change_facts(changes)
     lines = table_changes(cf, "order_detail", ["insert"]).select(
+        F.col("msg_offset").alias("line_offset"),
         d("id").alias("order_detail_id"),
         d("order_id").alias("order_id"),
         d("sku_id").alias("sku_id"),
@@ -111,7 +112,7 @@ def order_wide(changes: DataFrame, dic: DataFrame) -> DataFrame:
         "user_id", "province_id", "sku_id", "sku_num", "order_create_time", "source_type_name",
         "activity_id", "activity_rule_id", "coupon_id",
         (F.col("sku_num") * F.col("order_price")).cast("decimal(16,2)").alias("split_original_amount"),
-        "split_activity_amount", "split_coupon_amount", "split_total_amount", "header_operate_time",
+        "split_activity_amount", "split_coupon_amount", "split_total_amount", "header_operate_time", "line_offset",
     )
 
 
@@ -132,9 +133,10 @@ PLACED_COLUMNS = [
 def orders_placed(wide: DataFrame) -> DataFrame:
     """Wide rows of the header insert: one per order line placed.
 
-    Keeps the header version ``(header_ts, header_offset)`` for de-duplication.
+    Keeps the header version ``(header_ts, header_offset)`` for de-duplication, and the
+    offset of the line's own message.
     """
-    return wide.where(F.col("type") == "insert").select(*PLACED_COLUMNS, "header_ts", "header_offset")
+    return wide.where(F.col("type") == "insert").select(*PLACED_COLUMNS, "header_ts", "header_offset", "line_offset")
 
 
 def orders_cancelled(wide: DataFrame) -> DataFrame:

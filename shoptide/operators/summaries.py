@@ -132,8 +132,21 @@ def payment_windows(payments: DataFrame) -> DataFrame:
     return finish(agg)
 
 
-def order_windows(lines: DataFrame) -> DataFrame:
-    """Ordering users (daily-unique, first-ever) and amounts per window."""
+ORDER_SCHEMA = (
+    "stt timestamp, edt timestamp, dt date, order_unique_user_count bigint, order_new_user_count bigint, "
+    "order_activity_reduce_amount decimal(38,2), order_coupon_reduce_amount decimal(38,2), "
+    "order_origin_total_amount decimal(38,2)"
+)
+
+
+def order_windows(lines: DataFrame, firsts: DataFrame | None = None) -> DataFrame:
+    """Ordering users (daily-unique, first-ever) and amounts per window.
+
+    ``firsts`` gives the users' first orders (``ts, unique, new``) where they depend on
+    more than ``lines``.
+    """
+    if firsts is None:
+        firsts = day_and_ever_firsts(lines, "user_id", "order_create_time", "order_detail_id")
     money = "decimal(38,2)"
     amounts = lines.where(F.col("order_create_time").isNotNull()).select(
         F.col("order_create_time").alias("ts"),
@@ -143,7 +156,7 @@ def order_windows(lines: DataFrame) -> DataFrame:
         F.coalesce("split_original_amount", F.lit(0)).cast(money).alias("orig"),
     )
     zero = F.lit(0).cast(money)
-    flags = day_and_ever_firsts(lines, "user_id", "order_create_time", "order_detail_id").select(
+    flags = firsts.select(
         "ts", "unique", "new", zero.alias("act"), zero.alias("cpn"), zero.alias("orig")
     )
     agg = stamp(amounts.unionByName(flags), "ts").groupBy("stt").agg(

@@ -458,6 +458,19 @@ def channel_window_stream(spark: SparkSession, root: str, delay_ms: int = 13_000
     return stream.result()
 
 
+def order_window_stream(spark: SparkSession, root: str, delay_ms: int = 2_000) -> DataFrame:
+    """Run the order summary as a stream over the change topic (in offset order) to
+    its end, then close every window; returns the appended windows."""
+    from shoptide.session import work_path
+    from shoptide.streaming.order_windows import OrderWindowStream
+    from shoptide.streaming.topics import exported_topic, file_topic_stream
+
+    w = _wh(spark, root)
+    stream = OrderWindowStream(spark, work_path(spark, "shoptide-order-stream"), w.dic, delay_ms)
+    stream.run(file_topic_stream(spark, exported_topic(w.path("db_changes")), files_per_trigger=1))
+    return stream.result()
+
+
 def province_order_stream(spark: SparkSession, root: str, delay: str = "2 seconds") -> DataFrame:
     """Run the province order summary as a stream over the change topic with
     a ``delay`` watermark; returns all windows, each appended once when it
