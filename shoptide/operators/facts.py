@@ -9,7 +9,7 @@ times are UTC timestamps.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.functions.money import to_int, to_money
@@ -304,14 +304,36 @@ def order_versions(changes: DataFrame) -> DataFrame:
 def current_orders(changes: DataFrame) -> DataFrame:
     """Latest image per order id.  A delete removes the order until a later insert;
     updates that arrive in between do not bring it back."""
-    v = order_versions(changes)
-    last = F.max_by(F.struct(*ORDER_COLUMNS[1:], "last_change_ts"), F.col("version"))
+    return existing_orders(merged_order_states(order_states(changes)))
+
 
-    def latest(kind: str) -> Column:
-        return F.max(F.when(F.col("type") == kind, F.col("version")))
+_VERSION = "struct<ts:timestamp,msg_offset:bigint>"
+ORDER_STATE = (
+    f"order_id string, version {_VERSION}, image struct<user_id:string,province_id:string,order_status:string,"
+    "total_amount:decimal(16,2),activity_reduce_amount:decimal(16,2),coupon_reduce_amount:decimal(16,2),"
+    "original_total_amount:decimal(16,2),create_time:timestamp,operate_time:timestamp,last_change_ts:timestamp>, "
+    f"deleted {_VERSION}, inserted {_VERSION}"
+)
 
-    cur = v.groupBy("order_id").agg(
-        last.alias("o"), latest("delete").alias("deleted"), latest("insert").alias("inserted")
+
+def order_states(changes: DataFrame) -> DataFrame:
+    """Every header change as a state of its order: the image, and whether it deleted or inserted it."""
+    v = order_versions(changes)
+    return v.select(
+        "order_id", "version", F.struct(*ORDER_COLUMNS[1:], "last_change_ts").alias("image"),
+        *[F.when(F.col("type") == kind, F.col("version")).alias(name)
+          for kind, name in (("delete", "deleted"), ("insert", "inserted"))],
     )
+
+
+def merged_order_states(states: DataFrame) -> DataFrame:
+    """One state per order: its latest image, delete and insert.  States can be merged again, in any order."""
+    return states.groupBy("order_id").agg(
+        F.max("version").alias("version"), F.max_by("image", "version").alias("image"),
+        F.max("deleted").alias("deleted"), F.max("inserted").alias("inserted"))
+
+
+def existing_orders(states: DataFrame) -> DataFrame:
+    """Orders that were not deleted since their last insert."""
     there = F.col("deleted").isNull() | F.coalesce(F.col("inserted") > F.col("deleted"), F.lit(False))
-    return cur.where(there).select("order_id", *[f"o.{c}" for c in ORDER_COLUMNS[1:]], "o.last_change_ts")
+    return states.where(there).select("order_id", *[f"image.{c}" for c in ORDER_COLUMNS[1:]], "image.last_change_ts")

@@ -16,15 +16,19 @@ from pyspark.sql import functions as F
 from shoptide.functions.time import epoch_ms_to_ts
 
 
-def device_anchors(records: DataFrame) -> DataFrame:
-    """Per device, the anchor day fixed by its first record.
+#: How records are ordered to find a device's first: by event time, or as they arrived.
+BY_TIME, BY_ARRIVAL = ("ts_ms", "msg_offset"), ("msg_offset",)
+
+
+def device_anchors(records: DataFrame, order: tuple[str, ...] = BY_TIME) -> DataFrame:
+    """Per device, the anchor day fixed by its first record in ``order``.
 
     The anchor is the first record's UTC day when that record says new
     ('1'), otherwise the day before.
     """
     first = F.min_by(
         F.struct(F.to_date("ts").alias("day"), F.col("common.is_new").alias("is_new")),
-        F.struct("ts_ms", "msg_offset"),
+        F.struct(*order),
     )
     return (
         records.groupBy(F.col("common.mid").alias("mid"))
@@ -46,14 +50,14 @@ def repaired_is_new(raw: str = "is_new_raw", anchor: str = "anchor_day", ts: str
     )
 
 
-def repair_is_new(records: DataFrame) -> DataFrame:
+def repair_is_new(records: DataFrame, order: tuple[str, ...] = BY_TIME) -> DataFrame:
     """Valid records with ``common.is_new`` repaired and ``is_new_raw`` kept.
 
     Adds top-level ``mid``, ``uid``, ``is_new`` and ``is_new_raw``.  Only
     records that claim '1' can change, so only they are joined to the
     device anchors; every other record passes through without a shuffle.
     """
-    anchors = device_anchors(records)
+    anchors = device_anchors(records, order)
     base = (
         records.withColumn("mid", F.col("common.mid"))
         .withColumn("uid", F.col("common.uid"))

@@ -14,6 +14,7 @@ from shoptide.functions.time import window_end, window_start
 from shoptide.operators import analytics, graph, logsplit, reports, stateful, summaries
 from shoptide.operators import facts as fx
 from shoptide.plans.warehouse import Warehouse
+from shoptide.sources import logs
 
 
 def _wh(spark: SparkSession, root: str) -> Warehouse:
@@ -419,10 +420,12 @@ def channel_window_replay(spark: SparkSession, root: str, delay_ms: int = 13_000
 
     Page records that a stream reading the topic in offset order would drop
     as late are removed first; visitors and bounces are decided on the
-    records that remain.
+    records that remain.  The first record of a device to arrive says on which
+    day it was new.
     """
     w = _wh(spark, root)
-    marked = analytics.watermark_before(w.records, delay_ms)
+    records = logsplit.repair_is_new(logs.valid_records(w.log), logsplit.BY_ARRIVAL)
+    marked = analytics.watermark_before(records, delay_ms)
     edt_ms = F.unix_millis(window_end(window_start("ts")))
     on_time = marked.where(F.col("wm_ms").isNull() | (edt_ms > F.col("wm_ms"))).drop("wm_ms")
     pages = logsplit.page_records(on_time)
@@ -451,10 +454,12 @@ def channel_window_stream(spark: SparkSession, root: str, delay_ms: int = 13_000
     appended windows."""
     from shoptide.session import work_path
     from shoptide.streaming.channel import ChannelWindowStream
-    from shoptide.streaming.topics import exported_topic, file_topic_stream
+    from shoptide.streaming.topics import file_topic_stream, topic_in_order
 
-    stream = ChannelWindowStream(spark, work_path(spark, "shoptide-channel-stream"), delay_ms)
-    stream.run(file_topic_stream(spark, exported_topic(_wh(spark, root).path("app_log")), files_per_trigger=1))
+    work = work_path(spark, "shoptide-channel-stream")
+    stream = ChannelWindowStream(spark, work, delay_ms)
+    topic = topic_in_order(spark, _wh(spark, root).path("app_log"), f"{work}/topic")
+    stream.run(file_topic_stream(spark, topic, files_per_trigger=1))
     return stream.result()
 
 
@@ -463,11 +468,13 @@ def order_window_stream(spark: SparkSession, root: str, delay_ms: int = 2_000) -
     its end, then close every window; returns the appended windows."""
     from shoptide.session import work_path
     from shoptide.streaming.order_windows import OrderWindowStream
-    from shoptide.streaming.topics import exported_topic, file_topic_stream
+    from shoptide.streaming.topics import file_topic_stream, topic_in_order
 
     w = _wh(spark, root)
-    stream = OrderWindowStream(spark, work_path(spark, "shoptide-order-stream"), w.dic, delay_ms)
-    stream.run(file_topic_stream(spark, exported_topic(w.path("db_changes")), files_per_trigger=1))
+    work = work_path(spark, "shoptide-order-stream")
+    stream = OrderWindowStream(spark, work, w.dic, delay_ms)
+    topic = topic_in_order(spark, w.path("db_changes"), f"{work}/topic")
+    stream.run(file_topic_stream(spark, topic, files_per_trigger=1))
     return stream.result()
 
 

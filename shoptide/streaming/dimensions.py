@@ -4,9 +4,8 @@ Each micro-batch reads the routing config afresh (a handful of rows), routes
 the batch's changes by the rule in force at each change's time, and merges
 the resulting cells into the previous state: per sink table, key and column
 the write with the greatest ``(ts, source, offset)`` wins, and only columns
-present in a change are written.  The state is written as a new snapshot per
-batch (never over one being read), so replaying a batch gives the same
-tables.  ``dimension(sink)`` returns a sink table as a wide table whose
+present in a change are written.  A batch writes its own cells only; now and then
+they are merged into a snapshot.  Replaying a batch gives the same tables.  ``dimension(sink)`` returns a sink table as a wide table whose
 columns are every column the sink has ever received — a rule that gains a
 column extends its table — and a rule with no data yet still has an empty
 table with its columns.
@@ -20,16 +19,25 @@ from pyspark.sql import functions as F
 from shoptide.operators.dimensions import current_rules, dimension_table, routed_cells
 from shoptide.sources import changes as chg
 from shoptide.streaming.ingest import unseen_messages
+from shoptide.streaming.state import StateTable
 from shoptide.streaming.store import ForeachBatchJob
 
 CELL_SCHEMA = "sink_table string, pk string, column_name string, value string, ts timestamp, source_rank int, msg_offset bigint"
 
 
+def latest_cells(cells: DataFrame) -> DataFrame:
+    """The last write to each cell."""
+    last = F.max_by(F.struct("value", "ts", "source_rank", "msg_offset"), F.struct("ts", "source_rank", "msg_offset"))
+    return cells.groupBy("sink_table", "pk", "column_name").agg(last.alias("w")).select(
+        "sink_table", "pk", "column_name", "w.value", "w.ts", "w.source_rank", "w.msg_offset")
+
+
 class DimensionSyncStream(ForeachBatchJob):
     def __init__(self, spark: SparkSession, root: str, rules_path: str, source: str = chg.CHANGES):
         super().__init__(spark, root)
         self.rules_path = rules_path
         self.source = source
+        self.state = StateTable(spark, self.store.path("state"), CELL_SCHEMA, latest_cells)
 
     def _rules(self) -> DataFrame:
         return self.spark.read.parquet(self.rules_path)
@@ -48,27 +56,13 @@ class DimensionSyncStream(ForeachBatchJob):
         else:
             parsed = chg.parse_changes(unseen_messages(st, batch, batch_id), self.source)
         cells = routed_cells(chg.usable(parsed), self._rules())
-        previous = st.read("state", CELL_SCHEMA, before=batch_id)
-        last = previous.agg(F.max("batch")).first()[0]
-        previous = previous.where(F.col("batch") == F.lit(last)).drop("batch")
-        merged = previous.select(*cells.columns).unionByName(cells)
-        version = F.struct("ts", "source_rank", "msg_offset")
-        latest = merged.groupBy("sink_table", "pk", "column_name").agg(
-            F.max_by(F.struct("value", "ts", "source_rank", "msg_offset"), version).alias("w")
-        ).select("sink_table", "pk", "column_name", "w.value", "w.ts", "w.source_rank", "w.msg_offset")
-        st.write("state", latest, batch_id)
-
-    def _state(self) -> DataFrame | None:
-        state = self.store.read("state", CELL_SCHEMA)
-        last = state.agg(F.max("batch")).first()[0]
-        return None if last is None else state.where(F.col("batch") == last).drop("batch")
+        self.state.write(latest_cells(cells), batch_id)
+        st.write("batches", self.spark.createDataFrame([(batch_id,)], "id int"), batch_id)
 
     def cells(self) -> DataFrame:
         """Final value per sink table, key and column."""
-        state = self._state()
-        if state is None:
-            return self.spark.createDataFrame([], "sink_table string, pk string, column_name string, value string")
-        return state.select("sink_table", "pk", "column_name", "value")
+        last = self.store.last_batch("batches")
+        return self.state.read(0 if last is None else last + 1).select("sink_table", "pk", "column_name", "value")
 
     def dimension(self, sink_table: str) -> DataFrame:
         """A sink table as a wide table (``pk`` plus every column it received,

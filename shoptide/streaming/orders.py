@@ -1,11 +1,9 @@
 """Order streams kept as keyed upsert tables.
 
-``OrderStateStream``: each micro-batch's ``order_info`` changes are appended
-to a keyed changelog (:class:`~shoptide.sources.sinks.UpsertTable`) under
-the batch's own folder, versioned by ``(ts, msg_offset)``; the current table
-is the latest version per order id, orders whose latest change is a delete
-removed.  Replaying a batch rewrites the same folder, so the table is the
-same.
+``OrderStateStream``: each micro-batch's ``order_info`` changes are appended to the
+state, which keeps the latest image, delete and insert of each order; an order is
+there unless it was deleted after its last insert.  Replaying a batch gives the same
+table.
 
 ``OrderWideStream``: each micro-batch appends its order changes to a change
 store partitioned by table, then recomputes the wide rows of every order the
@@ -20,24 +18,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.operators.facts import ORDER_COLUMNS, WIDE_COLUMNS, order_versions, order_wide
+from shoptide.operators.facts import (
+    ORDER_STATE, WIDE_COLUMNS, existing_orders, merged_order_states, order_states, order_wide,
+)
 from shoptide.sources import changes as chg
 from shoptide.sources.sinks import UpsertTable
 from shoptide.streaming.ingest import unseen_messages
+from shoptide.streaming.state import StateTable
 from shoptide.streaming.store import ForeachBatchJob
 
 
 class OrderStateStream(ForeachBatchJob):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
-        self.orders = UpsertTable(spark, f"{self.root}/orders", ["order_id"])
+        self.orders = StateTable(spark, f"{self.root}/orders", ORDER_STATE, merged_order_states)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         changes = chg.usable(chg.parse_changes(unseen_messages(self.store, batch, batch_id), chg.CHANGES))
-        self.orders.write_batch(order_versions(changes).drop("type"), batch_id, "version", "deleted")
+        self.orders.read(batch_id)  # compacts now and then
+        self.orders.write(merged_order_states(order_states(changes)), batch_id)
 
     def current(self) -> DataFrame:
-        return self.orders.current().select(*ORDER_COLUMNS, "last_change_ts")
+        last = self.store.last_batch("seen_messages")
+        return existing_orders(self.orders.read(0 if last is None else last + 1))
 
 
 ORDER_TABLES = ("order_info", "order_detail", "order_detail_activity", "order_detail_coupon")

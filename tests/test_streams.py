@@ -4,11 +4,12 @@ import os
 
 import pyarrow.parquet as pq
 
+import tables
 from compare import diff
 from shoptide.plans import jobs
 from shoptide.sources.sinks import UpsertTable
 from shoptide.streaming.channel import ChannelWindowStream
-from shoptide.streaming.topics import file_topic_stream
+from shoptide.streaming.topics import file_topic_stream, topic_in_order
 
 
 def split_topic(src: str, dest: str, parts: int, only=None) -> None:
@@ -47,6 +48,48 @@ def test_channel_stream_restart_matches_single_run(spark, data_root, scratch):
     assert resumed.late().count() == single.late().count()
 
 
+def test_first_arrived_record_says_when_a_device_was_new(spark, scratch):
+    # Made-up device whose record of day 2 arrives before that of day 1, within the allowed delay.
+    late_evening, next_day = tables.ms(1, 23, 59, 58), tables.ms(2, 0, 0, 1)
+    log = [tables.page("m", next_day, "home", is_new="1"), tables.page("m", late_evening, "home", is_new="1")]
+    for parts in (1, 2):
+        os.makedirs(f"{scratch}/in{parts}")
+        root = tables.write_inputs(f"{scratch}/in{parts}", log=log)
+        split_topic(f"{root}/app_log.parquet", f"{scratch}/topic{parts}", parts)
+        stream = ChannelWindowStream(spark, f"{scratch}/state{parts}")
+        stream.run(file_topic_stream(spark, f"{scratch}/topic{parts}", files_per_trigger=1))
+        assert {r.dt.day: r.is_new for r in stream.result().collect()} == {1: "0", 2: "1"}
+    assert {r.dt.day: r.is_new for r in jobs.channel_window_replay(spark, root).collect()} == {1: "0", 2: "1"}
+
+
+def test_topic_of_many_files_is_read_in_offset_order(spark, scratch):
+    messages = spark.range(0, 1000, 1, 1).selectExpr(
+        "id AS msg_offset", "0 AS msg_partition", "timestamp_seconds(id) AS arrival_ts", "string(id) AS value")
+    messages.orderBy("msg_offset", ascending=False).repartition(5).write.parquet(f"{scratch}/topic")
+    seen = []
+    stream = file_topic_stream(spark, topic_in_order(spark, f"{scratch}/topic", f"{scratch}/ordered", 300), 1)
+    query = stream.writeStream.foreachBatch(
+        lambda rows, _: seen.append([r.msg_offset for r in rows.select("msg_offset").collect()])
+    ).option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert [len(s) for s in seen] == [300, 300, 300, 100] and sum(seen, []) == list(range(1000))
+
+
+def test_update_after_a_delete_does_not_bring_an_order_back(spark, scratch):
+    from shoptide.streaming.orders import OrderStateStream
+
+    order = {"id": 1, "order_status": "1001"}
+    log = [tables.change("order_info", kind, 1_714_600_000 + i, order)
+           for i, kind in enumerate(["insert", "delete", "update"])]
+    log += [tables.change("order_info", kind, 1_714_600_010 + i, {**order, "id": 2})
+            for i, kind in enumerate(["insert", "delete", "insert"])]
+    tables.write_inputs(scratch, changes=log)
+    split_topic(f"{scratch}/db_changes.parquet", f"{scratch}/topic", 3)
+    orders = OrderStateStream(spark, f"{scratch}/orders")
+    orders.run(file_topic_stream(spark, f"{scratch}/topic", files_per_trigger=1))
+    assert [r.order_id for r in orders.current().collect()] == ["2"]
+
+
 def test_channel_stream_one_batch_equals_replay(spark, data_root):
     root = os.path.join(data_root, "sf0.001")
     streamed = jobs.channel_window_stream(spark, root).collect()
