@@ -446,6 +446,18 @@ def daily_report_backfill(spark: SparkSession, root: str, out: str | None = None
     return backfill(_wh(spark, root), out or work_path(spark, "shoptide-reports"))
 
 
+def daily_load_restatements(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Load both topics by day of arrival; per load, the event days whose page views,
+    visitors or order amount it changed, with the figures after it."""
+    from shoptide.plans.loads import DailyLoads
+    from shoptide.session import work_path
+
+    w = _wh(spark, root)
+    loads = DailyLoads(spark, out or work_path(spark, "shoptide-loads"), w.dic)
+    loads.load(w.app_log, w.db_changes)
+    return loads.restatements()
+
+
 # -- streams ----------------------------------------------------------------------
 
 def channel_window_stream(spark: SparkSession, root: str, delay_ms: int = 13_000) -> DataFrame:
@@ -505,7 +517,7 @@ def province_order_stream(spark: SparkSession, root: str, delay: str = "2 second
 
 
 def publish_warehouse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write every fact topic (JSON) and summary table (by day); returns row counts."""
+    """Build and store the whole warehouse; returns the rows of every stored table."""
     from shoptide.plans.publish import publish
     from shoptide.session import work_path
 

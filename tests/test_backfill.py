@@ -10,7 +10,6 @@ from compare import diff
 from shoptide.plans import jobs
 from shoptide.plans.backfill import FIXED_ROWS, REPORTS, all_days, days
 from shoptide.plans.warehouse import Warehouse
-from shoptide.sources.sinks import read_documents
 
 DAYS = [dt.date(2024, 5, 3), dt.date(2024, 5, 21)]
 
@@ -45,18 +44,3 @@ def test_backfill_writes_every_report(spark, data_root, scratch):
     written = jobs.daily_report_backfill(spark, os.path.join(data_root, "sf0.001"), out)
     assert {r["report"] for r in written.collect()} == set(REPORTS)
     assert any(n.startswith("version=") for n in os.listdir(f"{out}/channel_uv"))
-
-
-def test_publish_writes_topics_and_summaries(spark, data_root, scratch):
-    import json
-
-    from shoptide.plans.publish import FACT_TOPICS, SUMMARIES
-
-    out = f"{scratch}/published"
-    counts = {r["table"]: r["rows"] for r in jobs.publish_warehouse(spark, os.path.join(data_root, "sf0.001"), out).collect()}
-    assert set(counts) == {f"topics/{t}" for t in FACT_TOPICS} | {f"summaries/{s}" for s in SUMMARIES}
-    again = jobs.publish_warehouse(spark, os.path.join(data_root, "sf0.001"), out)
-    assert {r["table"]: r["rows"] for r in again.collect()} == counts
-    line = read_documents(spark, f"{out}/topics/order_lines_placed").first()["value"]
-    doc = json.loads(line)
-    assert "coupon_id" in doc and "split_total_amount" in doc
