@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shoptide.functions.time import text_to_ts, window_end, window_start
 from shoptide.operators.dimensions import union_all
+from shoptide.operators.stateful import with_next
 from shoptide.operators.joins import interval_join
 from shoptide.sources import changes as chg
 from shoptide.sources.logs import log_validity
@@ -479,3 +480,16 @@ def keyword_order_attribution(tokens: DataFrame, search_pages: DataFrame, orders
     an order of the same user, with the conversion rate."""
     flags = searches_followed_by(search_pages, orders, "user_id", "order_create_time", DAY_MS)
     return _attribution(tokens, flags, "ordered_searches", "conversion")
+
+
+def keyword_click_attribution(tokens: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per UTC day and keyword: searches, and those whose device went on from the result
+    list to a product, however much later."""
+    rows = pages.select(
+        "mid", "ts_ms", "msg_offset", (
+            (F.col("page.page_id") == "good_detail") & (F.col("page.last_page_id") == "good_list")).alias("opens"))
+    clicked = with_next(rows, "mid", ["opens"], any_distance=True).where("_next.opens").select(
+        "msg_offset", F.lit(1).alias("clicked"))
+    searches = tokens.select("msg_offset", "ts", "keyword").distinct().join(clicked, "msg_offset", "left")
+    return searches.groupBy(F.to_date("ts").alias("dt"), "keyword").agg(
+        F.count("*").alias("searches"), F.count("clicked").alias("clicks"))

@@ -99,6 +99,21 @@ def dimension_cells(changes: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def dimension_history(changes: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every value a dimension attribute has had, with the time it held.
+
+    Of several writes at one time the last counts, and a value equal to the one before
+    opens no new version.  Numbers were read from JSON by value, so 10.00 equals 10.
+    """
+    last = F.max_by(F.struct("value"), F.struct("source_rank", "msg_offset"))
+    cell = ["sink_table", "pk", "column_name"]
+    by_time = routed_cells(changes, rules).groupBy(*cell, "ts").agg(last.alias("w")).select(*cell, "ts", "w.value")
+    in_time = Window.partitionBy(*cell).orderBy("ts")
+    opened = by_time.withColumn("_first", F.lag("ts").over(in_time).isNull()).withColumn(
+        "_before", F.lag("value").over(in_time)).where(F.col("_first") | ~F.col("value").eqNullSafe(F.col("_before")))
+    return opened.select(*cell, "value", F.col("ts").alias("valid_from"), F.lead("ts").over(in_time).alias("valid_to"))
+
+
 def dimension_table(cells: DataFrame, sink_table: str, columns: list[str]) -> DataFrame:
     """One dimension as a wide table: ``pk`` plus the named columns.
 

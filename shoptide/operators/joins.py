@@ -9,6 +9,9 @@
   instead of one lookup per hierarchy level.
 * Full outer alignment matches null keys to each other (``eqNullSafe``),
   which a plain equi-join would split into two rows.
+* The as-of join finds for each row the last state of its key so far, however
+  old.  It runs per key and time bucket; what earlier buckets ended with is one
+  row per key and bucket, so a busy key is spread over many tasks.
 * The interval join pairs rows of the same key whose times lie within a
   bound; it joins on the key and a time bucket, so no pair farther apart
   than one bucket is ever built.
@@ -18,7 +21,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -73,3 +76,35 @@ def interval_join(left: DataFrame, right: DataFrame, left_key: str, right_key: s
         & (rt >= lt + F.lit(lower_ms)) & (rt <= lt + F.lit(upper_ms))
     )
     return l.join(r, cond, "inner").drop("_bucket", "_rbucket")
+
+
+AS_OF_BUCKET_MS = 3_600_000
+
+
+def as_of_join(rows: DataFrame, states: DataFrame, key: str, ts: str, state_key: str, state_ts: str, tiebreak: str,
+               payload: list[str], bucket_ms: int = AS_OF_BUCKET_MS) -> DataFrame:
+    """``rows`` with ``state``: the ``payload`` of their key's last state at or before ``ts``.
+
+    States are ordered by ``(state_ts, tiebreak)``.  ``state`` is null where there is none,
+    or where the key or time of the row is null; states without a key are ignored.
+    """
+    def side(frame: DataFrame, name: str, time: str, is_row: bool, order, value, row) -> DataFrame:
+        ms = F.unix_millis(time)
+        return frame.select(F.col(name).cast("string").alias("_key"), F.floor(ms / bucket_ms).alias("_bucket"),
+                            ms.alias("_ms"), F.lit(is_row).alias("_is_row"), order.alias("_order"),
+                            value.alias("_state"), row.alias("_row"))
+
+    whole, value = F.struct(*rows.columns), F.struct(*payload)
+    row_type, value_type = rows.select(whole).schema[0].dataType, states.select(value).schema[0].dataType
+    usable = F.col(key).isNotNull() & F.col(ts).isNotNull()
+    both = side(rows.where(usable), key, ts, True, F.lit(None).cast("bigint"), F.lit(None).cast(value_type), whole).union(
+        side(states.where(F.col(state_key).isNotNull() & F.col(state_ts).isNotNull()), state_key, state_ts, False,
+             F.col(tiebreak).cast("bigint"), value, F.lit(None).cast(row_type)))
+    so_far = Window.partitionBy("_key", "_bucket").orderBy("_ms", "_is_row", "_order")
+    found = both.withColumn("_found", F.last("_state", ignorenulls=True).over(so_far)).where("_is_row")
+    ends = both.groupBy("_key", "_bucket").agg(
+        F.max_by("_state", F.when(~F.col("_is_row"), F.struct("_ms", "_order"))).alias("_end"))
+    earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ends.select("_key", "_bucket", F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    joined = found.join(carried, ["_key", "_bucket"]).select("_row.*", F.coalesce("_found", "_carried").alias("state"))
+    return joined.union(rows.where(~usable).withColumn("state", F.lit(None).cast(value_type)))

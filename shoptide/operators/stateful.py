@@ -11,7 +11,7 @@ bucket, so no device's whole history lands in a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BOUNCE_TIMEOUT_MS = 10_000
@@ -38,9 +38,11 @@ def unique_visitors(pages: DataFrame) -> DataFrame:
     )
 
 
-def with_next(rows: DataFrame, key: str, payload: list[str], bucket_ms: int = NEIGHBOUR_BUCKET_MS) -> DataFrame:
+def with_next(rows: DataFrame, key: str, payload: list[str], bucket_ms: int = NEIGHBOUR_BUCKET_MS,
+              any_distance: bool = False) -> DataFrame:
     """Add ``_next``: the following row of the same key by ``(ts_ms, msg_offset)``
-    when it lies in the same or the next time bucket (else null).
+    when it lies in the same or the next time bucket (else null), or with
+    ``any_distance`` in whichever bucket comes next.
 
     The window is partitioned by key and time bucket; the first row of each
     bucket is copied into the previous bucket as a look-ahead row, so the
@@ -54,7 +56,9 @@ def with_next(rows: DataFrame, key: str, payload: list[str], bucket_ms: int = NE
     firsts = (
         base.groupBy(key, "_bucket")
         .agg(F.min(F.struct(*nxt_fields)).alias("_f"))
-        .select(key, (F.col("_bucket") - 1).alias("_bucket"), "_f.*")
+        .withColumn("_before", _previous_bucket(key) if any_distance else F.col("_bucket") - 1)
+        .where(F.col("_before").isNotNull())
+        .select(key, F.col("_before").alias("_bucket"), "_f.*")
         .withColumn("_look", F.lit(True))
     )
     cols = [key, "_bucket", "_look", *nxt_fields]
@@ -70,6 +74,11 @@ def with_next(rows: DataFrame, key: str, payload: list[str], bucket_ms: int = NE
     )
 
 
+def _previous_bucket(key: str) -> Column:
+    """The bucket before this one in which the key has rows (one row per key and bucket)."""
+    return F.lag("_bucket").over(Window.partitionBy(key).orderBy("_bucket"))
+
+
 def bounces(pages: DataFrame, timeout_ms: int = BOUNCE_TIMEOUT_MS) -> DataFrame:
     """Entries whose next page record of the device is missing, is an entry,
     or comes ``timeout_ms`` or more later."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import window_end, window_start
-from shoptide.operators import analytics, graph, logsplit, reports, stateful, summaries
+from shoptide.operators import analytics, customers, dimensions, graph, logsplit, reports, stateful, summaries
 from shoptide.operators import facts as fx
 from shoptide.plans.warehouse import Warehouse
 from shoptide.sources import logs
@@ -54,6 +54,12 @@ def dim_sync(spark: SparkSession, root: str) -> DataFrame:
     return c.select("sink_table", "pk", "column_name", "value")
 
 
+def dimension_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which value each dimension attribute had from when to when."""
+    w = _wh(spark, root)
+    return dimensions.dimension_history(w.changes, w.rules)
+
+
 def sku_dimension_flat(spark: SparkSession, root: str) -> DataFrame:
     return _wh(spark, root).skus
 
@@ -338,6 +344,33 @@ def keyword_cart_attribution(spark: SparkSession, root: str) -> DataFrame:
     return analytics.keyword_cart_attribution(w.tokens, search_pages(w.pages), w.cart_adds)
 
 
+def keyword_click_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Search keywords per day, and how many of those searches led on to a product."""
+    w = _wh(spark, root)
+    return analytics.keyword_click_attribution(w.tokens, w.pages)
+
+
+def channel_revenue_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Order amount per day, credited to the channel of the buyer's last visit before ordering."""
+    w = _wh(spark, root)
+    return customers.channel_revenue(w.placed, w.pages)
+
+
+def customer_rfm_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every buyer scored by how recently, how often and for how much they ordered."""
+    return customers.rfm_scores(_wh(spark, root).buyers)
+
+
+def sku_basket_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Product variants bought together, with confidence and lift."""
+    return customers.basket_pairs(_wh(spark, root).placed)
+
+
+def order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each order's header, lines and payments add up."""
+    return customers.order_reconciliation(_wh(spark, root).changes)
+
+
 def page_transition_daily(spark: SparkSession, root: str) -> DataFrame:
     return analytics.page_transition_daily(_wh(spark, root).pages)
 

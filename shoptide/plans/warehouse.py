@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.operators import facts as fx
-from shoptide.operators import logsplit, stateful, summaries
+from shoptide.operators import customers, logsplit, stateful, summaries
 from shoptide.operators.dimensions import current_rules, dimension_cells, province_names, sku_flat
 from shoptide.operators.keywords import dictionary_words, search_tokens
 from shoptide.session import ensure_utc, has_checkpoint_root, scratch_path, work_path
@@ -209,6 +209,10 @@ class Warehouse:
     def placed(self) -> DataFrame:
         return fx.orders_placed(self.wide)
 
+    @cached_property
+    def buyers(self) -> DataFrame:
+        return self._stored("buyers", lambda: customers.buyers(self.placed))
+
     @cached_property
     def lines(self) -> DataFrame:
         return fx.latest_lines(self.placed)
