@@ -28,6 +28,8 @@ TREES, DEPTH, RECALL = 20, 10, 0.9999
 #: A block of a candidate group holds about so many documents or shingles.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1_500, 1_000_000
 KEPT_WORDS = 400_000
+#: A text with a word: any character that does not separate words.
+_WORD = r"[^\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 def prefix_length(similarity: float, recall: float = RECALL, trees: int = TREES, depth: int = DEPTH) -> int:
@@ -215,7 +217,7 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY, text_col:
     read = docs.select(
         F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.md5(F.col(text_col)).alias("copy")
     )
-    rows = stored(read.select("doc_id", F.when(F.length(F.trim("text")) > 0, F.col("copy")).alias("copy")), "copies")
+    rows = stored(read.select("doc_id", F.when(F.col("text").rlike(_WORD), F.col("copy")).alias("copy")), "copies")
     texts = rows.filter("copy is not null").groupBy("copy").agg(F.count("*").alias("copies"))
     sketches = stored(_sketches(read, prefix_length(similarity)), "sketches")
 

@@ -40,6 +40,7 @@ def texts() -> list:
         (11, "short text", "a", None, None), (12, "ab" * 3000, "d", None, None),
         (13, "<|endoftext|>x <|ENDOFTEXT|> H̱ ΟΔΟΣ\x1c\x85!", "d", None, None),
         (14, "\x01 a\x01b word\x01, don't. (İstanbul)?! naïve; naïve", "d", None, None),
+        (15, "\n", "d", None, None), (16, "\n", "d", None, None),
     ]
 
 
@@ -186,7 +187,7 @@ def test_near_copies_match_all_pairs(spark, docs, texts, empty, block, monkeypat
     assert classes[1] == classes[2] == classes[3] == 1 and classes[7] == 7 and classes[5] == 5
     kept = near_copies.without_near_copies(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 4, 5, 6, 7, 8, 10, 11, 12, 13]
+    assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 4, 5, 6, 7, 8, 10, 11, 12, 13, 14, 15, 16]
     assert near_copies.near_copy_groups(empty).count() == 0
 
 
