@@ -28,6 +28,8 @@ TREES, DEPTH, RECALL = 20, 10, 0.9999
 #: A block of a candidate group holds about so many documents or shingles.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1_500, 1_000_000
 KEPT_WORDS = 400_000
+#: Bits of the filter that keeps texts without candidates from being shuffled: 8 MB.
+FILTER_BITS = 1 << 26
 #: A text with a word: any character that does not separate words.
 _WORD = r"[^\t-\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
@@ -99,7 +101,7 @@ def _sketches(docs: DataFrame, length: int) -> DataFrame:
                     pa.array(list(tree_keys(sets, length).view(np.int64))),
                 ], ["copy", "n", "keys"])
 
-    return docs.select("copy", "text").mapInArrow(sketch, "copy string, n long, keys array<long>")
+    return docs.select("copy", "text").mapInArrow(sketch, "copy binary, n long, keys array<long>")
 
 
 def _shared(one: list[np.ndarray], other: list[np.ndarray]) -> np.ndarray:
@@ -198,12 +200,26 @@ def _verify(similarity: float):
 
 def _linked(rows: list[tuple]) -> pa.RecordBatch:
     columns = list(zip(*rows, strict=True)) or [(), (), ()]
-    kinds = (pa.string(), pa.int64(), pa.string())
+    kinds = (pa.binary(), pa.int64(), pa.binary())
     return pa.RecordBatch.from_arrays(
         [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["copy", "links", "root"]
     )
 
 
+def _perhaps_in(texts: DataFrame, groups: DataFrame) -> DataFrame:
+    """``texts`` without nearly all that are in no group, so that few are shuffled.
+
+    A bit per candidate, by its hash, is sent to every task: ``FILTER_BITS`` at most.
+    """
+    bit = F.pmod(F.xxhash64("copy"), F.lit(FILTER_BITS))
+    bits = groups.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.expr("int(place div 8) + 1"), F.lit(1))), 16, 10).cast("int")
+    found = texts.withColumn("bucket", F.bitmap_bucket_number(bit)).withColumn("place", F.bitmap_bit_position(bit))
+    found = found.join(F.broadcast(bits), "bucket").withColumn("byte", byte)
+    return found.where("(shiftright(byte, int(place % 8)) & 1) = 1").select("copy", "text")
+
+
 def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY, text_col: str = "text",
                      id_col: str = "doc_id") -> DataFrame:
     """``doc_id, class_id, n_links``, one row per input row.
@@ -215,7 +231,7 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY, text_col:
     copies.  Other columns of ``docs`` are not read.
     """
     read = docs.select(
-        F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.md5(F.col(text_col)).alias("copy")
+        F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.unhex(F.md5(F.col(text_col))).alias("copy")
     )
     rows = stored(read.select("doc_id", F.when(F.col("text").rlike(_WORD), F.col("copy")).alias("copy")), "copies")
     texts = rows.filter("copy is not null").groupBy("copy").agg(F.count("*").alias("copies"))
@@ -243,9 +259,9 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY, text_col:
             yield pa.RecordBatch.from_arrays([*columns, pa.array(found, pa.list_(pa.int64()))],
                                              ["root", "blocks", "block", "copy", "copies", "shingles"])
 
-    whole = read.filter("copy is not null").select("copy", "text").join(blocked, "copy")
+    whole = _perhaps_in(read.filter("copy is not null").select("copy", "text"), groups).join(blocked, "copy")
     whole = whole.dropDuplicates(["copy"]).select("root", "blocks", "block", "copy", "copies", "text").mapInArrow(
-        sets, "root string, blocks int, block int, copy string, copies long, shingles array<long>"
+        sets, "root binary, blocks int, block int, copy binary, copies long, shingles array<long>"
     )
     # Every two blocks of a group meet once; a group of one block meets itself.
     met = whole.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
@@ -253,7 +269,7 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY, text_col:
         "block", "copy", "copies", "shingles",
     )
     met = met.repartition("root", "i", "j").sortWithinPartitions("root", "i", "j")
-    links = stored(met.mapInArrow(_verify(similarity), "copy string, links long, root string"), "alike")
+    links = stored(met.mapInArrow(_verify(similarity), "copy binary, links long, root binary"), "alike")
 
     classes = components(links.select(F.col("copy").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("copy").agg(F.sum("links").alias("links"))
