@@ -81,11 +81,14 @@ def library_encoder(file: str) -> WordEncoder:
         ids = ids_of("".join([f"{piece} {MARK} " for piece in others]))
         known.update(zip(others, cut(ids, np.flatnonzero(ids == mark[0]), 1), strict=True))
 
+    def ends_in_letter(core: str) -> bool:
+        """Letters and the signs after them never share a token, but a mark at the end of a letter may."""
+        return core.isalpha() and (core.isascii() or rules.normalizer.normalize_str(core)[-1:].isalpha())
+
     def encode(words: list[str]) -> Iterator[bytes]:
         if len(known) > KEPT_WORDS:
             known.clear()
-        # Letters and the signs after them never share a token.
-        cores = [core if (core := word.rstrip(SIGNS)).isalpha() else word for word in words]
+        cores = [core if ends_in_letter(core := word.rstrip(SIGNS)) else word for word in words]
         signs = [word[len(core):] for word, core in zip(words, cores, strict=True)]
         new = list({*cores, *signs}.difference(known))
         for start in range(0, len(new), 5000):

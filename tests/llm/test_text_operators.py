@@ -40,6 +40,7 @@ def texts() -> list:
         (11, "short text", "a", None, None), (12, "ab" * 3000, "d", None, None),
         (13, "<|endoftext|>x <|ENDOFTEXT|> H̱ ΟΔΟΣ\x1c\x85!", "d", None, None),
         (14, "\x01 a\x01b word\x01, don't. (İstanbul)?! naïve; naïve", "d", None, None),
+        (17, "KADİ. क़. שׁ, KADİ क़ שׁ plain, é! é?! ǅ. ß: ﬁ; Ⅷ. x́, x́", "e", None, None),
         (15, "\n", "d", None, None), (16, "\n", "d", None, None),
     ]
 
@@ -108,10 +109,18 @@ def test_packing_keeps_every_token_once(docs, texts, empty):
     file = bpe.tokenizer_file()
     rules = Tokenizer.from_str(file)
     pieces = packing.pack(docs, file, sequence_tokens=256).collect()
-    wanted = collections.Counter(
-        i for _, text, *_ in texts for i in [*rules.encode(text or "", add_special_tokens=False).ids, 2]
-    )
-    assert collections.Counter(np.concatenate([np.frombuffer(p.ids, "<u4") for p in pieces]).tolist()) == wanted
+    documents = collections.defaultdict(list)
+    for piece in sorted(pieces, key=lambda p: p.start):
+        documents[piece.doc_id].append(piece)
+    for doc_id, text, *_ in texts:
+        ids = [*rules.encode(text or "", add_special_tokens=False).ids, 2]
+        own = documents[doc_id]
+        copies = sum(row[0] == doc_id for row in texts)
+        assert collections.Counter(np.concatenate([np.frombuffer(p.ids, "<u4") for p in own]).tolist()) == {
+            i: n * copies for i, n in collections.Counter(ids).items()}
+        assert {p.doc_tokens for p in own} == {len(ids)}
+        for piece in own:
+            assert np.frombuffer(piece.ids, "<u4").tolist() == ids[piece.start:piece.start + piece.length]
     sequences = collections.defaultdict(list)
     for piece in pieces:
         sequences[piece.sequence_id].append((piece.offset, piece.length))
@@ -187,7 +196,7 @@ def test_near_copies_match_all_pairs(spark, docs, texts, empty, block, monkeypat
     assert classes[1] == classes[2] == classes[3] == 1 and classes[7] == 7 and classes[5] == 5
     kept = near_copies.without_near_copies(docs)
     assert kept.columns == docs.columns
-    assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 4, 5, 6, 7, 8, 10, 11, 12, 13, 14, 15, 16]
+    assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 1, 4, 5, 6, 7, 8, 10, 11, 12, 13, 14, 15, 16, 17]
     assert near_copies.near_copy_groups(empty).count() == 0
 
 
