@@ -14,8 +14,11 @@ from shoptide.functions.text import token_pattern, tokens
 
 
 def dictionary_words(words: DataFrame) -> list[str]:
-    """The distinct segmentation words: a vocabulary, which does not grow with the logs."""
-    return [r[0] for r in words.select("word").where(F.col("word").isNotNull()).distinct().collect()]
+    """The distinct segmentation words of Han script: a vocabulary, which does not grow with the logs.
+
+    Only Han runs are cut by words; one in another script would cut longer words that contain it.
+    """
+    return [r[0] for r in words.select("word").where(F.col("word").rlike(r"^\p{IsHan}+$")).distinct().collect()]
 
 
 def search_pages(pages: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ lazy plan over the raw tables; results are the same.
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,8 +59,8 @@ class Warehouse:
 
     @cached_property
     def _signature(self) -> tuple:
-        """Modification times of the input tables (any Hadoop file system);
-        empty where the file system cannot be asked."""
+        """Names, sizes and times of all files of the input tables (any Hadoop file
+        system); where it cannot be asked, a value of its own, so that nothing is reused."""
         try:
             jvm = self.spark.sparkContext._jvm
             conf = self.spark.sparkContext._jsc.hadoopConfiguration()
@@ -67,10 +68,11 @@ class Warehouse:
             for t in TABLES:
                 path = jvm.org.apache.hadoop.fs.Path(self.path(t))
                 fs = path.getFileSystem(conf)
-                stamps.append(fs.getFileStatus(path).getModificationTime() if fs.exists(path) else None)
+                files = fs.listStatus(path) if fs.exists(path) else []
+                stamps.append(tuple((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
             return tuple(stamps)
         except Exception:
-            return ()
+            return (uuid.uuid4().hex,)
 
     def _stored(self, layer: str, build) -> DataFrame:
         if not self.materialize:

@@ -187,3 +187,10 @@ def test_interval_join_bounds_inclusive(spark):
                                   "k2 string, t long, r string").selectExpr("k2", "timestamp_millis(t) AS rt", "r")
     got = sorted(r["r"] for r in interval_join(left, right, "k", "k2", "lt", "rt", -5_000, 5_000).collect())
     assert got == ["R15", "R5"]
+
+
+def test_words_of_other_scripts_do_not_cut_searches(spark, scratch):
+    log = [page("m", ms(1), "good_list", last="search", item="привет 红色裙", item_type="keyword")]
+    root = write_inputs(scratch, log=log, words=("при", "红色", "red"))
+    found = jobs.search_keyword_tokens(spark, root).orderBy("position").collect()
+    assert [r.keyword for r in found] == ["привет", "红色", "裙"]
