@@ -71,23 +71,27 @@ def rfm_scores(users: DataFrame) -> DataFrame:
     return users.select("user_id", "last_order_dt", "orders", "amount", "recency_score", "frequency_score", "monetary_score")
 
 
-def basket_pairs(placed: DataFrame, part: int = BASKET_PART) -> DataFrame:
-    """Every two products that share an order, with how often, confidence and lift.
+def pairs_within(items: DataFrame, group: str, item: str, part: int = BASKET_PART) -> DataFrame:
+    """How many groups hold both of two items: ``a, b, n`` with ``a < b``; ``items`` holds each row once.
 
-    A large basket is cut into parts, and every two parts meet on their own.
+    A large group is cut into parts, and every two parts meet on their own.
     """
-    items = placed.where(F.col("order_id").isNotNull() & F.col("sku_id").isNotNull()).select("order_id", "sku_id").distinct()
-    baskets = items.select("order_id").distinct().agg(F.count("*").alias("n"))
-    parts = items.groupBy("order_id").agg(F.ceil(F.count("*") / part).cast("int").alias("parts"))
-    cut = items.join(parts, "order_id").withColumn("part", F.pmod(F.xxhash64("sku_id"), F.col("parts")).cast("int"))
+    parts = items.groupBy(group).agg(F.ceil(F.count("*") / part).cast("int").alias("parts"))
+    cut = items.join(parts, group).withColumn("part", F.pmod(F.xxhash64(item), F.col("parts")).cast("int"))
     met = cut.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "order_id", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "part", "sku_id")
-    a, b = (met.select("order_id", "low", "high", F.col("part").alias(f"part_{x}"), F.col("sku_id").alias(f"sku_{x}"))
-            for x in "ab")
-    # Two products of one part meet where that part meets itself.
+        group, F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high"), "part", item)
+    left, right = (met.select(group, "low", "high", F.col("part").alias(f"part_{x}"), F.col(item).alias(x)) for x in "ab")
+    # Two items of one part meet where that part meets itself.
     once = (F.col("low") == F.col("high")) | (F.col("part_a") != F.col("part_b"))
-    pairs = a.join(b, ["order_id", "low", "high"]).where((F.col("sku_a") < F.col("sku_b")) & once)
-    together = pairs.groupBy("sku_a", "sku_b").agg(F.count("*").alias("baskets_ab"))
+    pairs = left.join(right, [group, "low", "high"]).where((F.col("a") < F.col("b")) & once)
+    return pairs.groupBy("a", "b").agg(F.count("*").alias("n"))
+
+
+def basket_pairs(placed: DataFrame, part: int = BASKET_PART) -> DataFrame:
+    """Every two products that share an order, with how often, confidence and lift."""
+    items = placed.where(F.col("order_id").isNotNull() & F.col("sku_id").isNotNull()).select("order_id", "sku_id").distinct()
+    baskets = items.select("order_id").distinct().agg(F.count("*").alias("n"))
+    together = pairs_within(items, "order_id", "sku_id", part).toDF("sku_a", "sku_b", "baskets_ab")
     alone = items.groupBy("sku_id").agg(F.count("*").alias("n"))
     for x in "ab":
         together = together.join(alone.select(F.col("sku_id").alias(f"sku_{x}"), F.col("n").alias(f"baskets_{x}")), f"sku_{x}")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import window_end, window_start
-from shoptide.operators import analytics, customers, dimensions, graph, logsplit, reports, stateful, summaries
+from shoptide.operators import analytics, customers, dimensions, graph, logsplit, profiles, recommendations, reports
+from shoptide.operators import stateful, summaries
 from shoptide.operators import facts as fx
 from shoptide.plans.warehouse import Warehouse
 from shoptide.sources import logs
@@ -366,6 +367,12 @@ def sku_basket_affinity(spark: SparkSession, root: str) -> DataFrame:
     return customers.basket_pairs(_wh(spark, root).placed)
 
 
+def sku_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten product variants for each customer, by what customers with similar choices picked."""
+    w = _wh(spark, root)
+    return recommendations.recommended(recommendations.choices(w.cart_adds, w.favors, w.placed))
+
+
 def order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Whether each order's header, lines and payments add up."""
     return customers.order_reconciliation(_wh(spark, root).changes)
@@ -387,6 +394,12 @@ def dirty_message_report(spark: SparkSession, root: str) -> DataFrame:
     return analytics.dirty_message_report(w.app_log, log_kept, w.db_changes, changes_kept)
 
 
+def topic_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every JSON field of the raw topics with its types, how often and since when it occurs."""
+    w = _wh(spark, root)
+    return profiles.field_profile(profiles.readable_messages(w.app_log, w.db_changes, w.db_snapshot))
+
+
 def order_payment_conversion(spark: SparkSession, root: str) -> DataFrame:
     return analytics.order_payment_conversion(_wh(spark, root).changes)
 
