@@ -536,6 +536,23 @@ def order_window_stream(spark: SparkSession, root: str, delay_ms: int = 2_000) -
     return stream.result()
 
 
+def source_tables_mirror(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Mirror the shop database from its bootstrap and change stream, store one table per
+    source table, and return the rows of all of them."""
+    from shoptide.session import work_path
+    from shoptide.streaming.mirror import SourceMirrorStream
+    from shoptide.streaming.topics import file_topic_stream, topic_in_order
+
+    w = _wh(spark, root)
+    work = out or work_path(spark, "shoptide-mirror")
+    mirror = SourceMirrorStream(spark, work)
+    mirror.load_snapshot(w.db_snapshot)
+    topic = topic_in_order(spark, w.path("db_changes"), f"{work}/topic")
+    mirror.run(file_topic_stream(spark, topic, files_per_trigger=1))
+    mirror.store_tables()
+    return mirror.rows()
+
+
 def province_order_stream(spark: SparkSession, root: str, delay: str = "2 seconds") -> DataFrame:
     """Run the province order summary as a stream over the change topic with
     a ``delay`` watermark; returns all windows, each appended once when it
