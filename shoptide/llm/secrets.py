@@ -2,9 +2,10 @@
 
 A long string without spaces is tested for randomness in the encoding that its
 characters suggest.  Three tests tell it from ordinary writing: how
-evenly it uses the alphabet (chi-squared), how often neighbouring characters
-change sides of the alphabet's middle (runs), and how strongly neighbours
-correlate.  Which strings are reported is decided over the whole corpus at once,
+evenly it uses the alphabet (chi-squared), how short its runs of small letters,
+capitals and digits are, and how weakly neighbours correlate, since vowels and
+consonants take turns in words.  Their scores are added up to one p-value.  Strings
+in an evident order, such as the alphabet itself, are never reported.  Which strings are reported is decided over the whole corpus at once,
 so that at most a stated share of the reports is false, length by length.
 """
 
@@ -14,7 +15,7 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from math import erfc, log10, sqrt
+from math import asin, erfc, log10, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,11 @@ LETTER_PERCENT = (
     8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.2, 0.8, 4.0, 2.4,
     6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1, 2.8, 1.0, 2.4, 0.2, 2.0, 0.1,
 )
+#: In writing, the share of neighbours that begin a new run, and of those that are a vowel beside another character.
+NEW_RUNS, VOWEL_BESIDE_OTHER = 0.1, 0.65
+_VOWELS = np.frombuffer(b"AEIOUaeiou", np.uint8)
+#: Identifiers of this form are random, but name things and open nothing.
+_UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
 #: Share of reported random strings that may be false, and the level of the two order tests.
 FALSE_SHARE = 0.01
 ORDER_LEVEL = 1e-3
@@ -77,11 +83,36 @@ def concentration(name: str) -> float:
 _CONCENTRATION = {name: max(concentration(name), 0.5) for name in ALPHABETS}
 
 
+def order_scores(text: str) -> tuple[float, float]:
+    """Standard scores of (short runs, weakly correlated neighbours) against writing.
+
+    Neighbours are letters or digits side by side; signs separate words.  A capital
+    followed by a small letter begins no new run.
+    """
+    codes = np.frombuffer(text.encode("ascii"), np.uint8)
+    # 0 for signs, 1 for digits, 2 for capitals, 3 for small letters.
+    kinds = np.digitize(codes, (48, 58, 65, 91, 97, 123))
+    kinds = np.array([0, 1, 0, 2, 0, 3, 0])[kinds]
+    before, after = kinds[:-1], kinds[1:]
+    beside = (before > 0) & (after > 0)
+    new = beside & (before != after) & ~((before == 2) & (after == 3))
+    vowels = np.isin(codes, _VOWELS)
+    lettered = beside & ((before > 1) | (after > 1))
+    turns = lettered & (vowels[:-1] != vowels[1:])
+    runs = _share_score(int(new.sum()), int(beside.sum()), NEW_RUNS) if (kinds > 1).any() else 0.0
+    return runs, -_share_score(int(turns.sum()), int(lettered.sum()), VOWEL_BESIDE_OTHER)
+
+
+def _share_score(found: int, n: int, expected: float) -> float:
+    """Standard score of a share, on the scale that gives all shares the same spread."""
+    return 2 * sqrt(n) * (asin(sqrt(found / n)) - asin(sqrt(expected))) if n else 0.0
+
+
 def randomness(text: str) -> tuple[float, bool]:
-    """(p-value of "this is ordinary writing", whether the order tests allow "random").
+    """(p-value of "this is ordinary writing", whether the order of characters allows "random").
 
-    The p-value is the chance that writing of this length uses its alphabet as
-    evenly as the string does, so a short string cannot give strong evidence.
+    The p-value joins the three tests with equal weights.  It allows for the length, so
+    a short string cannot give strong evidence.
     """
     name = encoding_of(text)
     size, text = len(ALPHABETS[name]), text.rstrip("=")
@@ -94,7 +125,8 @@ def randomness(text: str) -> tuple[float, bool]:
     chi = float(((counts - n / size) ** 2).sum()) * size / n
     shift = n * _CONCENTRATION[name]
     degrees = size - 1
-    writing = _upper_tail((degrees + shift - chi) / sqrt(2 * (degrees + 2 * shift)))
+    evenness = (degrees + shift - chi) / sqrt(2 * (degrees + 2 * shift))
+    writing = _upper_tail((evenness + sum(order_scores(text))) / sqrt(3))
     high = x >= size / 2
     above = int(high.sum())
     changes = 1 + int((high[1:] != high[:-1]).sum())
@@ -114,7 +146,7 @@ def _upper_tail(z: float) -> float:
 def _candidates(text: str) -> Iterator[tuple[int, int, int, int]]:
     """(start, end, length band, evidence step) of each long string that may be random."""
     for match in _CANDIDATE.finditer(text):
-        writing, allowed = randomness(match[0])
+        writing, allowed = (1.0, False) if _UUID.fullmatch(match[0]) else randomness(match[0])
         step = min(MAX_STEP, int(-log10(max(writing, 1e-300)) * STEPS)) if allowed else 0
         yield match.start(), match.end(), bisect_right(BANDS, len(match[0])) - 1, step
 
