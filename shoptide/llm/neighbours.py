@@ -4,6 +4,8 @@ Each ordering projects the vectors onto a few random directions, shifts the grid
 and numbers the cells along a Hilbert curve, so that vectors with close keys are
 close.  The keys are cut into ranges of equal size.  A query is compared with
 the ranges around its own in every ordering, and the best of all are merged.
+Ranges that hold many vectors, or that many queries visit, are compared in
+blocks of bounded size, so a dense cluster needs more tasks, not larger ones.
 How many ranges are needed for the wanted recall is measured on sample queries
 against an exact search of all vectors; where vectors have hardly any structure
 that can be most of them.
@@ -20,13 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptide.llm.tables import stored
+from shoptide.llm.tables import hashed_sample, stored
 
 CURVES, AXES, BITS = 4, 3, 8
 #: Vectors that set the range borders, and queries that set how far to look, at most.
 SAMPLE_VECTORS, SAMPLE_QUERIES = 20_000, 64
 #: Vectors per key range beyond 32 ranges.
-RANGE_VECTORS = 65_536
+RANGE_VECTORS = 32_768
+#: Vectors, and queries, that are compared at once, about.
+BLOCK_ROWS = 65_536
 TARGET_RECALL = 0.97
 
 
@@ -71,10 +75,11 @@ class Orderings:
     def fit(cls, sample: np.ndarray, ranges: int, seed: int = 3) -> Orderings:
         rng = np.random.default_rng(seed)
         directions = rng.normal(size=(CURVES, sample.shape[1], AXES)) / np.sqrt(sample.shape[1])
-        placed = np.einsum("nd,cda->cna", sample, directions)
-        spread = placed.max(axis=1) - placed.min(axis=1) + 1e-12
+        # Few vectors far out must not make the grid coarse for all others; they go to its edge.
+        low, high = np.quantile(np.einsum("nd,cda->cna", sample, directions), (0.01, 0.99), axis=1)
+        spread = 1.5 * (high - low) + 1e-12
         shift = rng.uniform(0, 0.5, size=spread.shape) * spread
-        own = cls(directions, placed.min(axis=1) - shift, 1.5 * spread / (1 << BITS), [])
+        own = cls(directions, low - spread / 6 - shift, 1.5 * spread / (1 << BITS), [])
         cuts = np.linspace(0, 1, ranges + 1)[1:-1]
         own.borders = [np.quantile(keys, cuts) for keys in own.keys(sample)]
         return own
@@ -101,10 +106,11 @@ def usable(vector: str) -> Column:
 def _nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
              k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(ids, scores) of each query's nearest, ties to the smaller id."""
-    for start in range(0, len(queries), 512):
-        block = queries[start:start + 512]
+    step = max(1, 2**23 // max(1, len(vectors)))
+    for start in range(0, len(queries), step):
+        block = queries[start:start + step]
         scores = block @ vectors.T
-        scores[query_ids[start:start + 512, None] == ids[None, :]] = -np.inf
+        scores[query_ids[start:start + step, None] == ids[None, :]] = -np.inf
         for query, row in zip(block, scores, strict=True):
             least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
             near = np.flatnonzero((row >= least - 1e-9) & (row > -np.inf))
@@ -117,17 +123,39 @@ def _matrix(column) -> np.ndarray:
     return np.stack(column).astype(np.float64) if len(column) else np.zeros((0, 1))
 
 
+def in_blocks(vectors: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with ``vector_block`` and ``query_block`` beside their ``curve`` and ``range``.
+
+    Every vector of a range meets every query of it in exactly one pair of blocks, each of
+    about ``BLOCK_ROWS`` rows at most.  Ranges that only one table has are left out.
+    """
+    where = ["curve", "range"]
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(where).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias(name))
+
+    grid = blocks(vectors, "vector_blocks").join(blocks(asked, "query_blocks"), where)
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.join(grid, where).select(
+            "vec_id", "vector", *where, F.pmod(F.xxhash64("vec_id", "vector"), f"{own}_blocks").alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
+        )
+
+    return dealt(vectors, "vector", "query"), dealt(asked, "query", "vector")
+
+
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col: str = "vec_id",
                        vector_col: str = "embedding", recall: float = TARGET_RECALL) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` largest inner products of each query.
 
     ``queries`` is a condition on ``vectors``; a query is never its own neighbour.
     Null, zero and non-finite vectors take no part, nor do rows without an id or
-    of another length than most.  Of equal vectors only the ``k + 1`` smallest ids
-    are searched, because no other copy can be among the results.
+    of another length than most.  Repeated rows count once.  Of equal vectors only the
+    ``k + 1`` smallest ids are searched, because no other copy can be among the results.
     """
     read = vectors.select(
-        F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).alias("vector"),
+        F.col(id_col).cast("long").alias("vec_id"), F.col(vector_col).cast("array<float>").alias("vector"),
         F.coalesce(queries, F.lit(False)).alias("asks"),
     ).filter(usable("vector") & F.col("vec_id").isNotNull())
     widths = read.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
@@ -136,34 +164,31 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col:
         return vectors.sparkSession.createDataFrame([], result)
     width, total = widths["width"], widths["count"]
     read = read.filter(F.size("vector") == width)
-    copies = Window.partitionBy("vector").orderBy("vec_id")
-    searched = read.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
-
-    def sample(rows: DataFrame, n: int) -> pd.DataFrame:
-        return rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(n).select("vec_id", "vector").toPandas()
 
     ranges = max(32, -(-total // RANGE_VECTORS))
-    curves = Orderings.fit(_matrix(sample(read, SAMPLE_VECTORS).vector), ranges)
-    ask = sample(read.filter("asks"), SAMPLE_QUERIES)
+    curves = Orderings.fit(_matrix(hashed_sample(read, SAMPLE_VECTORS, "vec_id", "vector").toPandas().vector), ranges)
+    ask = hashed_sample(read.filter("asks"), SAMPLE_QUERIES, "vec_id", "vector").toPandas()
     if ask.empty:
         return vectors.sparkSession.createDataFrame([], result)
-    reach = _reach(searched, curves, ask, k, recall, ranges)
 
-    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 found = curves.ranges(_matrix(batch.vector))
                 yield batch.assign(ranges=list(found.astype(np.int32)))
 
-    fields = "vec_id long, vector array<float>, ranges array<int>"
+    def placed(rows: DataFrame, name: str) -> DataFrame:
+        different = rows.select("vec_id", "vector").distinct()
+        return stored(different.mapInPandas(place, "vec_id long, vector array<float>, ranges array<int>"), name)
+
+    copies = Window.partitionBy("vector").orderBy("vec_id")
+    searched = placed(read.withColumn("copy", F.dense_rank().over(copies)).filter(F.col("copy") <= k + 1), "vectors")
+    reach = _reach(searched, curves, ask, k, recall, ranges)
 
     def by_range(rows: DataFrame) -> DataFrame:
-        typed = rows.select("vec_id", F.col("vector").cast("array<float>").alias("vector"))
-        return typed.mapInPandas(placed, fields).select(
-            "vec_id", "vector", F.posexplode("ranges").alias("curve", "range")
-        )
+        return rows.select("vec_id", "vector", F.posexplode("ranges").alias("curve", "range"))
 
-    asked = by_range(read.filter("asks")).withColumn(
+    asked = by_range(placed(read.filter("asks"), "queries")).withColumn(
         "range",
         F.explode(F.sequence(F.greatest(F.col("range") - reach, F.lit(0)),
                              F.least(F.col("range") + reach, F.lit(ranges - 1)))),
@@ -177,17 +202,16 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col:
         ), strict=True)
         return pd.DataFrame({"query_id": one.vec_id, "ids": ids, "scores": scores})
 
-    found = asked.groupBy("curve", "range").cogroup(by_range(searched).groupBy("curve", "range"))
-    lists = found.applyInPandas(compare, "query_id long, ids array<long>, scores array<double>")
-    pairs = F.arrays_zip(F.transform("scores", lambda s: -s).alias("loss"), F.col("ids").alias("id"))
-    # The lists of one query are as many as the ranges it visits.
-    merged = lists.withColumn("near", pairs).groupBy("query_id").agg(
-        F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("near")))), 1, k).alias("near")
-    )
-    return merged.select("query_id", F.posexplode("near").alias("place", "one")).select(
-        "query_id", (F.col("place") + 1).cast("int").alias("rank"), F.col("one.id").alias("vec_id"),
-        (-F.col("one.loss")).alias("score"),
-    )
+    block = ["curve", "range", "vector_block", "query_block"]
+    vector_blocks, query_blocks = in_blocks(by_range(searched), asked)
+    lists = query_blocks.groupBy(block).cogroup(vector_blocks.groupBy(block)).applyInPandas(
+        compare, "query_id long, ids array<long>, scores array<double>")
+    # A neighbour is found once in each ordering at most, so the first k * CURVES rows hold k different ones.
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    near = lists.select("query_id", F.inline(F.arrays_zip(F.col("ids").alias("vec_id"), F.col("scores").alias("score"))))
+    first = near.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k * CURVES)
+    return first.select("query_id", "vec_id", "score").distinct().withColumn(
+        "rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _reach(searched: DataFrame, curves: Orderings, ask: pd.DataFrame, k: int, recall: float,
@@ -204,11 +228,10 @@ def _reach(searched: DataFrame, curves: Orderings, ask: pd.DataFrame, k: int, re
                     rows = [place[i] for i in near.tolist()]
                     yield pa.RecordBatch.from_pydict({
                         "query": pa.array([number] * len(near), pa.int32()), "score": scores,
-                        "ranges": list(curves.ranges(vectors[rows]).astype(np.int32)) if rows
-                        else pa.array([], pa.list_(pa.int32())),
+                        "ranges": batch.column("ranges").take(pa.array(rows, pa.int64())),
                     })
 
-    near = searched.select("vec_id", "vector").mapInArrow(search, "query int, score double, ranges array<int>")
+    near = searched.mapInArrow(search, "query int, score double, ranges array<int>")
     best = Window.partitionBy("query").orderBy(F.desc("score"))
     true = near.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k).toPandas()
     if true.empty:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptide.llm import tagger
-from shoptide.llm.tables import slices
+from shoptide.llm.tables import hashed_sample, slices
 
 KINDS = ("email", "ip", "card", "phone")
 LEARNED = tuple(f"learned_{kind}" for kind in KINDS)
@@ -38,6 +38,8 @@ WINDOW, STRIDE = 64, 32
 #: label (63), and what stands between them.
 EMAIL_REACH = 160
 TRAINING_TEXTS, TRAINING_WINDOWS, TRAINING_STEPS = 400, 6_000, 700
+#: Of a longer training text, a stretch of this many characters is used.
+TRAINING_CHARS = 16_384
 
 
 def _digits(text: str) -> str:
@@ -121,10 +123,12 @@ def training_windows(texts: list[str], windows: int, seed: int = 11) -> tuple[np
 
 
 def fit(docs: DataFrame, text_col: str = "text") -> tagger.Tagger | None:
-    """Trains the tagger on passages of at most ``TRAINING_TEXTS`` documents; None without text."""
-    text = F.col(text_col)
-    some = docs.select(text.alias("text")).filter(F.length("text") >= WINDOW)
-    rows = some.orderBy(F.xxhash64("text")).limit(TRAINING_TEXTS).collect()
+    """Trains the tagger on passages of at most ``TRAINING_TEXTS`` different texts; None without text."""
+    some = docs.select(F.col(text_col).alias("text")).filter(F.length("text") >= WINDOW)
+    spare = F.greatest(F.length("text") - TRAINING_CHARS, F.lit(0))
+    start = F.pmod(F.xxhash64("text"), spare + 1).cast("int") + 1
+    rows = hashed_sample(some, TRAINING_TEXTS, "text").select(
+        F.substr("text", start, F.lit(TRAINING_CHARS)).alias("text")).collect()
     if not rows:
         return None
     codes, tags = training_windows(sorted(row.text for row in rows), TRAINING_WINDOWS)

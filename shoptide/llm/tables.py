@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptide.session import scratch_path
 
@@ -42,3 +43,16 @@ def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa
             end = min(max(end, start + 1), batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
+
+
+def hashed_sample(rows: DataFrame, n: int, *columns: str) -> DataFrame:
+    """At most ``n`` distinct rows of ``columns``, always the same ones: those with the smallest hashes.
+
+    A threshold on the hash leaves about ``2 * n`` rows before they are sorted, so what
+    tasks send to the driver doesn't grow with the table.
+    """
+    code = F.xxhash64(*columns)
+    different = rows.select(F.approx_count_distinct(code)).first()[0]
+    if different > 2 * n:
+        rows = rows.filter(code < int((2 * n / different - 0.5) * 2**64))
+    return rows.select(*columns).distinct().orderBy(code, *columns).limit(n)

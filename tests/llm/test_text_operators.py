@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shoptide.llm import (
-    bpe, chats, near_copies, neighbours, packing, personal, quality, queries, repeats, secrets, toxicity,
+    bpe, chats, near_copies, neighbours, packing, personal, quality, queries, repeats, secrets, tables, toxicity,
 )
 from shoptide.llm.suffixes import common_prefixes, suffix_array
 
@@ -240,12 +240,15 @@ def test_no_text_that_counts_as_toxic_is_kept(spark, scratch, monkeypatch):
         assert corpus_pipeline.leave_out_toxic(spark, docs, scratch).count() == clean == (2 if score < 0.3 else 0)
 
 
-def test_neighbours_reach_the_wanted_recall(spark):
+@pytest.mark.parametrize("block", [neighbours.BLOCK_ROWS, 40])
+def test_neighbours_reach_the_wanted_recall(spark, block, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", block)
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(1500, 12)).astype("f4")
     vectors[100:160] = vectors[7]  # many copies: ties go to the smaller id
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     rows += [(2000, None), (2020, [0.0] * 12), (2040, [float("nan")] * 12), (2060, [1.0, None] * 6), (2080, [])]
+    rows += [(20, vectors[20].tolist()), (300, vectors[300].tolist())] * 30  # repeated rows count once
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     found = neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0, k=20).collect()
     near = collections.defaultdict(dict)
@@ -263,6 +266,33 @@ def test_neighbours_reach_the_wanted_recall(spark):
     assert neighbours.nearest_neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_a_dense_range_is_compared_in_blocks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 100)
+    schema = "vec_id long, vector array<float>, curve int, range int"
+    vectors = spark.createDataFrame([(i, [float(i)], 0, 5 if i < 900 else i % 5) for i in range(1000)], schema)
+    asked = spark.createDataFrame([(i, [float(i)], 0, 5 if i < 250 else 9) for i in range(260)], schema)
+    met, sizes = collections.Counter(), collections.Counter()
+    block = ("vector_block", "query_block")
+    one, other = (table.collect() for table in neighbours.in_blocks(vectors, asked))
+    queries_of = collections.defaultdict(list)
+    for row in other:
+        queries_of[tuple(row[b] for b in block)].append(row.vec_id)
+    for row in one:
+        place = tuple(row[b] for b in block)
+        sizes[place] += 1
+        met.update((row.vec_id, query) for query in queries_of[place])
+    assert max(sizes.values()) <= 150 and max(map(len, queries_of.values())) <= 150
+    assert len(met) == 900 * 250 and set(met.values()) == {1}
+
+
+def test_a_sample_holds_different_rows_and_is_always_the_same(spark):
+    rows = spark.range(5000).selectExpr("if(id < 2000, 7, id) AS a")  # two fifths are copies
+    found = [row.a for row in tables.hashed_sample(rows, 50, "a").collect()]
+    assert len(set(found)) == 50
+    assert found == [row.a for row in tables.hashed_sample(rows.repartition(7), 50, "a").collect()]
+    assert tables.hashed_sample(rows.limit(3), 50, "a").count() == 1
+
+
 def test_personal_data_patterns_and_tagger():
     # Made-up addresses and numbers for the test.
     text = "mail jo.b@example.com or +1 (555) 010-0199, host 10.0.0.7, 999.1.1.1, card 4111 1111 1111 1111."
