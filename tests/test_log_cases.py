@@ -5,6 +5,7 @@ import datetime as dt
 from tables import ms, page, start, write_inputs
 
 from shoptide.plans import jobs
+from shoptide.plans.warehouse import Warehouse
 
 
 def rows(df, *cols):
@@ -194,3 +195,14 @@ def test_words_of_other_scripts_do_not_cut_searches(spark, scratch):
     root = write_inputs(scratch, log=log, words=("при", "红色", "red"))
     found = jobs.search_keyword_tokens(spark, root).orderBy("position").collect()
     assert [r.keyword for r in found] == ["привет", "红色", "裙"]
+
+
+def test_only_messages_with_the_words_are_parsed(spark, scratch):
+    # Made-up device: its first record, which is no search, says on which day it was new.
+    search = page("m1", ms(2, 1), "good_list", last="search", is_new="1", item="shoes", item_type="keyword")
+    escaped = page("m2", ms(2, 2), "good_list", last="search", item="hat", item_type="keyword").replace(
+        '"search"', '"s\\u0065arch"')
+    root = write_inputs(scratch, log=[page("m1", ms(1, 1), "home", is_new="1"), search, escaped, None, "{bad"])
+    found = Warehouse(spark, root).records_holding("search", "keyword")
+    assert rows(found, "mid", "is_new") == [("m1", "0"), ("m2", "0")]
+    assert rows(jobs.search_keyword_tokens(spark, root), "msg_offset", "keyword") == [(1, "shoes"), (2, "hat")]
