@@ -207,6 +207,7 @@ def test_only_messages_with_the_words_are_parsed(spark, scratch):
     assert rows(found, "mid", "is_new") == [("m1", "0"), ("m2", "0")]
     assert rows(jobs.search_keyword_tokens(spark, root), "msg_offset", "keyword") == [(1, "shoes"), (2, "hat")]
 
+
 def test_daily_counts_parse_only_messages_that_count(spark, scratch, monkeypatch):
     log = [page("m1", ms(1, 1), "home", actions=[{"action_id": "cart_add", "item": "1", "ts": ms(1, 1)}],
                 displays=[{"item": "1", "display_type": "query"}]), start("m1", ms(1, 2)), page("m2", ms(1, 3), "home")]
@@ -214,4 +215,6 @@ def test_daily_counts_parse_only_messages_that_count(spark, scratch, monkeypatch
     parsed = {}
     monkeypatch.setattr(Warehouse, "_stored", lambda self, layer, build: parsed.setdefault(layer, build()))
     assert rows(jobs.app_start_daily(spark, root), "starts", "devices") == [(1, 1)]
-    assert [layer.count() for layer in parsed.values()] == [1]
+    assert rows(jobs.action_daily(spark, root), "action_id", "actions", "devices") == [("cart_add", 1, 1)]
+    assert rows(jobs.display_item_daily(spark, root), "item", "displays", "devices") == [("1", 1, 1)]
+    assert [layer.count() for layer in parsed.values()] == [1, 1, 1]
