@@ -4,6 +4,7 @@ import datetime as dt
 
 from tables import ms, page, start, write_inputs
 
+from shoptide.operators import logsplit
 from shoptide.plans import jobs
 from shoptide.plans.warehouse import Warehouse
 
@@ -218,3 +219,12 @@ def test_daily_counts_parse_only_messages_that_count(spark, scratch, monkeypatch
     assert rows(jobs.action_daily(spark, root), "action_id", "actions", "devices") == [("cart_add", 1, 1)]
     assert rows(jobs.display_item_daily(spark, root), "item", "displays", "devices") == [("1", 1, 1)]
     assert [layer.count() for layer in parsed.values()] == [1, 1, 1]
+
+
+def test_displays_stay_out_of_the_join_by_device(spark, scratch):
+    root = write_inputs(scratch, log=[page("m1", ms(1, 1), "home", displays=[{"item": "1", "display_type": "query"}])])
+    w = Warehouse(spark, root, materialize=False)
+    summary = logsplit.ingest_summary(w.log, w.anchors)
+    assert rows(summary, "mid", "n_displays", "n_actions") == [("m1", 1, 0)]
+    plan = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert "size(" not in plan[:plan.index("Join ")]
