@@ -1,5 +1,6 @@
 """Streaming forms: restart from the checkpoint, per-batch idempotence."""
 
+import glob
 import os
 
 import pyarrow.parquet as pq
@@ -75,6 +76,14 @@ def test_topic_of_many_files_is_read_in_offset_order(spark, scratch):
     assert [len(s) for s in seen] == [300, 300, 300, 100] and sum(seen, []) == list(range(1000))
 
 
+def test_tasks_share_a_file_of_an_ordered_topic(spark, scratch):
+    spark.range(0, 300_000, 1, 2).selectExpr(
+        "id AS msg_offset", "0 AS msg_partition", "timestamp_seconds(id) AS arrival_ts", "repeat(sha2(string(id), 512), 2) AS value"
+    ).write.parquet(f"{scratch}/topic")
+    (file,) = glob.glob(f"{topic_in_order(spark, f'{scratch}/topic', f'{scratch}/ordered')}/*.parquet")
+    assert pq.ParquetFile(file).num_row_groups > 1
+
+
 def test_update_after_a_delete_does_not_bring_an_order_back(spark, scratch):
     from shoptide.streaming.orders import OrderStateStream
 
