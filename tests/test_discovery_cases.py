@@ -8,6 +8,7 @@ import pytest
 
 from compare import diff
 from shoptide.operators import profiles, recommendations
+from shoptide.streaming.topics import MESSAGE_SCHEMA
 
 
 def test_a_user_gets_what_others_chose_along(spark):
@@ -32,6 +33,12 @@ def test_recommendations_match_a_loop(spark, part):
     assert not diff(found.collect(), expected)
 
 
+def test_recommendations_match_a_loop_in_small_blocks(spark, monkeypatch):
+    for name, size in (("BLOCK_CHOICES", 40), ("BLOCK_PRODUCTS", 7), ("BLOCK_TERMS", 20)):
+        monkeypatch.setattr(recommendations, name, size)
+    test_recommendations_match_a_loop(spark, 100)
+
+
 def test_fields_of_nested_messages():
     message = {"displays": [{"item": "5"}, {"item": None}], "Ts": 1, "ts": 1.5, "ok": True, "a": [[1]], "": {}}
     assert profiles.fields_of(json.dumps(message)) == {
@@ -40,6 +47,12 @@ def test_fields_of_nested_messages():
         ("a[][]", "number"), ("", "object")}
 
 
+def test_messages_are_parsed_once(spark):
+    raw = spark.createDataFrame([], MESSAGE_SCHEMA)
+    plan = profiles.readable_messages(raw, raw, raw)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 3  # one for each topic
+
+
 def test_fields_are_counted_once_a_message(spark, monkeypatch):
     monkeypatch.setattr(profiles, "HELD_FIELDS", 1)
     times = [dt.datetime(2024, 5, day) for day in (1, 2, 3)]
