@@ -23,6 +23,7 @@ from shoptide.functions.money import to_money
 from shoptide.functions.time import text_to_ts
 from shoptide.operators.joins import lookup_inner
 from shoptide.sources import changes as chg
+from shoptide.sources.logs import holding
 from shoptide.streaming.topics import MESSAGE_SCHEMA
 
 WINDOW = "10 seconds"
@@ -57,14 +58,16 @@ def d(key: str):
 def placed_line_stream(messages: DataFrame, dic: DataFrame, delay: str = "2 seconds",
                        join_bound: str = "3 days") -> DataFrame:
     """Placed order lines as a stream (line joined to its header insert)."""
-    changes = chg.usable(chg.parse_changes(messages.where(F.col("value").isNotNull()), chg.CHANGES))
-    cf = changes.where(F.col("database") == chg.SHOP_DATABASE)
-    lines = cf.where((F.col("table_name") == "order_detail") & (F.col("type") == "insert")).select(
+    def inserts(table: str) -> DataFrame:
+        changes = chg.usable(chg.parse_changes(holding(messages, table, "insert"), chg.CHANGES))
+        return chg.table_changes(changes, table, ["insert"])
+
+    lines = inserts("order_detail").select(
         d("id").alias("order_detail_id"), d("order_id").alias("order_id"), d("source_type").alias("source_type"),
         text_to_ts(d("create_time")).alias("order_create_time"),
         to_money(d("split_total_amount")).alias("split_total_amount"),
     ).where(F.col("order_create_time").isNotNull())
-    heads = cf.where((F.col("table_name") == "order_info") & (F.col("type") == "insert")).select(
+    heads = inserts("order_info").select(
         d("id").alias("h_order_id"), d("province_id").alias("province_id"),
         text_to_ts(d("create_time")).alias("h_time"),
     ).where(F.col("h_time").isNotNull())
