@@ -23,7 +23,7 @@ from shoptide.functions.time import text_to_ts
 from shoptide.operators.facts import d
 from shoptide.operators.joins import lookup_inner
 from shoptide.sources import changes as chg
-from shoptide.sources.logs import parse_log
+from shoptide.sources.logs import holding, parse_log
 from shoptide.streaming.store import BatchStore
 
 VIEWS = "h string, mid string, is_entry boolean, load_dt date, dt date"
@@ -74,7 +74,7 @@ class DailyLoads:
 
     def _new_lines(self, changes: DataFrame, n: int) -> DataFrame:
         """Order amounts per load and event day, of lines that this load completed."""
-        parsed = chg.parse_changes(_first_copies(changes), chg.CHANGES, ("load_dt",)).where("ok")
+        parsed = chg.parse_changes(_first_copies(holding(changes, "insert")), chg.CHANGES, ("load_dt",)).where("ok")
         mine = parsed.where((F.col("database") == chg.SHOP_DATABASE) & (F.col("type") == "insert")
                             & F.col("table_name").isin(*ORDER_TABLES))
         order = F.when(F.col("table_name") == "order_info", d("id")).otherwise(d("order_id"))

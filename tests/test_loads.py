@@ -8,6 +8,7 @@ from compare import diff
 from reference import expected_rows
 from shoptide.plans.loads import DailyLoads
 from shoptide.plans.warehouse import Warehouse
+from shoptide.streaming.store import BatchStore
 
 
 def test_loads_in_steps_equal_one_load_and_repeats_change_nothing(spark, data_root, scratch):
@@ -41,3 +42,12 @@ def test_latest_figures_equal_a_full_run(spark, data_root, scratch):
     assert {k: v.page_views for k, v in figures.items() if v.page_views} == views
     assert {k: v.visitors for k, v in figures.items() if v.visitors} == visitors
     assert {k: v.gmv for k, v in figures.items() if v.gmv} == {k: v for k, v in placed.items() if v}
+
+
+def test_a_load_parses_each_message_once(spark, data_root, scratch, monkeypatch):
+    plans, kept = {}, BatchStore.kept
+    monkeypatch.setattr(BatchStore, "kept", lambda store, name, rows, n: plans.setdefault(
+        name, rows._jdf.queryExecution().optimizedPlan().toString()) and kept(store, name, rows, n))
+    w = Warehouse(spark, f"{data_root}/sf0.001")
+    DailyLoads(spark, f"{scratch}/loads", w.dic).load(w.app_log, w.db_changes)
+    assert [plans[name].count("parseJson") for name in ("read-views", "read-orders")] == [1, 1]
