@@ -6,9 +6,10 @@ close.  The keys are cut into ranges of equal size.  A query is compared with
 the ranges around its own in every ordering, and the best of all are merged.
 Ranges that hold many vectors, or that many queries visit, are compared in
 blocks of bounded size, so a dense cluster needs more tasks, not larger ones.
-How many ranges are needed for the wanted recall is measured on sample queries
-against an exact search of all vectors; where vectors have hardly any structure
-that can be most of them.
+How many orderings and ranges are needed for the wanted recall is measured on sample
+queries against an exact search of all vectors, and the choice that compares least is
+taken.  Where vectors have hardly any structure, that is one ordering and most of its
+ranges, because several would compare the same pairs again.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ CURVES, AXES, BITS = 4, 3, 8
 #: Vectors that set the range borders, and queries that set how far to look, at most.
 SAMPLE_VECTORS, SAMPLE_QUERIES = 20_000, 64
 #: Vectors per key range beyond 32 ranges.
-RANGE_VECTORS = 32_768
+RANGE_VECTORS = 131_072
 #: Vectors, and queries, that are compared at once, about.
-BLOCK_ROWS = 65_536
+BLOCK_ROWS = 131_072
+#: Scores that are held at once, and columns into which those of one query are folded to find its best.
+SCORES, FOLDED = 2**22, 1024
 TARGET_RECALL = 0.97
 
 
@@ -103,20 +106,44 @@ def usable(vector: str) -> Column:
     return F.coalesce(F.col(vector).isNotNull() & finite & F.exists(vector, lambda v: v != 0), F.lit(False))
 
 
+def _own_places(query_ids: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(query number, vector number) wherever both have the same id."""
+    order = np.argsort(ids, kind="stable")
+    first, end = (np.searchsorted(ids, query_ids, side, sorter=order) for side in ("left", "right"))
+    count = end - first
+    number = np.repeat(np.arange(len(query_ids)), count)
+    return number, order[np.arange(len(number)) - np.repeat(np.cumsum(count) - count - first, count)]
+
+
 def _nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray,
              k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(ids, scores) of each query's nearest, ties to the smaller id."""
-    step = max(1, 2**23 // max(1, len(vectors)))
+    """(ids, scores) of each query's nearest, ties to the smaller id.
+
+    Scores in single precision, of vectors scaled to a length of at most 1, leave out all
+    that can't be among the nearest; the rest is compared in double precision.
+    """
+    longest = np.sqrt((vectors**2).sum(axis=1).max())
+    rough = (vectors / longest).astype(np.float32).T
+    slack = (vectors.shape[1] + 8) * 2.0**-22
+    own_query, own_vector = _own_places(query_ids, ids)
+    step = max(1, SCORES // len(vectors))
+    folds = len(vectors) // FOLDED
     for start in range(0, len(queries), step):
         block = queries[start:start + step]
-        scores = block @ vectors.T
-        scores[query_ids[start:start + step, None] == ids[None, :]] = -np.inf
-        for query, row in zip(block, scores, strict=True):
-            least = np.partition(row, -k)[-k] if len(row) > k else -np.inf
-            near = np.flatnonzero((row >= least - 1e-9) & (row > -np.inf))
-            exact = (vectors[near] * query).sum(axis=1)
-            best = np.lexsort((ids[near], -exact))[:k]
-            yield ids[near][best], exact[best]
+        scores = (block / np.sqrt((block**2).sum(axis=1, keepdims=True))).astype(np.float32) @ rough
+        own = slice(*np.searchsorted(own_query, (start, start + len(block))))
+        scores[own_query[own] - start, own_vector[own]] = -np.inf
+        # The k-th largest of the columns' maxima is never above the k-th largest score.
+        best = scores[:, :folds * FOLDED].reshape(len(block), folds, FOLDED).max(axis=1) if folds else scores
+        least = np.partition(best, -k, axis=1)[:, -k] if best.shape[1] > k else np.full(len(block), -np.inf)
+        enough = scores >= np.maximum(least - slack, -2).astype(np.float32)[:, None]
+        row, near = np.divmod(np.flatnonzero(enough), len(vectors))
+        ends = np.searchsorted(row, np.arange(len(block) + 1))
+        for query, first, end in zip(block, ends, ends[1:]):
+            some = near[first:end]
+            exact = (vectors[some] * query).sum(axis=1)
+            order = np.lexsort((ids[some], -exact))[:k]
+            yield ids[some][order], exact[order]
 
 
 def _matrix(column) -> np.ndarray:
@@ -137,7 +164,7 @@ def in_blocks(vectors: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFram
     grid = blocks(vectors, "vector_blocks").join(blocks(asked, "query_blocks"), where)
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(grid, where).select(
+        return rows.join(F.broadcast(grid), where).select(  # a row per range
             "vec_id", "vector", *where, F.pmod(F.xxhash64("vec_id", "vector"), f"{own}_blocks").alias(f"{own}_block"),
             F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
         )
@@ -178,17 +205,19 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col:
                 yield batch.assign(ranges=list(found.astype(np.int32)))
 
     def placed(rows: DataFrame, name: str) -> DataFrame:
-        different = rows.select("vec_id", "vector").distinct()
-        return stored(different.mapInPandas(place, "vec_id long, vector array<float>, ranges array<int>"), name)
+        return stored(rows.select("vec_id", "vector").mapInPandas(place, "vec_id long, vector array<float>, ranges array<int>"), name)
 
-    copies = Window.partitionBy("vector").orderBy("vec_id")
-    searched = placed(read.withColumn("copy", F.dense_rank().over(copies)).filter(F.col("copy") <= k + 1), "vectors")
-    reach = _reach(searched, curves, ask, k, recall, ranges)
+    # The hash comes first because numbers sort faster than vectors.
+    copies = Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("vec_id")
+    ranked = read.select("vec_id", "vector", F.dense_rank().over(copies).alias("copy"),
+                         F.rank().over(copies).alias("first"), F.row_number().over(copies).alias("row"))
+    searched = placed(ranked.filter((F.col("copy") <= k + 1) & (F.col("row") == F.col("first"))), "vectors")
+    orderings, reach = _reach(searched, curves, ask, k, recall, ranges)
 
     def by_range(rows: DataFrame) -> DataFrame:
-        return rows.select("vec_id", "vector", F.posexplode("ranges").alias("curve", "range"))
+        return rows.select("vec_id", "vector", F.posexplode(F.slice("ranges", 1, orderings)).alias("curve", "range"))
 
-    asked = by_range(placed(read.filter("asks"), "queries")).withColumn(
+    asked = by_range(placed(read.filter("asks").select("vec_id", "vector").distinct(), "queries")).withColumn(
         "range",
         F.explode(F.sequence(F.greatest(F.col("range") - reach, F.lit(0)),
                              F.least(F.col("range") + reach, F.lit(ranges - 1)))),
@@ -206,17 +235,18 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 20, id_col:
     vector_blocks, query_blocks = in_blocks(by_range(searched), asked)
     lists = query_blocks.groupBy(block).cogroup(vector_blocks.groupBy(block)).applyInPandas(
         compare, "query_id long, ids array<long>, scores array<double>")
-    # A neighbour is found once in each ordering at most, so the first k * CURVES rows hold k different ones.
+    # A neighbour is found once in each ordering at most, so the first k * orderings rows hold k different ones.
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     near = lists.select("query_id", F.inline(F.arrays_zip(F.col("ids").alias("vec_id"), F.col("scores").alias("score"))))
-    first = near.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k * CURVES)
+    first = near.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k * orderings)
     return first.select("query_id", "vec_id", "score").distinct().withColumn(
         "rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def _reach(searched: DataFrame, curves: Orderings, ask: pd.DataFrame, k: int, recall: float,
-           ranges: int) -> int:
-    """Ranges to look at on either side, so that sample queries find ``recall`` of their true nearest."""
+           ranges: int) -> tuple[int, int]:
+    """Orderings to use, and ranges to look at on either side in each, so that sample queries find
+    ``recall`` of their true nearest with the fewest comparisons."""
     queries, query_ids = _matrix(ask.vector), ask.vec_id.to_numpy()
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,7 +265,14 @@ def _reach(searched: DataFrame, curves: Orderings, ask: pd.DataFrame, k: int, re
     best = Window.partitionBy("query").orderBy(F.desc("score"))
     true = near.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= k).toPandas()
     if true.empty:
-        return ranges
-    own = curves.ranges(queries)[true["query"].to_numpy()]
-    away = np.abs(np.stack(true.ranges) - own).min(axis=1)
-    return int(np.quantile(away, recall, method="higher"))
+        return 1, ranges
+    placed = curves.ranges(queries)
+    away = np.abs(np.stack(true.ranges) - placed[true["query"].to_numpy()])
+
+    def compared(choice: tuple[int, int]) -> int:
+        orderings, reach = choice
+        own = placed[:, :orderings]
+        return int((np.minimum(own + reach, ranges - 1) - np.maximum(own - reach, 0) + 1).sum())
+
+    choices = [(n, int(np.quantile(away[:, :n].min(axis=1), recall, method="higher"))) for n in range(1, CURVES + 1)]
+    return min(choices, key=compared)

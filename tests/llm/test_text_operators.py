@@ -285,6 +285,22 @@ def test_a_dense_range_is_compared_in_blocks_of_bounded_size(spark, monkeypatch)
     assert len(met) == 900 * 250 and set(met.values()) == {1}
 
 
+def test_vectors_without_structure_are_compared_about_once(spark, monkeypatch):
+    compared, in_blocks = [], neighbours.in_blocks
+
+    def counted(vectors, asked):
+        pairs = vectors.groupBy("curve", "range").count().join(
+            asked.groupBy("curve", "range").agg(F.count("*").alias("queries")), ["curve", "range"])
+        compared.append(pairs.agg(F.sum(F.col("count") * F.col("queries"))).first()[0])
+        return in_blocks(vectors, asked)
+
+    monkeypatch.setattr(neighbours, "in_blocks", counted)
+    vectors = np.random.default_rng(4).normal(size=(2000, 48))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    assert neighbours.nearest_neighbours(table, F.col("vec_id") % 20 == 0).count() == 100 * 20
+    assert compared[0] <= 1.1 * 2000 * 100
+
+
 def test_a_sample_holds_different_rows_and_is_always_the_same(spark):
     rows = spark.range(5000).selectExpr("if(id < 2000, 7, id) AS a")  # two fifths are copies
     found = [row.a for row in tables.hashed_sample(rows, 50, "a").collect()]
