@@ -5,7 +5,8 @@ import datetime as dt
 from tables import change, ms, page, text_time, write_inputs
 
 from shoptide.functions.text import token_pattern, tokens
-from shoptide.plans import jobs
+from shoptide.operators import summaries
+from shoptide.plans import jobs, warehouse
 from shoptide.streaming.topics import exported_topic
 
 S = int(dt.datetime(2024, 5, 10, 8, tzinfo=dt.timezone.utc).timestamp())
@@ -26,6 +27,24 @@ def test_text_after_the_object_and_impossible_times_are_quarantined(spark, scrat
     assert [r["msg_offset"] for r in jobs.change_ingest(spark, root).where("source = 'changes' and ok").collect()] == [0]
 
 
+def test_home_and_detail_visitors_come_from_valid_page_views_without_a_stored_log(spark, scratch):
+    # Made-up messages: repeats, an escaped page name, and records that aren't valid page views.
+    good, at = page("m1", ms(1, 1), "home"), ms(1, 1)
+    log = [good, good, page("m1", ms(1, 0), "good_detail", last="home"), page("m2", at, "cart", last="home"),
+           page("m3", at, "home").replace("home", "\\u0068ome"), page("m4", at, "home") + " trailing", None,
+           f'{{"common":{{"mid":5}},"ts":{at},"page":{{"page_id":"home"}}}}',
+           f'{{"common":{{"mid":"m6"}},"ts":"{at}","page":{{"page_id":"home"}}}}',
+           f'{{"common":{{"mid":"m7"}},"ts":{at},"start":{{"entry":"icon"}},"page":{{"page_id":"home"}}}}',
+           f'{{"common":{{"mid":"m8"}},"ts":{at},"page":"home"}}']
+    root = write_inputs(scratch, log=log)
+    found = jobs.home_detail_window_summary(spark, root)
+    assert not [layer for _, folder, _, layer in warehouse._LAYERS if folder == root and layer in ("log", "records")]
+    counts = sorted((r["home_uv_ct"], r["good_detail_uv_ct"]) for r in found.collect())
+    assert counts == [(0, 1), (2, 0)]
+    pages = warehouse.Warehouse(spark, root).pages
+    assert sorted(summaries.home_detail_windows(pages).collect()) == sorted(found.collect())
+
+
 def test_update_after_delete_does_not_bring_an_order_back(spark, scratch):
     def order(i, status):
         return {"id": i, "order_status": status, "create_time": text_time(10, 8)}
